@@ -1,0 +1,87 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same parquet tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+import pandas as pd
+
+TABLES = ["device_messages", "bus_records", "measurements", "sites", "assets", "maintenance_policies",
+          "alerts", "work_orders", "alert_changes", "work_order_changes", "counter_resets"]
+
+
+def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm_value(v):
+    if v is None or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
+        return None
+    if isinstance(v, pd.Timestamp):
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.to_pydatetime()
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None and hasattr(v, "astimezone"):
+        import datetime as _dt
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (bytes, bytearray, memoryview)):
+        return bytes(v)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        try:
+            return v.item()
+        except (ValueError, AttributeError):
+            return v
+    return v
+
+
+def _rows(df: pd.DataFrame) -> list[tuple]:
+    out = []
+    for rec in df.itertuples(index=False, name=None):
+        out.append(tuple(_norm_value(v) for v in rec))
+    return out
+
+
+def _key(row):
+    return tuple((0, "") if v is None else (1, repr(round(v, 6)) if isinstance(v, float) else repr(v)) for v in row)
+
+
+def _close(a, b, tol=1e-9):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, bool) or isinstance(b, bool):
+        return bool(a) == bool(b)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)):
+        return math.isclose(float(a), float(b), rel_tol=tol, abs_tol=tol)
+    return a == b
+
+
+def spark_rows(df) -> tuple[list[str], list[tuple]]:
+    cols = df.columns
+    rows = [tuple(_norm_value(v) for v in r) for r in df.collect()]
+    return cols, rows
+
+
+def assert_same(spark_df, sql: str, data_dir: str, tol: float = 1e-9) -> int:
+    """Same columns and the same multiset of rows (floats within ``tol``). Returns the row count."""
+    cols, left = spark_rows(spark_df)
+    con = duck(data_dir)
+    right_df = con.execute(sql).fetchdf()
+    assert list(right_df.columns) == cols, (list(right_df.columns), cols)
+    right = _rows(right_df)
+    assert len(left) == len(right), f"row counts differ: spark {len(left)} vs sql {len(right)}"
+    left.sort(key=_key)
+    right.sort(key=_key)
+    for a, b in zip(left, right):
+        assert len(a) == len(b)
+        assert all(_close(x, y, tol) for x, y in zip(a, b)), f"rows differ:\n spark {a}\n sql   {b}"
+    return len(left)
