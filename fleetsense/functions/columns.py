@@ -51,3 +51,18 @@ def exact_sum_parts(values: Column | str) -> tuple[Column, Column]:
     """The two partial aggregates behind ``exact_mean``: decimal sum and count."""
     values = F.col(values) if isinstance(values, str) else values
     return F.sum(values.cast("decimal(38,12)")), F.count(values)
+
+
+def utc_date(c: Column | str) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))
+
+
+# ISO-8601 date-time with a 'T', optional fraction and a 'Z' or numeric offset.
+ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})$"
+
+
+def iso_timestamp(text: Column) -> Column:
+    """The instant an ISO-8601 date-time string names, or null for anything else."""
+    return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))

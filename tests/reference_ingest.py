@@ -1,0 +1,73 @@
+"""Plain-Python statement of the ingest rules, row by row, for checking the Spark jobs."""
+
+from __future__ import annotations
+
+import json
+import math
+import re
+from datetime import timezone
+
+
+def _decode(payload):
+    try:
+        text = bytes(payload).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8", None
+    try:
+        v = json.loads(text)
+    except ValueError:
+        return "not_json", None
+    if not isinstance(v, dict):
+        return "not_object", None
+    return None, v
+
+
+def _numbers(obj):
+    out = {}
+    for k, v in obj.items():
+        if isinstance(v, (int, float)) and not isinstance(v, bool):
+            try:
+                f = float(v)
+            except OverflowError:
+                continue
+            if math.isfinite(f):
+                out[k] = f
+    return out
+
+
+def bridge(rows):
+    """rows: dicts of device_messages. Returns (records by seq, rejects by seq)."""
+    seen, records, rejects = set(), {}, {}
+    for r in rows:
+        if r["seq"] in seen:
+            continue
+        seen.add(r["seq"])
+        parts = r["topic"].split("/")
+        if len(parts) != 3:
+            rejects[r["seq"]] = "bad_topic"
+            continue
+        reason, body = _decode(r["payload"])
+        if reason:
+            rejects[r["seq"]] = reason
+            continue
+        member = body["metrics"] if "metrics" in body else body
+        site, kind = parts[0].upper(), parts[1].upper()
+        records[r["seq"]] = {
+            "ts": r["received_at"], "site_code": site, "asset_type": kind,
+            "asset_code": f"{site}-{kind}_{parts[2]}", "source_topic": r["topic"],
+            "metrics": _numbers(member) if isinstance(member, dict) else None,
+        }
+    return records, rejects
+
+
+def readings(rows):
+    records, _ = bridge(rows)
+    out = []
+    for seq, rec in records.items():
+        for k, v in (rec["metrics"] or {}).items():
+            out.append((seq, k, v, rec["ts"], rec["ts"].astimezone(timezone.utc).date(), rec["site_code"],
+                        rec["asset_type"], rec["asset_code"]))
+    return out
+
+
+ISO = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:?[0-9]{2})")
