@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from fleetsense.sources.schemas import ALERT_COLUMNS, ALERT_STATUSES, WORK_ORDER_COLUMNS, WORK_ORDER_STATUSES
 
-CHANGE_ORDER = F.struct("changed_at", "seq")
+def change_order() -> Column:
+    """Order of changes to one target: time of the request, then its sequence number."""
+    return F.struct("changed_at", "seq")
 
 
 def _last_non_null(c: str) -> Column:
     """Value of ``c`` in the last change (by changed_at, seq) where it is not null."""
-    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), CHANGE_ORDER))
+    return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), change_order()))
 
 
 def classify_changes(changes: DataFrame, targets: DataFrame, allowed: list[str]) -> DataFrame:
