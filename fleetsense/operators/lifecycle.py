@@ -23,13 +23,16 @@ def _last_non_null(c: str) -> Column:
     return F.max_by(F.col(c), F.when(F.col(c).isNotNull(), change_order()))
 
 
-def classify_changes(changes: DataFrame, targets: DataFrame, allowed: list[str]) -> DataFrame:
-    """Changes (one per seq) with ``reason``: null when valid, else unknown_id or invalid_status."""
+def classify_changes(changes: DataFrame, targets: DataFrame, allowed: list[str], one_per_seq: bool = True) -> DataFrame:
+    """Changes (one per seq) with ``reason``: null when valid, else unknown_id or invalid_status.
+
+    Streams pass ``one_per_seq=False``: their aggregates are maxima, which a repeated change
+    cannot alter, so no unbounded de-duplication state is needed."""
     ids = targets.select(F.col("id").alias("_tid")).distinct()
     st = F.col("status")
     reason = (F.when(F.col("_tid").isNull(), F.lit("unknown_id"))
               .when(st.isNotNull() & ~st.isin(allowed), F.lit("invalid_status")))
-    one = changes.dropDuplicates(["seq"])
+    one = changes.dropDuplicates(["seq"]) if one_per_seq else changes
     return one.join(ids, one["id"] == ids["_tid"], "left").withColumn("reason", reason).drop("_tid")
 
 

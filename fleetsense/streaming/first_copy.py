@@ -1,0 +1,44 @@
+"""State function keeping the first copy of each message within a tolerance (pandas only).
+
+Called per (topic, payload digest) group by ``applyInPandasWithState``.  The first copy
+seen (smallest received_at, then seq) is emitted once and remembered until the event-time
+watermark passes its arrival plus the tolerance; copies meanwhile are dropped.  Within one
+micro-batch the rows of a group are sorted, so the choice never depends on batch layout.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+# Ship this module's code with each task, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+OUTPUT_COLUMNS = ["seq", "topic", "payload", "received_at"]
+
+
+def _epoch_ms(ts) -> int:
+    t = pd.Timestamp(ts)
+    if t.tzinfo is None:
+        t = t.tz_localize("UTC")
+    return int(t.value // 1_000_000)
+
+
+def keep_first_copy(tolerance_ms: int):
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        if rows.empty or state.exists:
+            return
+        first = rows.sort_values(["received_at", "seq"], kind="mergesort").iloc[:1]
+        arrived = _epoch_ms(first["received_at"].iloc[0])
+        state.update((arrived,))
+        state.setTimeoutTimestamp(arrived + tolerance_ms)
+        yield first[OUTPUT_COLUMNS]
+
+    return step
