@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timezone
+from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,6 @@ from fleetsense.plans import rule_store
 from fleetsense.sources.schemas import ALERT_COLUMNS, ALERT_STATUSES, schema
 from fleetsense.sources.storage import child_dirs
 from fleetsense.streaming import start
-from fleetsense.streaming.first_copy import keep_first_copy
 
 READING_COLUMNS = ["seq", "metric", "value", "ts", "event_date", "site_code", "asset_type", "asset_code"]
 
@@ -78,23 +77,48 @@ def start_bus_indexing(records: DataFrame, out_dir: str, checkpoint: str, trigge
 
 # ---- raw message de-duplication ----
 
-FIRST_COPY_STATE = "first_received_ms long"
+RAW_COLUMNS = ["seq", "topic", "payload", "received_at"]
 
 
 def start_message_dedupe(raw: DataFrame, out_dir: str, checkpoint: str, tolerance_minutes: int = 60,
                          trigger: dict | None = None) -> StreamingQuery:
     """Drop redelivered messages (same topic, byte-equal payload) within the tolerance.
 
-    State is keyed by topic and a SHA-256 digest of the payload, holds one arrival time per
-    message and expires with the arrival-time watermark.
+    Each micro-batch keeps, per (topic, SHA-256 of the payload), its first copy by
+    (received_at, seq), drops keys already emitted within the tolerance, and writes the rest
+    to out/batch_id=N.  The emitted keys with their first arrival form a state table
+    (checkpoint/seen/batch_id=N) holding only keys that a later copy could still match; it is
+    versioned by batch id, so a replayed batch starts from the previous version and replaces
+    its own output.  All of it runs in the JVM.
     """
-    keyed = (raw.withColumn("digest", F.sha2(F.col("payload"), 256))
-             .withWatermark("received_at", f"{tolerance_minutes} minutes"))
-    out = keyed.groupBy("topic", "digest").applyInPandasWithState(
-        keep_first_copy(tolerance_minutes * 60_000), schema("device_messages"), FIRST_COPY_STATE,
-        "append", "EventTimeTimeout")
-    writer = out.writeStream.format("parquet").option("path", out_dir).outputMode("append")
-    return start(writer, checkpoint, trigger, "message_dedupe")
+    keyed = raw.withColumn("digest", F.sha2(F.col("payload"), 256))
+    seen_root = f"{checkpoint}/seen"
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        firsts = (batch.groupBy("topic", "digest")
+                  .agg(F.min_by(F.struct(*RAW_COLUMNS), F.struct("received_at", "seq")).alias("r")))
+        earlier = [int(d.split("=", 1)[1]) for d in child_dirs(spark, seen_root) if d.startswith("batch_id=")]
+        earlier = [b for b in earlier if b < batch_id]
+        if earlier:
+            seen = spark.read.parquet(_batch_dir(seen_root, max(earlier)))
+        else:
+            seen = spark.createDataFrame([], "topic string, digest string, first_received timestamp")
+        fresh = firsts.join(seen, ["topic", "digest"], "left_anti").persist()
+        fresh.select("r.*").write.mode("overwrite").parquet(_batch_dir(out_dir, batch_id))
+        newest = batch.agg(F.max("received_at")).first()[0]
+        kept = seen.unionByName(fresh.select("topic", "digest", F.col("r.received_at").alias("first_received")))
+        if newest is not None:
+            horizon = newest - timedelta(minutes=tolerance_minutes)
+            kept = kept.where(F.col("first_received") >= F.lit(horizon))
+        kept.write.mode("overwrite").parquet(_batch_dir(seen_root, batch_id))
+        fresh.unpersist()
+
+    return start(keyed.writeStream.foreachBatch(step), checkpoint, trigger, "message_dedupe")
+
+
+def read_deduplicated_messages(spark, out_dir: str) -> DataFrame:
+    return spark.read.parquet(out_dir).select(*RAW_COLUMNS)
 
 
 # ---- alert changes ----

@@ -61,7 +61,7 @@ def test_dedupe_within_tolerance(spark, scratch):
     start = lambda: [jobs.start_message_dedupe(read_table_stream(spark, f"{scratch}/in", "device_messages", 1),
                                                f"{scratch}/out", f"{scratch}/ckpt", 60, ONCE)]
     _run_twice(start, _parts(df, ["received_at", "seq"], 3), f"{scratch}/in")
-    seqs = sorted(r.seq for r in spark.read.schema(schema("device_messages")).parquet(f"{scratch}/out").collect())
+    seqs = sorted(r.seq for r in jobs.read_deduplicated_messages(spark, f"{scratch}/out").collect())
     assert seqs[:3] == [1, 3, 4] and 2 not in seqs
 
 
