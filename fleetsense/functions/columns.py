@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -66,3 +68,24 @@ ISO_DATETIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+
 def iso_timestamp(text: Column) -> Column:
     """The instant an ISO-8601 date-time string names, or null for anything else."""
     return F.when(text.rlike(ISO_DATETIME), text.try_cast("timestamp"))
+
+
+# (ts, seq) packed into one decimal(38,0): microseconds * 1e20 + (seq + 2^63).  The key orders
+# exactly like the pair, and being fixed-width it lets "latest by (ts, seq)" run as a hash
+# aggregate with map-side partial results instead of sorting every reading.
+_SHIFT = Decimal(10**20)
+_OFFSET = Decimal(2**63)
+
+
+def order_key(ts: Column | str, seq: Column | str) -> Column:
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    seq = F.col(seq) if isinstance(seq, str) else seq
+    return F.unix_micros(ts).cast("decimal(38,0)") * F.lit(_SHIFT) + (seq.cast("decimal(38,0)") + F.lit(_OFFSET))
+
+
+def key_ts(key: Column) -> Column:
+    return F.timestamp_micros(F.floor(key / F.lit(_SHIFT)).cast("long"))
+
+
+def key_seq(key: Column) -> Column:
+    return (key % F.lit(_SHIFT) - F.lit(_OFFSET)).cast("long")

@@ -22,11 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite
-from fleetsense.functions.sizing import broadcast_if_small
+from fleetsense.functions.columns import compare, finite, order_key
 from fleetsense.functions.timeparams import as_utc, ts_lit
-from fleetsense.operators.rules import (DEFAULT_RECENT_SAMPLES, MAX_POLICY_ROWS, active_policies, policy_catalogue,
-                                        policy_pairs, recent_sample_count)
+from fleetsense.operators.rules import (DEFAULT_RECENT_SAMPLES, active_policies, policy_catalogue, policy_pairs,
+                                        recent_sample_count)
 
 HOUR = "INTERVAL 1 HOUR"
 
@@ -60,9 +59,9 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     branches = []
 
     if any(r.rule_type == "threshold" and (r.window_minutes or 0) > 0 for r in catalogue):
-        specs = broadcast_if_small(
+        specs = F.broadcast(  # the catalogue was size-checked above
             active_policies(policies).where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
-            .select("metric", "window_minutes").distinct(), MAX_POLICY_ROWS)
+            .select("metric", "window_minutes").distinct())
         last_tick = F.least(F.date_trunc("hour", F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
                             ts_lit(last))
         spread = (readings.join(specs, "metric").withColumn("_end", last_tick)
@@ -85,11 +84,13 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     latest_metrics = sorted({r.metric for r in catalogue if r.rule_type == "runtime"
                              or (r.rule_type == "threshold" and (r.window_minutes or 0) <= 0)})
     if latest_metrics:
+        key = order_key("ts", "point_id")
         per_tick = (readings.where(F.col("metric").isin(latest_metrics))
-                    .groupBy("asset_code", "metric", "vtick").agg(F.max(F.struct("ts", "point_id", "value")).alias("m")))
+                    .groupBy("asset_code", "metric", "vtick").agg(F.max(key).alias("_k"), F.max_by("value", key).alias("_v"))
+                    .select("asset_code", "metric", "vtick", F.struct("_k", "_v").alias("m")))
         latest = (grid(per_tick).join(per_tick.withColumnRenamed("vtick", "tick"), ["asset_code", "metric", "tick"], "left")
                   .withColumn("m", F.max("m").over(carry))
-                  .select("asset_code", "metric", "tick", F.col("m.value").alias("observed")))
+                  .select("asset_code", "metric", "tick", F.col("m._v").alias("observed")))
         branches.append(pairs.where(is_runtime | (is_threshold & ~(F.coalesce(F.col("window_minutes"), F.lit(0)) > 0)))
                         .join(latest, ["asset_code", "metric"]).select("asset_id", "policy_id", "tick", "observed"))
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite
+from fleetsense.functions.columns import compare, finite, order_key
 from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.functions.timeparams import shifted, ts_lit
 from fleetsense.operators.rules import (latest_readings, newest_readings, policy_catalogue, policy_pairs,
@@ -54,7 +54,7 @@ def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policie
     baseline = (readings.join(last_reset, ["asset_code", "metric"])
                 .where(F.col("ts") >= F.col("last_reset_at"))
                 .groupBy("asset_code", "metric")
-                .agg(F.min_by("value", F.struct("ts", "point_id")).alias("_base")))
+                .agg(F.min_by("value", order_key("ts", "point_id")).alias("_base")))
     j = (pairs.join(latest, ["asset_code", "metric"])
          .join(last_reset, ["asset_code", "metric"], "left")
          .join(baseline, ["asset_code", "metric"], "left"))

@@ -26,9 +26,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite
+from fleetsense.functions.columns import compare, finite, key_seq, key_ts, order_key
 from fleetsense.functions.formatting import alert_message
-from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.functions.timeparams import shifted, ts_lit
 
 MAX_POLICY_ROWS = 10_000
@@ -58,13 +57,17 @@ def policy_catalogue(policies: DataFrame) -> list:
 
 
 def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None = None) -> DataFrame:
-    """Every asset with every active policy of its exact type."""
+    """Every asset with every active policy of its exact type.
+
+    The active policies are counted against MAX_POLICY_ROWS first, so broadcasting them is
+    bounded; assets stay on the streamed side and are never shuffled for this join."""
+    policy_catalogue(policies)
     pol = active_policies(policies)
     if rule_type is not None:
         pol = pol.where(F.col("rule_type") == rule_type)
-    pol = broadcast_if_small(pol.select(
+    pol = F.broadcast(pol.select(
         F.col("id").alias("policy_id"), "asset_type", "metric", "rule_type", "threshold", "condition",
-        "window_minutes", "severity", "description"), MAX_POLICY_ROWS)
+        "window_minutes", "severity", "description"))
     a = assets.select(F.col("id").alias("asset_id"), F.col("code").alias("asset_code"),
                       F.col("type").alias("asset_type"))
     return a.join(pol, "asset_type").select(*PAIR_COLUMNS)
@@ -79,10 +82,13 @@ def usable_readings(measurements: DataFrame, as_of: datetime | str | None = None
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
-    """Latest reading per (asset_code, metric): greatest ts, then greatest point_id."""
-    newest = F.max_by(F.struct("ts", "point_id", "value"), F.struct("ts", "point_id"))
-    return (readings.groupBy("asset_code", "metric").agg(newest.alias("r"))
-            .select("asset_code", "metric", "r.point_id", "r.ts", "r.value"))
+    """Latest reading per (asset_code, metric): greatest ts, then greatest point_id.
+
+    A hash aggregate over a packed (ts, point_id) key, combined on the map side."""
+    key = order_key("ts", "point_id")
+    return (readings.groupBy("asset_code", "metric").agg(F.max(key).alias("_k"), F.max_by("value", key).alias("value"))
+            .select("asset_code", "metric", key_seq(F.col("_k")).alias("point_id"), key_ts(F.col("_k")).alias("ts"),
+                    "value"))
 
 
 def newest_readings(readings: DataFrame, n: int) -> DataFrame:
@@ -96,10 +102,13 @@ def newest_readings(readings: DataFrame, n: int) -> DataFrame:
 
 
 def _window_means(readings: DataFrame, policies: DataFrame, as_of, max_window: int) -> DataFrame:
-    specs = broadcast_if_small(
+    """Mean per (asset_code, metric, window) for every distinct window of a threshold
+    policy; the scan is cut to the widest window, and the (size-checked) policy windows are
+    broadcast so each reading meets only the windows of its own metric."""
+    specs = F.broadcast(
         active_policies(policies)
         .where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
-        .select("metric", "window_minutes").distinct(), MAX_POLICY_ROWS)
+        .select("metric", "window_minutes").distinct())
     start = ts_lit(as_of) - F.make_dt_interval(mins=F.col("window_minutes"))
     return (readings.where(F.col("ts") >= ts_lit(shifted(as_of, minutes=-max_window)))
             .join(specs, "metric")

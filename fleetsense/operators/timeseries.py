@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import finite, hour_bucket, minute_bucket, seconds_between
+from fleetsense.functions.columns import finite, hour_bucket, key_ts, minute_bucket, order_key, seconds_between
 from fleetsense.functions.timeparams import shifted, ts_lit
 from fleetsense.operators.rules import latest_readings, newest_readings, usable_readings
 from fleetsense.sources.schemas import METRIC_CATALOG
@@ -105,16 +105,15 @@ def daily_asset_metric_stats(measurements: DataFrame) -> DataFrame:
 def metric_drift(measurements: DataFrame, as_of, window_hours: float = 24) -> DataFrame:
     """(last - first) per elapsed minute over the trailing window, per (asset_code, metric)."""
     r = measurements.where(finite("value") & between("ts", shifted(as_of, hours=-window_hours), as_of))
-    order = F.struct("ts", "point_id")
+    key = order_key("ts", "point_id")
     g = (r.groupBy("asset_code", "metric")
-         .agg(F.count("value").alias("readings"),
-              F.min_by(F.struct("ts", "value"), order).alias("f"),
-              F.max_by(F.struct("ts", "value"), order).alias("l"))
-         .where(F.col("readings") >= 2))
-    minutes = seconds_between("l.ts", "f.ts") / 60.0
-    return g.select("asset_code", "metric", "readings", F.col("f.ts").alias("first_ts"), F.col("l.ts").alias("last_ts"),
-                    F.col("f.value").alias("first_value"), F.col("l.value").alias("last_value"),
-                    F.when(minutes != 0, (F.col("l.value") - F.col("f.value")) / minutes).alias("drift_per_minute"))
+         .agg(F.count("value").alias("readings"), F.min(key).alias("_fk"), F.max(key).alias("_lk"),
+              F.min_by("value", key).alias("first_value"), F.max_by("value", key).alias("last_value"))
+         .where(F.col("readings") >= 2)
+         .withColumn("first_ts", key_ts(F.col("_fk"))).withColumn("last_ts", key_ts(F.col("_lk"))))
+    minutes = seconds_between("last_ts", "first_ts") / 60.0
+    return g.select("asset_code", "metric", "readings", "first_ts", "last_ts", "first_value", "last_value",
+                    F.when(minutes != 0, (F.col("last_value") - F.col("first_value")) / minutes).alias("drift_per_minute"))
 
 
 def pivot_readings_wide(measurements: DataFrame) -> DataFrame:
