@@ -31,29 +31,40 @@ def _foreign_key(df: DataFrame, table: str, column: str, parent: DataFrame) -> D
     return _findings(orphans, table, "foreign_key", column, F.lit(True))
 
 
+def _row_rules(df: DataFrame, table: str, rules: list[tuple[str, str, Column]]) -> DataFrame:
+    """All row-level rules of one table from a single scan: an array of broken
+    (rule, column) pairs per row, exploded."""
+    found = F.array(*[F.when(broken, F.struct(F.lit(rule).alias("rule"), F.lit(col).alias("column_name")))
+                      for rule, col, broken in rules])
+    return (df.select(F.col("id").alias("row_id"), F.explode(F.filter(found, lambda x: x.isNotNull())).alias("f"))
+            .select(F.lit(table).alias("table_name"), "row_id", "f.rule", "f.column_name"))
+
+
 def check_constraints(sites: DataFrame, assets: DataFrame, policies: DataFrame, alerts: DataFrame,
                       work_orders: DataFrame) -> DataFrame:
     """One row per broken not-null, length, enum, unique or foreign-key rule, row and column."""
     tables = {"sites": sites, "assets": assets, "maintenance_policies": policies, "alerts": alerts,
               "work_orders": work_orders}
-    parts: list[DataFrame] = []
+    rules: dict[str, list] = {t: [] for t in tables}
     not_null = {"sites": ["code", "name"], "assets": ["code", "type"],
                 "maintenance_policies": ["asset_type", "metric", "rule_type", "threshold", "condition", "severity",
                                          "description"],
                 "alerts": ["severity", "message"]}
     for t, cols in not_null.items():
-        parts += [_findings(tables[t], t, "not_null", c, F.col(c).isNull()) for c in cols]
+        rules[t] += [("not_null", c, F.col(c).isNull()) for c in cols]
     lengths = [("sites", "code", 20), ("sites", "name", 100), ("assets", "code", 50),
                ("maintenance_policies", "asset_type", 20), ("maintenance_policies", "metric", 50),
                ("work_orders", "assigned_to", 100)]
-    parts += [_findings(tables[t], t, "length", c, F.char_length(c) > n) for t, c, n in lengths]
+    for t, c, n in lengths:
+        rules[t].append(("length", c, F.char_length(c) > n))
     enums = [("assets", "type", S.ASSET_TYPES), ("assets", "status", S.ASSET_STATUSES),
              ("maintenance_policies", "rule_type", S.RULE_TYPES), ("maintenance_policies", "condition", S.CONDITIONS),
              ("maintenance_policies", "severity", S.SEVERITIES), ("alerts", "severity", S.SEVERITIES),
              ("alerts", "status", S.ALERT_STATUSES), ("work_orders", "priority", S.SEVERITIES),
              ("work_orders", "status", S.WORK_ORDER_STATUSES)]
-    parts += [_findings(tables[t], t, "enum", c, F.col(c).isNotNull() & ~F.col(c).isin(values))
-              for t, c, values in enums]
+    for t, c, values in enums:
+        rules[t].append(("enum", c, F.col(c).isNotNull() & ~F.col(c).isin(values)))
+    parts = [_row_rules(tables[t], t, r) for t, r in rules.items() if r]
     parts += [_unique(sites, "sites", "code"), _unique(assets, "assets", "code")]
     parts += [_unique(df, t, "id") for t, df in tables.items()]
     parts += [_foreign_key(assets, "assets", "site_id", sites), _foreign_key(alerts, "alerts", "asset_id", assets),

@@ -9,10 +9,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import compare, finite, order_key
+from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.functions.timeparams import shifted, ts_lit
 from fleetsense.operators.rules import (latest_readings, newest_readings, policy_catalogue, policy_pairs,
@@ -67,18 +68,24 @@ def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policie
 
 def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
                      max_gap_minutes: int = 15) -> DataFrame:
-    """Maximal runs of consecutive breaching readings per threshold pair (gaps-and-islands)."""
+    """Maximal runs of consecutive breaching readings per threshold pair (gaps-and-islands).
+
+    A breaching reading starts an episode unless the reading just before it also breached
+    and is at most ``max_gap_minutes`` older; every breaching reading then belongs to the
+    latest start at or before it.  Both steps are bucketed ordered scans, so one very busy
+    asset is spread over many tasks."""
     pairs = policy_pairs(assets, policies, "threshold")
     readings = (measurements.where(finite("value") & F.col("metric").isin(_metrics(policies, "threshold")))
                 .select("asset_code", "metric", "ts", "point_id", "value"))
-    r = pairs.join(readings, ["asset_code", "metric"]).withColumn("breach", _breach())
-    w = Window.partitionBy("asset_id", "policy_id").orderBy("ts", "point_id")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = F.col("breach") & (~F.coalesce(F.lag("breach").over(w), F.lit(False))
+    keys = ["asset_id", "policy_id"]
+    r = pairs.join(readings, ["asset_code", "metric"]).select(*keys, "ts", "point_id", "value", _breach().alias("breach"))
+    r = with_previous(r, keys, "ts", "point_id", ["ts", "breach"])
+    gap = F.unix_micros("ts") - F.unix_micros("previous_ts")
+    starts = F.col("breach") & (~F.coalesce(F.col("previous_breach"), F.lit(False))
                                 | (gap > F.lit(max_gap_minutes * 60_000_000)))
-    r = r.withColumn("_start", starts.cast("int"))
-    r = r.withColumn("_episode", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (r.where("breach").groupBy("asset_id", "policy_id", "_episode")
+    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id")))
+    r = latest_marker(r, keys, "ts", "point_id", "_start", "_episode")
+    return (r.where("breach").groupBy(*keys, "_episode")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"))
             .select("asset_id", "policy_id", "start_ts", "end_ts", "readings", "min_value", "max_value"))
@@ -128,8 +135,7 @@ def counter_reset_detection(measurements: DataFrame, resets: DataFrame, drop_rat
     reset in (previous ts, ts] explains the drop."""
     r = (measurements.where(F.col("metric").isin(COUNTER_METRICS) & finite("value"))
          .select("point_id", "asset_code", "metric", "ts", "value"))
-    w = Window.partitionBy("asset_code", "metric").orderBy("ts", "point_id")
-    drops = (r.withColumn("previous_ts", F.lag("ts").over(w)).withColumn("previous_value", F.lag("value").over(w))
+    drops = (with_previous(r, ["asset_code", "metric"], "ts", "point_id", ["ts", "value"])
              .where(F.col("value") < F.col("previous_value") * drop_ratio))
     rs = broadcast_if_small(resets.select(F.col("asset_code").alias("_c"), F.col("metric").alias("_m"), "reset_at").distinct())
     explained = (drops.join(rs, (drops["asset_code"] == rs["_c"]) & (drops["metric"] == rs["_m"])
