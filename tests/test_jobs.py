@@ -53,3 +53,27 @@ def test_api_points(spark, sf_small, scratch):
     status = ingest_plans.ingest_api_payloads(spark, sf_small)
     expected = status.where("status = 'ok'").groupBy().sum("inserted_points").first()[0] or 0
     assert spark.read.parquet(f"{scratch}/points").count() == expected
+
+
+def test_sources_round_trip(spark, sf_small, scratch):
+    from fleetsense.operators import ingest
+    from fleetsense.sources import messages
+
+    raw = messages.read_device_messages(spark, f"{sf_small}/device_messages.parquet")
+    records, _ = ingest.bridge_device_messages(raw)
+    messages.write_bus_records(ingest.bus_record_json(records), "text", f"{scratch}/bus")
+    back = messages.read_bus_records(spark, "text", f"{scratch}/bus")
+    docs = ingest.telemetry_documents(back)
+    assert docs.where("parse_error").count() == 0 and docs.count() == records.count()
+    messages.write_daily_telemetry(docs, f"{scratch}/telemetry")
+    assert spark.read.parquet(f"{scratch}/telemetry").count() == records.count()
+
+
+def test_entity_defaults_fill_missing_columns(spark, scratch):
+    from fleetsense.sources import messages
+
+    # made-up assets without status or created_at columns
+    spark.createDataFrame([(1, "S-HVAC_1", "HVAC", 1)], "id long, code string, type string, site_id long") \
+        .write.parquet(f"{scratch}/assets")
+    row = messages.load_entity(spark, f"{scratch}/assets", "assets").first()
+    assert row.status == "OK" and row.created_at is not None
