@@ -133,11 +133,15 @@ def _frame(rows: list[tuple], schema: StructType) -> pd.DataFrame:
     return pd.DataFrame.from_records(rows, columns=schema.fieldNames())
 
 
-@F.pandas_udf(DEVICE_BODY)
-def device_body(payloads: pd.Series) -> pd.DataFrame:
+def _device_body(payloads: pd.Series) -> pd.DataFrame:
     return _frame([decode_device_body(p) for p in payloads], DEVICE_BODY)
 
 
-@F.pandas_udf(BUS_BODY)
-def bus_value(values: pd.Series) -> pd.DataFrame:
+def _bus_value(values: pd.Series) -> pd.DataFrame:
     return _frame([decode_bus_value(v) for v in values], BUS_BODY)
+
+
+# Marked non-deterministic only so the optimizer never copies the call into a pushed-down
+# filter: each body is decoded exactly once per row.
+device_body = F.pandas_udf(_device_body, DEVICE_BODY).asNondeterministic()
+bus_value = F.pandas_udf(_bus_value, BUS_BODY).asNondeterministic()
