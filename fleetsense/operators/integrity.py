@@ -1,7 +1,7 @@
 """Integrity of the entity tables: declared constraints, cascades and business invariants.
 
 Checks are predicates and keyed aggregates over each table; the report is their union, so
-the cost is one scan per table plus one shuffle per uniqueness or reference rule.
+the cost is one scan per table plus one shuffle per uniqueness or foreign-key rule.
 """
 
 from __future__ import annotations

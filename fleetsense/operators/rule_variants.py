@@ -1,7 +1,7 @@
 """Rule variants and rule diagnostics built on the same pairs and readings as the engine.
 
     consecutive breaches   fire only when the newest n readings all breach
-    runtime since reset    judge a counter by its growth since the last recorded reset
+    runtime since reset    evaluate a counter on its growth since the last recorded reset
     anomaly episodes       runs of consecutive breaching readings, gaps of at most 15 minutes
     policy coverage        how many assets a policy targets and how many report its metric
     counter forecast       least-squares growth of a counter and hours left to its threshold
@@ -44,7 +44,7 @@ def consecutive_breach_rule(measurements: DataFrame, assets: DataFrame, policies
 
 def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
                              resets: DataFrame, as_of) -> DataFrame:
-    """Runtime pairs judged on counter growth since the last recorded reset (baseline 0 without one)."""
+    """Runtime pairs evaluated on counter growth since the last recorded reset (baseline 0 without one)."""
     pairs = policy_pairs(assets, policies, "runtime")
     readings = (usable_readings(measurements, as_of).where(F.col("metric").isin(_metrics(policies, "runtime")))
                 .select("asset_code", "metric", "ts", "point_id", "value"))

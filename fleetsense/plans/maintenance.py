@@ -1,4 +1,4 @@
-"""Lifecycle and integrity jobs over a folder of tables, with reference SQL."""
+"""Lifecycle and integrity jobs over a folder of tables, with cross-check SQL."""
 
 from __future__ import annotations
 

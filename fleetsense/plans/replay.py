@@ -1,4 +1,4 @@
-"""History jobs: hourly policy backtest and alert replay, with reference SQL."""
+"""History jobs: hourly policy backtest and alert replay, with cross-check SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Report jobs over a folder of tables, with reference SQL for each."""
+"""Report jobs over a folder of tables, with cross-check SQL for each."""
 
 from __future__ import annotations
 
@@ -138,7 +138,7 @@ def policy_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.policy_fire_counts(*read_tables(spark, data_dir, "alerts", "maintenance_policies"))
 
 
-# ---- reference SQL (DuckDB dialect) ----
+# ---- cross-check SQL (DuckDB dialect) ----
 
 _SITE_COUNTS = """
 WITH per_asset AS (
@@ -317,7 +317,7 @@ SELECT coalesce(p.id, s.policy_id) AS policy_id, coalesce(s.alerts, 0) AS alerts
 FROM maintenance_policies p FULL JOIN s ON s.policy_id = p.id
 """
 
-# name -> (job, reference SQL)
+# name -> (job, cross-check SQL)
 CHECKED = {
     "list_sites": (list_sites, LIST_SITES_SQL),
     "site_detail": (site_detail, SITE_DETAIL_SQL),

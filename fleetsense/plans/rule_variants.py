@@ -1,4 +1,4 @@
-"""Rule-variant and diagnostic jobs over a folder of tables, with reference SQL."""
+"""Rule-variant and diagnostic jobs over a folder of tables, with cross-check SQL."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ def consecutive_breach_rule(spark: SparkSession, data_dir: str, as_of: str = def
 
 
 def runtime_since_reset_rule(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
-    """Runtime policies judged on growth since the last recorded reset."""
+    """Runtime policies evaluated on growth since the last recorded reset."""
     return ops.runtime_since_reset_rule(*read_tables(spark, data_dir, "measurements", "assets", "maintenance_policies",
                                                      "counter_resets"), as_of)
 

@@ -35,7 +35,7 @@ def cycle_asset_status(spark: SparkSession, data_dir: str, as_of: str = defaults
         "id", "code", "status_before", F.col("status").alias("status_after"))
 
 
-# Reference SQL of the rule engine at the standard as_of, in DuckDB's dialect.
+# Cross-check SQL of the rule engine at the standard as_of, in DuckDB's dialect.
 POLICY_OBSERVATIONS_SQL = """
 WITH pairs AS (
   SELECT a.id AS asset_id, a.code AS asset_code, p.id AS policy_id, p.metric, p.rule_type,

@@ -1,4 +1,4 @@
-"""Time-series jobs over a folder of tables, with reference SQL where the result is exact."""
+"""Time-series jobs over a folder of tables, with cross-check SQL where the result is exact."""
 
 from __future__ import annotations
 
@@ -147,7 +147,7 @@ def ingest_lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.ingest_lag_quantiles(_m(spark, data_dir))
 
 
-# ---- reference SQL (DuckDB dialect) ----
+# ---- cross-check SQL (DuckDB dialect) ----
 
 _R = "(SELECT * FROM measurements WHERE value IS NOT NULL AND isfinite(value) AND ts <= TIMESTAMPTZ '2026-03-05 00:00:00+00')"
 

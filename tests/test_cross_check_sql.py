@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every job with cross-check SQL returns the same rows as DuckDB running that SQL."""
 
 import pytest
 
 from fleetsense.plans import ingest, maintenance, replay, reports, rule_variants, rules, timeseries
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = {
     **reports.CHECKED, **timeseries.CHECKED, **maintenance.CHECKED, **rule_variants.CHECKED, **replay.CHECKED,

@@ -8,8 +8,8 @@ import pytest
 from fleetsense.operators import ingest
 from fleetsense.plans import ingest as plans
 from fleetsense.sources.schemas import schema
-from tests import reference_ingest as ref
-from tests.oracle import spark_rows
+from tests import rowwise_ingest as ref
+from tests.sqlcheck import spark_rows
 
 T = datetime(2026, 3, 2, 12, 0, tzinfo=timezone.utc)
 
