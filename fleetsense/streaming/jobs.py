@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetsense.functions.columns import finite
-from fleetsense.operators import ingest
+from fleetsense.operators import ingest, tails
 from fleetsense.operators.lifecycle import classify_changes
 from fleetsense.plans import rule_store
 from fleetsense.sources.schemas import ALERT_COLUMNS, ALERT_STATUSES, schema
@@ -194,27 +194,46 @@ def start_telemetry_volume(measurements: DataFrame, out_dir: str, checkpoint: st
 
 # ---- periodic rule engine ----
 
-def start_policy_evaluation(readings: DataFrame, store: str, measurements_dir: str, policies_path: str,
-                            checkpoint: str, every: str = "120 seconds", trigger: dict | None = None) -> StreamingQuery:
+def start_policy_evaluation(readings: DataFrame, store: str, policies_path: str, checkpoint: str,
+                            every: str = "120 seconds", trigger: dict | None = None,
+                            history: DataFrame | None = None) -> StreamingQuery:
     """Run a rule-engine cycle per micro-batch of arriving readings, on a processing-time timer.
 
-    Each batch first lands its readings in ``measurements_dir`` (under its batch id), then
-    runs :func:`fleetsense.plans.rule_store.run_rule_cycle` against everything landed so far,
-    re-reading policies, assets and alerts.  The cycle's clock (as_of) is the newest arrival
-    time in the batch, so a replayed batch repeats the same cycle and overwrites its own output.
+    Cycles evaluate a tail of telemetry (see :mod:`fleetsense.operators.tails`) kept under
+    checkpoint/tail/batch_id=N: the previous tail plus the batch, cut back to what later
+    cycles can use, so a cycle costs the size of the fleet rather than of its history.
+    ``history`` (stored telemetry) seeds the first tail.  Policies, assets and alerts are
+    re-read every cycle.  The cycle time is the newest arrival seen so far, so a replayed
+    batch repeats the same cycle and overwrites its own output.
     """
+    tail_root = f"{checkpoint}/tail"
+
     def cycle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = batch.agg(F.max("received_at").alias("t")).first().t
         if newest is None:
             return
-        batch.write.mode("overwrite").parquet(_batch_dir(measurements_dir, batch_id))
-        measurements = spark.read.schema(schema("measurements")).parquet(measurements_dir)
-        policies = spark.read.schema(schema("maintenance_policies")).parquet(policies_path)
-        as_of = newest if newest.tzinfo else newest.replace(tzinfo=timezone.utc)
-        rule_store.run_rule_cycle(spark, store, measurements, policies, as_of)
+        policies = spark.read.schema(schema("maintenance_policies")).parquet(policies_path).cache()
+        earlier = [int(d.split("=", 1)[1]) for d in child_dirs(spark, tail_root) if d.startswith("batch_id=")]
+        earlier = [b for b in earlier if b < batch_id]
+        if earlier:
+            previous = spark.read.schema(schema("measurements").add("as_of", "timestamp")).parquet(
+                _batch_dir(tail_root, max(earlier)))
+            last_as_of = previous.agg(F.max("as_of")).first()[0]
+            previous = previous.drop("as_of")
+        else:
+            previous = history.select(*schema("measurements").fieldNames()) if history is not None else \
+                spark.createDataFrame([], schema("measurements"))
+            last_as_of = None
+        newest = newest if newest.tzinfo else newest.replace(tzinfo=timezone.utc)
+        if last_as_of is not None:
+            last_as_of = last_as_of if last_as_of.tzinfo else last_as_of.replace(tzinfo=timezone.utc)
+        as_of = max(newest, last_as_of) if last_as_of is not None else newest
+        tail = tails.rule_tail(previous.unionByName(batch.select(*schema("measurements").fieldNames())), policies, as_of)
+        tail.withColumn("as_of", F.lit(as_of)).write.mode("overwrite").parquet(_batch_dir(tail_root, batch_id))
+        kept = spark.read.schema(schema("measurements")).parquet(_batch_dir(tail_root, batch_id))
+        rule_store.run_rule_cycle(spark, store, kept, policies, as_of)
+        policies.unpersist()
 
     return start(readings.writeStream.foreachBatch(cycle), checkpoint, trigger or {"processingTime": every},
                  "policy_evaluation")
-
-

@@ -146,3 +146,17 @@ def test_unregistered_codes_are_never_evaluated(spark):
     rows = [(1, "ST-9-HVAC_1", "ST-9", "HVAC", "vibration_level", 50.0, AS_OF, AS_OF)]
     assert rules.evaluate_policies(frame(spark, "measurements", rows), assets, policies,
                                    frame(spark, "alerts", []), AS_OF).count() == 0
+
+
+def test_cycle_on_tail_equals_cycle_on_history(spark, sf_small):
+    from fleetsense.operators import tails
+    from fleetsense.sources.tables import read_tables
+
+    m, assets, policies, alerts = read_tables(spark, sf_small, "measurements", "assets", "maintenance_policies", "alerts")
+    for as_of in ("2026-03-03 12:00:00+00:00", "2026-03-05 00:00:00+00:00"):
+        from fleetsense.functions.timeparams import as_utc
+
+        t = as_utc(as_of)
+        whole = rules.evaluate_policies(m, assets, policies, alerts, t)
+        on_tail = rules.evaluate_policies(tails.rule_tail(m, policies, t), assets, policies, alerts, t)
+        assert sorted(whole.collect()) == sorted(on_tail.collect())
