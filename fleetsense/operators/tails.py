@@ -17,26 +17,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import finite
-from fleetsense.functions.timeparams import shifted, ts_lit
+from fleetsense.functions.timeparams import ts_lit
 from fleetsense.operators.rules import DEFAULT_RECENT_SAMPLES, policy_catalogue
 
 
-def tail_bounds(policies: DataFrame) -> tuple[int, int]:
-    """(widest threshold window in minutes, largest newest-N) of the active policies."""
+def tail_bounds(policies: DataFrame) -> DataFrame:
+    """Per metric of an active policy: the widest threshold window (minutes, 0 if none) and
+    the largest number of newest readings any of its rules reads (at least 1)."""
     catalogue = policy_catalogue(policies)
-    widest = max([r.window_minutes for r in catalogue if r.rule_type == "threshold" and (r.window_minutes or 0) > 0],
-                 default=0)
-    sizes = [DEFAULT_RECENT_SAMPLES if not r.window_minutes else r.window_minutes
-             for r in catalogue if r.rule_type == "rate_of_change"]
-    return widest, max([1] + [n for n in sizes if n > 0])
+    bounds: dict[str, list[int]] = {}
+    for r in catalogue:
+        widest, newest = bounds.setdefault(r.metric, [0, 1])
+        if r.rule_type == "threshold" and (r.window_minutes or 0) > 0:
+            widest = max(widest, r.window_minutes)
+        if r.rule_type == "rate_of_change":
+            n = DEFAULT_RECENT_SAMPLES if not r.window_minutes else r.window_minutes
+            newest = max(newest, n)
+        bounds[r.metric] = [widest, newest]
+    rows = [(m, w, n) for m, (w, n) in sorted(bounds.items())]
+    return policies.sparkSession.createDataFrame(rows, "metric string, widest_minutes int, newest_n int")
 
 
 def rule_tail(readings: DataFrame, policies: DataFrame, as_of: datetime) -> DataFrame:
-    """The readings (measurement columns) that any cycle at or after ``as_of`` can use."""
-    widest, newest_n = tail_bounds(policies)
-    usable = readings.where(finite("value"))
+    """The readings (measurement columns) that any cycle at or after ``as_of`` can use:
+    per metric of an active policy, those inside its widest window, its newest N, and all
+    stamped after ``as_of``.  Metrics no active policy reads are dropped."""
+    bounds = F.broadcast(tail_bounds(policies))
+    usable = readings.where(finite("value")).join(bounds, "metric")
     w = Window.partitionBy("asset_code", "metric").orderBy(F.col("ts").desc(), F.col("point_id").desc())
     past = usable.where(F.col("ts") <= ts_lit(as_of))
     ranked = past.withColumn("_rank", F.row_number().over(w))
-    keep = (F.col("_rank") <= F.lit(newest_n)) | (F.col("ts") >= ts_lit(shifted(as_of, minutes=-widest)))
-    return ranked.where(keep).drop("_rank").unionByName(usable.where(F.col("ts") > ts_lit(as_of)))
+    window_start = ts_lit(as_of) - F.make_dt_interval(mins=F.col("widest_minutes"))
+    keep = (F.col("_rank") <= F.col("newest_n")) | ((F.col("widest_minutes") > 0) & (F.col("ts") >= window_start))
+    columns = readings.columns
+    return (ranked.where(keep).select(*columns)
+            .unionByName(usable.where(F.col("ts") > ts_lit(as_of)).select(*columns)))
