@@ -27,12 +27,26 @@ def compare(value: Column, threshold: Column, condition: Column) -> Column:
     return F.coalesce(test, F.lit(False))
 
 
+def _floor_micros(c: Column | str, unit: int) -> Column:
+    c = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_micros(F.floor(F.unix_micros(c) / F.lit(unit)).cast("long") * F.lit(unit))
+
+
 def hour_bucket(c: Column | str) -> Column:
-    return F.date_trunc("hour", F.col(c) if isinstance(c, str) else c)
+    """Start of the UTC hour holding a timestamp, whatever the session time zone."""
+    return _floor_micros(c, 3_600_000_000)
 
 
 def minute_bucket(c: Column | str) -> Column:
-    return F.date_trunc("minute", F.col(c) if isinstance(c, str) else c)
+    """Start of the minute holding a timestamp."""
+    return _floor_micros(c, 60_000_000)
+
+
+def utc_text(c: Column | str, pattern: str) -> Column:
+    """A timestamp printed with ``pattern`` as UTC wall time, whatever the session time zone."""
+    c = F.col(c) if isinstance(c, str) else c
+    session_zone = F.current_timezone()
+    return F.date_format(F.to_utc_timestamp(c, session_zone), pattern)
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from fleetsense.functions.columns import utc_text
+
 # Separators of an alert message: "<description> - Valeur: <value>, Seuil: <threshold>".
 VALUE_LABEL = " - Valeur: "
 THRESHOLD_LABEL = ", Seuil: "
@@ -47,4 +49,4 @@ def label(c: Column, mapping: dict[str, str]) -> Column:
 
 
 def day_first(ts: Column) -> Column:
-    return F.coalesce(F.date_format(ts, DAY_FIRST), F.lit(MISSING_DATE))
+    return F.coalesce(utc_text(ts, DAY_FIRST), F.lit(MISSING_DATE))

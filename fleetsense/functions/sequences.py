@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import order_key
+from fleetsense.functions.columns import hour_bucket, order_key
 
 
 def hour_of(ts: str) -> Column:
-    return F.date_trunc("hour", F.col(ts))
+    return hour_bucket(ts)
 
 
 def with_previous(df: DataFrame, keys: list[str], ts: str, seq: str, cols: list[str],
@@ -41,7 +41,8 @@ def latest_marker(df: DataFrame, keys: list[str], ts: str, seq: str, marker: str
     ``marker`` must not decrease along (ts, seq) where it is set (a start time does not)."""
     upto = Window.partitionBy(*keys, "_bucket").orderBy(ts, seq).rowsBetween(Window.unboundedPreceding, 0)
     d = df.withColumn("_bucket", hour_of(ts)).withColumn("_in", F.max(marker).over(upto))
-    per_bucket = df.withColumn("_bucket", hour_of(ts)).groupBy(*keys, "_bucket").agg(F.max(marker).alias("_m"))
+    # from the windowed rows, so both branches share one shuffle of the input
+    per_bucket = d.groupBy(*keys, "_bucket").agg(F.max("_in").alias("_m"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select(*keys, "_bucket", F.max("_m").over(before).alias("_before"))
     return (d.join(carried, [*keys, "_bucket"], "left")

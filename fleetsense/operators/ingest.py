@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import ISO_DATETIME, iso_timestamp, utc_date
+from fleetsense.functions.columns import ISO_DATETIME, iso_timestamp, utc_date, utc_text
 from fleetsense.functions.payloads import bus_value, device_body
 from fleetsense.sources.schemas import METRIC_CATALOG
 
@@ -72,7 +72,7 @@ def bridge_device_messages(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def bus_record_json(records: DataFrame) -> DataFrame:
     """Each record as one UTF-8 JSON object in ``value``, as published on the bus."""
-    stamp = F.date_format(F.col("ts"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
+    stamp = utc_text("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return records.select(F.to_json(F.struct(
         stamp.alias("@timestamp"), "site_code", "asset_type", "asset_code", "source_topic", "metrics")).alias("value"))
 
@@ -175,7 +175,7 @@ def telemetry_documents(records: DataFrame) -> DataFrame:
     return d.select("kafka_partition", "kafka_offset", "ts", utc_date("ts").alias("event_date"),
                     "site_code", "asset_type", "asset_code", "source_topic",
                     F.lit("telemetry").alias("pipeline"),
-                    F.date_format(F.col("ts"), "yyyy-MM-dd HH:mm:ss").alias("processed_at"),
+                    utc_text("ts", "yyyy-MM-dd HH:mm:ss").alias("processed_at"),
                     "parse_error", *metric_cols)
 
 

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite, order_key
+from fleetsense.functions.columns import compare, finite, hour_bucket, order_key
 from fleetsense.functions.timeparams import as_utc, ts_lit
 from fleetsense.operators.rules import (DEFAULT_RECENT_SAMPLES, active_policies, policy_catalogue, policy_pairs,
                                         recent_sample_count)
@@ -31,7 +31,7 @@ HOUR = "INTERVAL 1 HOUR"
 
 
 def ceil_hour(c: Column) -> Column:
-    t = F.date_trunc("hour", c)
+    t = hour_bucket(c)
     return F.when(t == c, c).otherwise(t + F.expr(HOUR))
 
 
@@ -62,7 +62,7 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
         specs = F.broadcast(  # the catalogue was size-checked above
             active_policies(policies).where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
             .select("metric", "window_minutes").distinct())
-        last_tick = F.least(F.date_trunc("hour", F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
+        last_tick = F.least(hour_bucket(F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
                             ts_lit(last))
         spread = (readings.join(specs, "metric").withColumn("_end", last_tick)
                   .where(F.col("vtick") <= F.col("_end"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.functions import formatting as fmt
+from fleetsense.functions.columns import utc_date
 from fleetsense.functions.ranking import global_rank, global_row_number
 from fleetsense.sources.schemas import ALERT_COLUMNS, WORK_ORDER_COLUMNS
 
@@ -277,7 +278,7 @@ def export_work_order_report(work_orders: DataFrame) -> DataFrame:
 
 
 def alerts_per_day(alerts: DataFrame) -> DataFrame:
-    return (alerts.groupBy(F.to_date("triggered_at").alias("day"), "severity")
+    return (alerts.groupBy(utc_date("triggered_at").alias("day"), "severity")
             .agg(F.count(F.lit(1)).alias("alerts"), _count_if(F.col("status") == "open").alias("still_open"),
                  F.count("policy_id").alias("with_policy")))
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import finite, hour_bucket, key_ts, minute_bucket, order_key, seconds_between
+from fleetsense.functions.columns import (finite, hour_bucket, key_ts, minute_bucket, order_key, seconds_between,
+                                         utc_date)
 from fleetsense.functions.timeparams import shifted, ts_lit
 from fleetsense.operators.rules import latest_readings, newest_readings, usable_readings
 from fleetsense.sources.schemas import METRIC_CATALOG
@@ -96,7 +97,7 @@ def classify_bands(measurements: DataFrame) -> DataFrame:
 
 def daily_asset_metric_stats(measurements: DataFrame) -> DataFrame:
     r = measurements.where(finite("value"))
-    return (r.groupBy("asset_code", "metric", F.to_date("ts").alias("day"))
+    return (r.groupBy("asset_code", "metric", utc_date("ts").alias("day"))
             .agg(F.count("value").alias("readings"), F.avg("value").alias("avg_value"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"),
                  F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))
