@@ -3,12 +3,12 @@
 Each reading becomes visible at the first tick at or after its event time (and, when arrival
 matters, its storage time).  From there:
 
-    windowed means    a reading is exploded to the ticks whose window [t - w, t] holds it,
-                      at most w / tick + 1 of them, and summed per (series, window, tick)
+    windowed means    exact decimal sums per (series, event hour, visible tick) are spread to
+                      the ticks whose window [t - w, t] holds them and added up per tick
     latest value      the greatest (ts, point_id, value) among readings visible by each tick:
                       a per-tick maximum carried forward by a running max over the tick grid
-    newest N values   per-tick top N (a map-side per-group limit), merged forward over the
-                      grid and cut back to N, so no array grows beyond ticks x N
+    newest N values   per-tick top N (a map-side per-group limit), folded over each series'
+                      ticks keeping only the newest N, then carried forward over the grid
 
 Ticks are a parameter (hourly here), so a series costs at most one row per tick.  The
 replay then decides per (asset, policy) which firing ticks raise an alert: the first one,
@@ -62,13 +62,27 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
         specs = F.broadcast(  # the catalogue was size-checked above
             active_policies(policies).where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
             .select("metric", "window_minutes").distinct())
-        last_tick = F.least(hour_bucket(F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
-                            ts_lit(last))
-        spread = (readings.join(specs, "metric").withColumn("_end", last_tick)
-                  .where(F.col("vtick") <= F.col("_end"))
+        whole_hours = F.col("window_minutes") % 60 == 0
+        # Whole-hour windows: [t - w, t] holds exactly the readings whose event hour starts at or
+        # after t - w, so readings are first summed per (series, event hour, visible tick) and
+        # only those sums are spread over ticks.  Other windows spread single readings, over at
+        # most two ticks when shorter than an hour.  Decimal sums regroup exactly.
+        hourly = (readings.withColumn("_hour", hour_bucket("ts"))
+                  .groupBy("asset_code", "metric", "_hour", "vtick")
+                  .agg(F.sum(F.col("value").cast("decimal(38,12)")).alias("s"), F.count("value").alias("c"))
+                  .join(specs.where(whole_hours), "metric")
+                  .withColumn("_end", F.least(F.col("_hour") + F.make_dt_interval(mins=F.col("window_minutes")),
+                                              ts_lit(last))))
+        single = (readings.join(specs.where(~whole_hours), "metric")
+                  .withColumn("_end", F.least(hour_bucket(F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
+                                              ts_lit(last)))
+                  .select("asset_code", "metric", "vtick", "window_minutes", "_end",
+                          F.col("value").cast("decimal(38,12)").alias("s"), F.lit(1).cast("bigint").alias("c")))
+        parts = hourly.select("asset_code", "metric", "vtick", "window_minutes", "_end", "s", "c").unionByName(single)
+        spread = (parts.where(F.col("vtick") <= F.col("_end"))
                   .withColumn("tick", F.explode(F.sequence("vtick", "_end", F.expr(HOUR)))))
         means = (spread.groupBy("asset_code", "metric", "window_minutes", "tick")
-                 .agg(F.sum(F.col("value").cast("decimal(38,12)")).alias("s"), F.count("value").alias("c"))
+                 .agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
                  .select("asset_code", "metric", "window_minutes", "tick",
                          (F.col("s").cast("double") / F.col("c")).alias("observed")))
         branches.append(pairs.where(is_threshold & (F.col("window_minutes") > 0))
@@ -100,13 +114,28 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     roc_metrics = sorted({r.metric for r in catalogue if r.rule_type == "rate_of_change"})
     if roc_metrics and max_n >= 2:
         order = Window.partitionBy("asset_code", "metric", "vtick").orderBy(F.col("ts").desc(), F.col("point_id").desc())
+        reading = "struct<ts:timestamp,point_id:bigint,value:double>"
         per_tick = (readings.where(F.col("metric").isin(roc_metrics))
                     .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= F.lit(max_n))
                     .groupBy("asset_code", "metric", "vtick")
                     .agg(F.collect_list(F.struct("ts", "point_id", "value")).alias("top")))
-        merged = (grid(per_tick).join(per_tick.withColumnRenamed("vtick", "tick"), ["asset_code", "metric", "tick"], "left")
-                  .withColumn("top", F.slice(F.sort_array(F.flatten(F.collect_list("top").over(carry)), asc=False),
-                                             1, max_n)))
+        # fold each series' ticks in order, keeping only the newest max_n readings seen so far:
+        # one array of at most max_n per tick with data, linear in the number of ticks
+        steps = (per_tick.groupBy("asset_code", "metric")
+                 .agg(F.sort_array(F.collect_list(F.struct("vtick", "top"))).alias("steps")))
+        start_acc = F.struct(F.array().cast(f"array<{reading}>").alias("cur"),
+                             F.array().cast(f"array<struct<tick:timestamp,top:array<{reading}>>>").alias("out"))
+
+        def merge(acc, step):
+            cur = F.slice(F.sort_array(F.concat(acc["cur"], step["top"]), asc=False), 1, max_n)
+            return F.struct(cur.alias("cur"),
+                            F.array_append(acc["out"], F.struct(step["vtick"].alias("tick"), cur.alias("top"))).alias("out"))
+
+        folded = (steps.select("asset_code", "metric",
+                               F.explode(F.aggregate("steps", start_acc, merge, lambda acc: acc["out"])).alias("s"))
+                  .select("asset_code", "metric", F.col("s.tick").alias("tick"), F.col("s.top").alias("top")))
+        merged = (grid(per_tick).join(folded, ["asset_code", "metric", "tick"], "left")
+                  .withColumn("top", F.last("top", ignorenulls=True).over(carry)))
         n = recent_sample_count("window_minutes")
         window_values = F.transform(F.slice("top", 1, n), lambda x: x["value"])
         branches.append(pairs.where(is_roc & (n >= 2)).join(merged, ["asset_code", "metric"])
