@@ -102,4 +102,4 @@ def key_ts(key: Column) -> Column:
 
 
 def key_seq(key: Column) -> Column:
-    return (key % F.lit(_SHIFT) - F.lit(_OFFSET)).cast("long")
+    return (F.pmod(key, F.lit(_SHIFT)) - F.lit(_OFFSET)).cast("long")
