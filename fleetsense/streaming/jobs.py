@@ -125,40 +125,45 @@ def read_deduplicated_messages(spark, out_dir: str) -> DataFrame:
 
 def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, checkpoint: str,
                         trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
-    """Apply alert status changes as they arrive; publish the alerts table after each batch.
+    """Apply alert status changes as they arrive.
 
     Per alert id the state keeps the last valid status by (changed_at, seq) and the last
     'ack' and 'closed' times: maxima, so arrival order and repeated deliveries of a change
-    cannot alter the result.  Each batch publishes alerts/batch_id=N = stored alerts with
-    those values applied.  Rejected changes go to a second, stateless query.
+    cannot alter the result.  Each micro-batch writes only the ids it changed, with their
+    full state, to updates/batch_id=N (update mode), so a batch costs the size of its
+    changes; :func:`read_current_alerts` lays the newest state of each id over the stored
+    alerts.  Rejected changes go to a second, stateless query.
     """
     classified = classify_changes(changes, alerts, ALERT_STATUSES, one_per_seq=False)
     st = F.col("status")
     state = (classified.where(F.col("reason").isNull()).groupBy("id")
-             .agg(F.max(F.when(st.isNotNull(), F.struct("changed_at", "seq", "status"))).alias("_last"),
-                  F.max(F.when(st == "ack", F.col("changed_at"))).alias("_ack"),
-                  F.max(F.when(st == "closed", F.col("changed_at"))).alias("_closed")))
+             .agg(F.max(F.when(st.isNotNull(), F.struct("changed_at", "seq", "status"))).alias("last"),
+                  F.max(F.when(st == "ack", F.col("changed_at"))).alias("ack_at"),
+                  F.max(F.when(st == "closed", F.col("changed_at"))).alias("closed_at")))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        j = alerts.join(batch.withColumnRenamed("id", "_cid"), alerts["id"] == F.col("_cid"), "left")
-        updated = {"status": F.coalesce(F.col("_last.status"), F.col("status")),
-                   "acknowledged_at": F.coalesce("_ack", "acknowledged_at"),
-                   "closed_at": F.coalesce("_closed", "closed_at")}
-        (j.select(*[updated.get(c, F.col(c)).alias(c) for c in ALERT_COLUMNS])
-         .write.mode("overwrite").parquet(_batch_dir(f"{out_dir}/alerts", batch_id)))
-
-    applied = start(state.writeStream.outputMode("complete").foreachBatch(publish), f"{checkpoint}/state",
+        batch.select("id", F.col("last.status").alias("status"), "ack_at", "closed_at").write.mode(
+            "overwrite").parquet(_batch_dir(f"{out_dir}/updates", batch_id))
+
+    applied = start(state.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/state",
                     trigger, "alert_changes")
     rejects = (classified.where(F.col("reason").isNotNull()).writeStream.format("parquet")
                .option("path", f"{out_dir}/rejects").outputMode("append"))
     return applied, start(rejects, f"{checkpoint}/rejects", trigger, "alert_change_rejects")
 
 
-def read_current_alerts(spark, out_dir: str) -> DataFrame:
-    path = latest_batch(spark, f"{out_dir}/alerts")
-    if path is None:
-        raise ValueError(f"no alerts published under {out_dir}")
-    return spark.read.schema(schema("alerts")).parquet(path)
+def read_current_alerts(spark, out_dir: str, alerts: DataFrame) -> DataFrame:
+    """Stored alerts with the newest streamed state of each changed id applied."""
+    if not child_dirs(spark, f"{out_dir}/updates"):
+        return alerts.select(*ALERT_COLUMNS)
+    updates = (spark.read.schema("id bigint, status string, ack_at timestamp, closed_at timestamp, batch_id int")
+               .parquet(f"{out_dir}/updates"))
+    newest = (updates.groupBy(F.col("id").alias("_cid"))
+              .agg(*[F.max_by(c, "batch_id").alias(f"_{c}") for c in ("status", "ack_at", "closed_at")]))
+    j = alerts.join(newest, alerts["id"] == newest["_cid"], "left")
+    updated = {"status": F.coalesce("_status", "status"), "acknowledged_at": F.coalesce("_ack_at", "acknowledged_at"),
+               "closed_at": F.coalesce("_closed_at", "closed_at")}
+    return j.select(*[updated.get(c, F.col(c)).alias(c) for c in ALERT_COLUMNS])
 
 
 # ---- rollups ----
