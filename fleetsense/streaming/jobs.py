@@ -199,9 +199,20 @@ def start_telemetry_volume(measurements: DataFrame, out_dir: str, checkpoint: st
 
 # ---- periodic rule engine ----
 
+def with_heartbeat(readings: DataFrame) -> DataFrame:
+    """The readings stream plus one empty row per second from a ``rate`` source, so a
+    processing-time trigger still runs cycles while no telemetry arrives; the empty rows
+    carry only an arrival time and never count as readings."""
+    spark = readings.sparkSession
+    beat = spark.readStream.format("rate").option("rowsPerSecond", "1").load()
+    cols = [F.col("timestamp").alias(f.name) if f.name == "received_at" else F.lit(None).cast(f.dataType).alias(f.name)
+            for f in schema("measurements")]
+    return readings.select(*schema("measurements").fieldNames()).unionByName(beat.select(*cols))
+
+
 def start_policy_evaluation(readings: DataFrame, store: str, policies_path: str, checkpoint: str,
                             every: str = "120 seconds", trigger: dict | None = None,
-                            history: DataFrame | None = None) -> StreamingQuery:
+                            history: DataFrame | None = None, heartbeat: bool = False) -> StreamingQuery:
     """Run a rule-engine cycle per micro-batch of arriving readings, on a processing-time timer.
 
     Cycles evaluate a tail of telemetry (see :mod:`fleetsense.operators.tails`) kept under
@@ -209,9 +220,12 @@ def start_policy_evaluation(readings: DataFrame, store: str, policies_path: str,
     cycles can use, so a cycle costs the size of the fleet rather than of its history.
     ``history`` (stored telemetry) seeds the first tail.  Policies, assets and alerts are
     re-read every cycle.  The cycle time is the newest arrival seen so far, so a replayed
-    batch repeats the same cycle and overwrites its own output.
+    batch repeats the same cycle and overwrites its own output.  With ``heartbeat`` a cycle
+    runs every period even when no telemetry arrives (see :func:`with_heartbeat`).
     """
     tail_root = f"{checkpoint}/tail"
+    if heartbeat:
+        readings = with_heartbeat(readings)
 
     def cycle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
