@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from fleetsense.functions.columns import compare, finite, order_key
 from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
+from fleetsense.session import shared_work_root
 from fleetsense.functions.timeparams import shifted, ts_lit
 from fleetsense.operators.rules import (latest_readings, newest_readings, policy_catalogue, policy_pairs,
                                         usable_readings)
@@ -78,13 +79,16 @@ def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataF
     readings = (measurements.where(finite("value") & F.col("metric").isin(_metrics(policies, "threshold")))
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     keys = ["asset_id", "policy_id"]
-    r = pairs.join(readings, ["asset_code", "metric"]).select(*keys, "ts", "point_id", "value", _breach().alias("breach"))
+    shared_work_root(measurements.sparkSession)
+    # each bucketed pass reads its input twice (rows and per-bucket summary): materialize once
+    r = (pairs.join(readings, ["asset_code", "metric"])
+         .select(*keys, "ts", "point_id", "value", _breach().alias("breach")).checkpoint(eager=True))
     r = with_previous(r, keys, "ts", "point_id", ["ts", "breach"])
     gap = F.unix_micros("ts") - F.unix_micros("previous_ts")
     starts = F.col("breach") & (~F.coalesce(F.col("previous_breach"), F.lit(False))
                                 | (gap > F.lit(max_gap_minutes * 60_000_000)))
-    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id")))
-    r = latest_marker(r, keys, "ts", "point_id", "_start", "_episode")
+    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id"))).drop("previous_ts", "previous_breach")
+    r = latest_marker(r.checkpoint(eager=True), keys, "ts", "point_id", "_start", "_episode")
     return (r.where("breach").groupBy(*keys, "_episode")
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
                  F.min("value").alias("min_value"), F.max("value").alias("max_value"))
