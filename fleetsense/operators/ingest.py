@@ -110,19 +110,20 @@ def ingest_daily_counts(raw: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(ok, F.col("topic"))).alias("distinct_topics")))
 
 
-def ingest_api_payloads(raw: DataFrame, sites: DataFrame, assets: DataFrame) -> DataFrame:
-    """Self-describing payloads checked in order and resolved to site and asset ids.
+def api_payload_checks(decoded: DataFrame, sites: DataFrame, assets: DataFrame) -> DataFrame:
+    """Self-describing payloads (accepted bodies with a 'site_code' key) checked in order and
+    resolved to ids, keeping the decoded metrics for storing points.
 
     status: bad_metrics, bad_timestamp, unknown_site, unknown_asset or ok; ids stay null
     once a check before their resolution has failed.
     """
-    decoded = decode_messages(one_per_seq(raw))
     cand = decoded.where(F.col("reason").isNull() & F.col("body.has_site_code"))
     stamp = F.col("body.timestamp")
     parsed = F.when(stamp.rlike(ISO_DATETIME_ANY_ZONE), stamp.try_cast("timestamp"))
     cand = cand.select("seq", F.col("body.site_code").alias("site_code"), F.col("body.asset_code").alias("asset_code"),
                        (F.col("body.has_metrics_key") & F.col("body.metric_keys").isNotNull()).alias("metrics_ok"),
-                       parsed.alias("parsed_ts"), F.col("body.metric_keys").alias("keys"))
+                       parsed.alias("parsed_ts"), F.col("body.metric_keys").alias("keys"),
+                       F.col("body.metric_values").alias("values"))
     s = sites.select(F.col("id").alias("_site_id"), F.col("code").alias("_site_code"))
     a = assets.select(F.col("id").alias("_asset_id"), F.col("code").alias("_asset_code"), F.col("site_id").alias("_asset_site"))
     j = (cand.join(s, cand["site_code"] == s["_site_code"], "left")
@@ -136,16 +137,19 @@ def ingest_api_payloads(raw: DataFrame, sites: DataFrame, assets: DataFrame) ->
                     F.when(site_resolved, F.col("_site_id")).alias("site_id"),
                     F.when(site_resolved, F.col("_asset_id")).alias("asset_id"),
                     F.when(ok, F.col("parsed_ts")).alias("ts"),
-                    F.when(ok, F.size("keys")).otherwise(0).cast("int").alias("inserted_points"))
+                    F.when(ok, F.size("keys")).otherwise(0).cast("int").alias("inserted_points"),
+                    "keys", "values")
+
+
+def ingest_api_payloads(raw: DataFrame, sites: DataFrame, assets: DataFrame) -> DataFrame:
+    """One status row per self-describing payload with resolved ids and points inserted."""
+    return api_payload_checks(decode_messages(one_per_seq(raw)), sites, assets).drop("keys", "values")
 
 
-def api_points(raw: DataFrame, sites: DataFrame, assets: DataFrame) -> DataFrame:
-    """One stored point per inserted metric of an accepted self-describing payload."""
-    decoded = decode_messages(one_per_seq(raw)).select("seq", "body")
-    status = ingest_api_payloads(raw, sites, assets).where(F.col("status") == "ok")
-    return (status.join(decoded, "seq")
-            .select("seq", "asset_id", "ts", F.explode(F.map_from_arrays("body.metric_keys", "body.metric_values"))
-                    .alias("metric", "value")))
+def api_points(checked: DataFrame) -> DataFrame:
+    """One stored point per inserted metric of the payloads whose status is ok."""
+    return (checked.where(F.col("status") == "ok")
+            .select("seq", "asset_id", "ts", F.explode(F.map_from_arrays("keys", "values")).alias("metric", "value")))
 
 
 # ---- bus records -> telemetry documents ----

@@ -57,10 +57,12 @@ def store_api_points(raw: DataFrame, sites: DataFrame, assets: DataFrame, points
                      batch_id: str) -> None:
     """One stored measurement per inserted point of accepted self-describing payloads;
     refused payloads with their status."""
-    points = ingest.api_points(raw, sites, assets).withColumn("event_date", utc_date("ts"))
-    _append_partitioned(points, points_dir, batch_id, "event_date")
-    (ingest.ingest_api_payloads(raw, sites, assets).where(F.col("status") != "ok")
+    checked = ingest.api_payload_checks(ingest.decode_messages(ingest.one_per_seq(raw)), sites, assets).persist()
+    _append_partitioned(ingest.api_points(checked).withColumn("event_date", utc_date("ts")), points_dir, batch_id,
+                        "event_date")
+    (checked.where(F.col("status") != "ok").drop("keys", "values")
      .write.mode("overwrite").parquet(_batch(refused_dir, batch_id)))
+    checked.unpersist()
 
 
 def write_deduplicated_measurements(measurements: DataFrame, out_dir: str) -> None:
