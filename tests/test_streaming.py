@@ -79,3 +79,29 @@ def test_metric_series_closes_windows(spark, sf_small, scratch):
         F.count("value").alias("readings"))
     assert got.count() > 0.9 * batch.count()
     assert got.join(batch, ["asset_code", "metric", "bucket_start"]).where(got.readings > batch.readings).count() == 0
+
+
+def test_streamed_rule_cycles_equal_batch_cycles(spark, sf_small, scratch):
+    from fleetsense.plans import rule_store
+    from fleetsense.sources.tables import table_path
+
+    m, alerts, orders, assets, policies = (read_table(spark, sf_small, t) for t in
+                                           ("measurements", "alerts", "work_orders", "assets", "maintenance_policies"))
+    streamed, batched = f"{scratch}/streamed", f"{scratch}/batched"
+    for store in (streamed, batched):
+        rule_store.init_rule_store(store, alerts, orders, assets)
+    start = lambda: [jobs.start_policy_evaluation(read_table_stream(spark, f"{scratch}/in", "measurements", 1), streamed,
+                                                  table_path(sf_small, "maintenance_policies"), f"{scratch}/ckpt",
+                                                  trigger=ONCE)]
+    _run_twice(start, _parts(m, ["received_at", "point_id"], 4), f"{scratch}/in")
+    # the exact time of each cycle is kept beside its tail of telemetry
+    times = sorted({r.as_of for r in spark.read.parquet(f"{scratch}/ckpt/tail").select("as_of").distinct().collect()})
+    assert len(times) >= 3
+    for t in times:
+        as_of = t.replace(tzinfo=timezone.utc)
+        arrived = m.where(F.col("received_at") <= F.lit(as_of))
+        rule_store.run_rule_cycle(spark, batched, arrived, policies, as_of)
+    cols = ["asset_id", "policy_id", "triggered_at", "severity", "metric_value", "message"]
+    a = rule_store.read_store_table(spark, streamed, "alerts").select(*cols)
+    b = rule_store.read_store_table(spark, batched, "alerts").select(*cols)
+    assert a.count() > alerts.count() and sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
