@@ -152,20 +152,56 @@ def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, che
     return applied, start(rejects, f"{checkpoint}/rejects", trigger, "alert_change_rejects")
 
 
-def read_current_alerts(spark, out_dir: str, alerts: DataFrame) -> DataFrame:
-    """Stored alerts with the newest streamed state of each changed id applied."""
-    if not child_dirs(spark, f"{out_dir}/updates"):
-        return alerts.select(*ALERT_COLUMNS)
-    updates = (spark.read.schema("id bigint, status string, ack_at timestamp, closed_at timestamp, batch_id int")
-               .parquet(f"{out_dir}/updates"))
+def _updates(spark, out_dir: str) -> DataFrame:
+    return (spark.read.schema("id bigint, status string, ack_at timestamp, closed_at timestamp, batch_id int")
+            .parquet(f"{out_dir}/updates"))
+
+
+def _apply_updates(base: DataFrame, updates: DataFrame) -> DataFrame:
     newest = (updates.groupBy(F.col("id").alias("_cid"))
               .agg(*[F.max_by(c, "batch_id").alias(f"_{c}") for c in ("status", "ack_at", "closed_at")]))
-    j = alerts.join(newest, alerts["id"] == newest["_cid"], "left")
+    j = base.join(newest, base["id"] == newest["_cid"], "left")
     updated = {"status": F.coalesce("_status", "status"), "acknowledged_at": F.coalesce("_ack_at", "acknowledged_at"),
                "closed_at": F.coalesce("_closed_at", "closed_at")}
     return j.select(*[updated.get(c, F.col(c)).alias(c) for c in ALERT_COLUMNS])
 
 
+def _latest_snapshot(spark, out_dir: str) -> tuple[DataFrame | None, int]:
+    versions = sorted(int(d.split("=", 1)[1]) for d in child_dirs(spark, f"{out_dir}/snapshots")
+                      if d.startswith("upto_batch="))
+    if not versions:
+        return None, -1
+    path = f"{out_dir}/snapshots/upto_batch={versions[-1]}"
+    return spark.read.schema(schema("alerts")).parquet(path), versions[-1]
+
+
+def read_current_alerts(spark, out_dir: str, alerts: DataFrame) -> DataFrame:
+    """Stored alerts (or the newest compacted snapshot) with the newest streamed state of
+    each id changed since applied."""
+    snapshot, upto = _latest_snapshot(spark, out_dir)
+    base = snapshot if snapshot is not None else alerts.select(*ALERT_COLUMNS)
+    if not child_dirs(spark, f"{out_dir}/updates"):
+        return base
+    return _apply_updates(base, _updates(spark, out_dir).where(F.col("batch_id") > upto))
+
+
+def compact_alert_updates(spark, out_dir: str, alerts: DataFrame) -> int:
+    """Fold every update published so far into snapshots/upto_batch=N (N = last folded
+    batch); later reads start from it.  Rerunning for the same N rewrites the same snapshot.
+    Returns N, or -1 when nothing was published."""
+    if not child_dirs(spark, f"{out_dir}/updates"):
+        return -1
+    upto = _updates(spark, out_dir).agg(F.max("batch_id")).first()[0]
+    snapshot, folded = _latest_snapshot(spark, out_dir)
+    if upto is None or upto <= folded:
+        return folded
+    base = snapshot if snapshot is not None else alerts.select(*ALERT_COLUMNS)
+    current = _apply_updates(base, _updates(spark, out_dir).where((F.col("batch_id") > folded)
+                                                                  & (F.col("batch_id") <= upto)))
+    current.write.mode("overwrite").parquet(f"{out_dir}/snapshots/upto_batch={upto}")
+    return upto
+
+
 # ---- rollups ----
 
 def start_metric_series(measurements: DataFrame, out_dir: str, checkpoint: str, lateness: str = "10 minutes",

@@ -47,9 +47,11 @@ def test_alert_changes_out_of_order(spark, sf_small, scratch):
     start = lambda: list(jobs.start_alert_changes(read_table_stream(spark, f"{scratch}/in", "alert_changes", 1),
                                                   alerts, f"{scratch}/out", f"{scratch}/ckpt", ONCE))
     _run_twice(start, parts, f"{scratch}/in")
-    got = jobs.read_current_alerts(spark, f"{scratch}/out", alerts)
-    want = lifecycle.apply_alert_changes(alerts, changes)[0]
-    assert sorted(got.collect()) == sorted(want.collect())
+    want = sorted(lifecycle.apply_alert_changes(alerts, changes)[0].collect())
+    assert sorted(jobs.read_current_alerts(spark, f"{scratch}/out", alerts).collect()) == want
+    # folding the updates into a snapshot changes nothing a reader sees
+    assert jobs.compact_alert_updates(spark, f"{scratch}/out", alerts) >= 0
+    assert sorted(jobs.read_current_alerts(spark, f"{scratch}/out", alerts).collect()) == want
 
 
 def test_dedupe_within_tolerance(spark, scratch):
