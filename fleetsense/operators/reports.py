@@ -318,3 +318,33 @@ def policy_fire_counts(alerts: DataFrame, policies: DataFrame) -> DataFrame:
             .select(F.coalesce(F.col("_pid"), F.col("policy_id")).alias("policy_id"),
                     *[F.coalesce(F.col(c), zero).alias(c) for c in ("alerts", "open_alerts", "ack_alerts", "closed_alerts")],
                     "first_triggered_at", "last_triggered_at"))
+
+
+# Dashboard colour steps of alert counts: (yellow from, red from); None means no red step.
+OPEN_ALERT_STEPS = (1, 3)
+OPEN_HIGH_STEPS = (1, 3)
+OPEN_MEDIUM_STEPS = (1, None)
+
+
+def count_band(c: Column, steps: tuple[int, int | None]) -> Column:
+    """green / yellow / red for a count by the dashboard's steps; a band starts at its bound."""
+    yellow, red = steps
+    out = F.when(c >= yellow, F.lit("yellow")).otherwise(F.lit("green"))
+    return F.when(c >= red, F.lit("red")).otherwise(out) if red is not None else out
+
+
+def asset_alert_bands(assets: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Every asset's open-alert count coloured as on the asset panel."""
+    counts = open_alert_counts(alerts).select("asset_id", "open_alerts")
+    j = assets.join(counts, assets["id"] == counts["asset_id"], "left")
+    n = F.coalesce(F.col("open_alerts"), F.lit(0).cast("bigint"))
+    return j.select("id", "code", n.alias("open_alerts"), count_band(n, OPEN_ALERT_STEPS).alias("band"))
+
+
+def fleet_alert_bands(alerts: DataFrame) -> DataFrame:
+    """Fleet-wide open HIGH and MEDIUM counts coloured as on the overview panels."""
+    sev = F.col("severity")
+    g = alerts.where(F.col("status") == "open").agg(_count_if(sev == "HIGH").alias("open_high"),
+                                                   _count_if(sev == "MEDIUM").alias("open_medium"))
+    return g.select("open_high", count_band(F.col("open_high"), OPEN_HIGH_STEPS).alias("high_band"),
+                    "open_medium", count_band(F.col("open_medium"), OPEN_MEDIUM_STEPS).alias("medium_band"))

@@ -138,6 +138,16 @@ def policy_fire_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.policy_fire_counts(*read_tables(spark, data_dir, "alerts", "maintenance_policies"))
 
 
+def asset_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every asset's open-alert count coloured green, yellow or red as on the asset panel."""
+    return ops.asset_alert_bands(*read_tables(spark, data_dir, "assets", "alerts"))
+
+
+def fleet_alert_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fleet-wide open HIGH and MEDIUM alert counts coloured as on the overview panels."""
+    return ops.fleet_alert_bands(*read_tables(spark, data_dir, "alerts"))
+
+
 # ---- cross-check SQL (DuckDB dialect) ----
 
 _SITE_COUNTS = """
@@ -317,6 +327,20 @@ SELECT coalesce(p.id, s.policy_id) AS policy_id, coalesce(s.alerts, 0) AS alerts
 FROM maintenance_policies p FULL JOIN s ON s.policy_id = p.id
 """
 
+ASSET_ALERT_BANDS_SQL = f"""
+SELECT a.id, a.code, coalesce(o.n, 0) AS open_alerts,
+       CASE WHEN coalesce(o.n, 0) >= 3 THEN 'red' WHEN coalesce(o.n, 0) >= 1 THEN 'yellow' ELSE 'green' END AS band
+FROM assets a LEFT JOIN {_OPEN_PER_ASSET} o ON o.asset_id = a.id
+"""
+
+FLEET_ALERT_BANDS_SQL = """
+WITH c AS (SELECT count(*) FILTER (WHERE severity = 'HIGH') AS h, count(*) FILTER (WHERE severity = 'MEDIUM') AS m
+           FROM alerts WHERE status = 'open')
+SELECT h AS open_high, CASE WHEN h >= 3 THEN 'red' WHEN h >= 1 THEN 'yellow' ELSE 'green' END AS high_band,
+       m AS open_medium, CASE WHEN m >= 1 THEN 'yellow' ELSE 'green' END AS medium_band
+FROM c
+"""
+
 # name -> (job, cross-check SQL)
 CHECKED = {
     "list_sites": (list_sites, LIST_SITES_SQL),
@@ -344,4 +368,6 @@ CHECKED = {
     "alert_resolution_times": (alert_resolution_times, ALERT_RESOLUTION_TIMES_SQL),
     "work_order_backlog": (work_order_backlog, WORK_ORDER_BACKLOG_SQL),
     "policy_fire_counts": (policy_fire_counts, POLICY_FIRE_COUNTS_SQL),
+    "asset_alert_bands": (asset_alert_bands, ASSET_ALERT_BANDS_SQL),
+    "fleet_alert_bands": (fleet_alert_bands, FLEET_ALERT_BANDS_SQL),
 }
