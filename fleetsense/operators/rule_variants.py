@@ -16,7 +16,7 @@ from fleetsense.functions.columns import compare, finite, order_key
 from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.session import shared_work_root
-from fleetsense.functions.timeparams import shifted, ts_lit
+from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.rules import (latest_readings, newest_readings, policy_catalogue, policy_pairs,
                                         usable_readings)
 
@@ -115,8 +115,8 @@ def forecast_counter_crossing(measurements: DataFrame, assets: DataFrame, polici
     an upward condition; hours until the fitted line crosses the threshold."""
     pairs = policy_pairs(assets, policies, "runtime").where(F.col("condition").isin(">", ">="))
     start = shifted(as_of, hours=-history_hours)
-    r = (measurements.where(finite("value") & (F.col("ts") >= ts_lit(start)) & (F.col("ts") <= ts_lit(as_of))
-                            & F.col("metric").isin(_metrics(policies, "runtime")))
+    r = (restrict_time(measurements.where(finite("value") & F.col("metric").isin(_metrics(policies, "runtime"))),
+                       start, as_of)
          .withColumn("h", (F.unix_micros("ts") - F.unix_micros(ts_lit(start))) / F.lit(3_600_000_000.0)))
     fit = (r.groupBy("asset_code", "metric")
            .agg(F.count("value").alias("readings"), F.regr_slope("value", "h").alias("b"),

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import compare, finite, key_seq, key_ts, order_key
 from fleetsense.functions.formatting import alert_message
-from fleetsense.functions.timeparams import shifted, ts_lit
+from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 
 MAX_POLICY_ROWS = 10_000
 DEFAULT_RECENT_SAMPLES = 5
@@ -76,9 +76,7 @@ def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None =
 def usable_readings(measurements: DataFrame, as_of: datetime | str | None = None) -> DataFrame:
     """Readings a rule may use: finite values, event time at or before ``as_of``."""
     r = measurements.where(finite("value"))
-    if as_of is not None:
-        r = r.where(F.col("ts") <= ts_lit(as_of))
-    return r
+    return restrict_time(r, end=as_of) if as_of is not None else r
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -110,7 +108,7 @@ def _window_means(readings: DataFrame, policies: DataFrame, as_of, max_window: i
         .where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
         .select("metric", "window_minutes").distinct())
     start = ts_lit(as_of) - F.make_dt_interval(mins=F.col("window_minutes"))
-    return (readings.where(F.col("ts") >= ts_lit(shifted(as_of, minutes=-max_window)))
+    return (restrict_time(readings, start=shifted(as_of, minutes=-max_window))
             .join(specs, "metric")
             .where(F.col("ts") >= start)
             .groupBy("asset_code", "metric", "window_minutes")
@@ -128,7 +126,8 @@ def observe_policies(measurements: DataFrame, assets: DataFrame, policies: DataF
     catalogue = policy_catalogue(policies)
     is_threshold, is_runtime, is_roc = (F.col("rule_type") == t for t in ("threshold", "runtime", "rate_of_change"))
     pairs = policy_pairs(assets, policies)
-    readings = usable_readings(measurements, as_of).select("point_id", "asset_code", "metric", "value", "ts")
+    keep = ["point_id", "asset_code", "metric", "value", "ts"] + [c for c in ["event_date"] if c in measurements.columns]
+    readings = usable_readings(measurements, as_of).select(*keep)
 
     windowed = [r for r in catalogue if r.rule_type == "threshold" and (r.window_minutes or 0) > 0]
     latest_metrics = sorted({r.metric for r in catalogue

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import (finite, hour_bucket, key_ts, minute_bucket, order_key, seconds_between,
                                          utc_date)
-from fleetsense.functions.timeparams import shifted, ts_lit
+from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.rules import latest_readings, newest_readings, usable_readings
 from fleetsense.sources.schemas import METRIC_CATALOG
 
@@ -25,6 +25,11 @@ def between(c: str, start, end) -> F.Column:
     return (F.col(c) >= ts_lit(start)) & (F.col(c) <= ts_lit(end))
 
 
+def in_range(df: DataFrame, start, end, end_inclusive: bool = True) -> DataFrame:
+    """Rows with event time in the range; day partitions outside it are pruned."""
+    return restrict_time(df, start, end, end_inclusive=end_inclusive)
+
+
 def latest_value(measurements: DataFrame, as_of) -> DataFrame:
     """Latest finite reading per (asset_code, metric) at or before ``as_of``."""
     return latest_readings(usable_readings(measurements, as_of))
@@ -38,7 +43,7 @@ def recent_values(measurements: DataFrame, as_of, n: int = 5) -> DataFrame:
 
 def trailing_aggregate(measurements: DataFrame, as_of, minutes: int) -> DataFrame:
     """avg, min, max and count per (asset_code, metric) over [as_of - minutes, as_of]."""
-    r = measurements.where(finite("value") & between("ts", shifted(as_of, minutes=-minutes), as_of))
+    r = in_range(measurements.where(finite("value")), shifted(as_of, minutes=-minutes), as_of)
     return (r.groupBy("asset_code", "metric")
             .agg(F.avg("value").alias("avg_value"), F.min("value").alias("min_value"),
                  F.max("value").alias("max_value"), F.count("value").alias("readings")))
@@ -46,15 +51,15 @@ def trailing_aggregate(measurements: DataFrame, as_of, minutes: int) -> DataFram
 
 def scan_telemetry(measurements: DataFrame, asset_code: str, metric: str, start, end) -> DataFrame:
     """Stored rows of one asset and metric with a value, ts in [start, end]."""
-    return (measurements.where((F.col("asset_code") == asset_code) & (F.col("metric") == metric)
-                               & F.col("value").isNotNull() & between("ts", start, end))
+    return (in_range(measurements.where((F.col("asset_code") == asset_code) & (F.col("metric") == metric)
+                                        & F.col("value").isNotNull()), start, end)
             .select(*MEASUREMENT_COLUMNS))
 
 
 def asset_metric_history(measurements: DataFrame, assets: DataFrame, asset_id: int, start, end) -> DataFrame:
     """All measurements of one registered asset in [start, end], nulls and copies included."""
     code = assets.where(F.col("id") == F.lit(asset_id)).select(F.col("code").alias("_code"))
-    r = measurements.where(between("ts", start, end))
+    r = in_range(measurements, start, end)
     return (r.join(F.broadcast(code), r["asset_code"] == code["_code"], "left_semi")
             .select("point_id", "metric", "ts", "value", "received_at"))
 
@@ -62,8 +67,7 @@ def asset_metric_history(measurements: DataFrame, assets: DataFrame, asset_id: i
 def metric_series(measurements: DataFrame, metrics: list[str], start, end) -> DataFrame:
     """Per-minute averages on a full grid: every series with data gets every bucket of
     [start, end); buckets without readings keep a null average (T4)."""
-    r = measurements.where(F.col("metric").isin(metrics) & finite("value")
-                           & (F.col("ts") >= ts_lit(start)) & (F.col("ts") < ts_lit(end)))
+    r = in_range(measurements.where(F.col("metric").isin(metrics) & finite("value")), start, end, end_inclusive=False)
     buckets = (r.groupBy("asset_code", "metric", minute_bucket("ts").alias("bucket_start"))
                .agg(F.avg("value").alias("avg_value"), F.count("value").alias("readings")))
     series = buckets.select("asset_code", "metric").distinct()
@@ -105,7 +109,7 @@ def daily_asset_metric_stats(measurements: DataFrame) -> DataFrame:
 
 def metric_drift(measurements: DataFrame, as_of, window_hours: float = 24) -> DataFrame:
     """(last - first) per elapsed minute over the trailing window, per (asset_code, metric)."""
-    r = measurements.where(finite("value") & between("ts", shifted(as_of, hours=-window_hours), as_of))
+    r = in_range(measurements.where(finite("value")), shifted(as_of, hours=-window_hours), as_of)
     key = order_key("ts", "point_id")
     g = (r.groupBy("asset_code", "metric")
          .agg(F.count("value").alias("readings"), F.min(key).alias("_fk"), F.max(key).alias("_lk"),
@@ -189,7 +193,7 @@ def ingest_lag_by_hour(measurements: DataFrame, late_seconds: float = 600.0) ->
 
 def reading_stats_per_code(measurements: DataFrame, as_of, recent_hours: float) -> DataFrame:
     """Per asset_code (non-null values, ts <= as_of): last ts and readings in the recent span."""
-    r = measurements.where(F.col("value").isNotNull() & (F.col("ts") <= ts_lit(as_of)))
+    r = restrict_time(measurements.where(F.col("value").isNotNull()), end=as_of)
     recent = F.col("ts") >= ts_lit(shifted(as_of, hours=-recent_hours))
     return (r.groupBy("asset_code")
             .agg(F.max("ts").alias("last_ts"), F.count(F.when(recent, 1)).alias("recent_readings")))
@@ -240,11 +244,11 @@ def metric_zscore_anomalies(measurements: DataFrame, baseline_start, baseline_en
     """Readings of the scored span more than ``z_limit`` population deviations from their
     own (asset_code, metric) baseline mean."""
     r = measurements.where(finite("value"))
-    base = (r.where((F.col("ts") >= ts_lit(baseline_start)) & (F.col("ts") < ts_lit(baseline_end)))
+    base = (in_range(r, baseline_start, baseline_end, end_inclusive=False)
             .groupBy("asset_code", "metric")
             .agg(F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("sd"))
             .where((F.col("n") >= min_samples) & (F.col("sd") > 0)))
-    scored = r.where((F.col("ts") >= ts_lit(score_start)) & (F.col("ts") < ts_lit(score_end)))
+    scored = in_range(r, score_start, score_end, end_inclusive=False)
     z = (F.col("value") - F.col("mean")) / F.col("sd")
     return (scored.join(base, ["asset_code", "metric"]).withColumn("z", z)
             .where(F.abs(F.col("z")) > z_limit)

@@ -30,3 +30,20 @@ def test_window_scan_is_bounded_by_widest_window(spark, sf_small):
 
 def test_newest_values_are_limited_before_the_shuffle(spark, sf_small):
     assert "WindowGroupLimit" in _plan(timeseries.recent_values(spark, sf_small))
+
+
+def test_day_partitions_are_pruned(spark, sf_small, scratch):
+    from fleetsense.functions.columns import utc_date
+    from fleetsense.operators import rules as rule_ops
+    from fleetsense.operators import timeseries as ts_ops
+    from fleetsense.sources.tables import read_tables
+
+    m, assets, policies = read_tables(spark, sf_small, "measurements", "assets", "maintenance_policies")
+    m.withColumn("event_date", utc_date("ts")).write.partitionBy("event_date").parquet(f"{scratch}/m")
+    stored = spark.read.parquet(f"{scratch}/m")
+    def date_bounded(plan):
+        filters = [part.split("]")[0] for part in plan.split("PartitionFilters: [")[1:]]
+        return any("event_date" in f and ">=" in f for f in filters)
+
+    assert date_bounded(_plan(ts_ops.trailing_aggregate(stored, "2026-03-05T00:00:00Z", 60)))
+    assert date_bounded(_plan(rule_ops.observe_policies(stored, assets, policies, "2026-03-05T00:00:00Z")))
