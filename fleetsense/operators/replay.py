@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import compare, finite, hour_bucket, order_key
-from fleetsense.functions.timeparams import as_utc, ts_lit
+from fleetsense.functions.timeparams import as_utc, restrict_time, ts_lit
 from fleetsense.operators.rules import (DEFAULT_RECENT_SAMPLES, active_policies, policy_catalogue, policy_pairs,
                                         recent_sample_count)
 
@@ -52,7 +52,7 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     catalogue = policy_catalogue(policies)
     pairs = policy_pairs(assets, policies)
     cols = ["asset_code", "metric", "ts", "point_id", "value"] + (["received_at"] if respect_arrival else [])
-    readings = (measurements.where(finite("value") & (F.col("ts") <= ts_lit(last))).select(*cols)
+    readings = (restrict_time(measurements.where(finite("value")), end=last).select(*cols)
                 .withColumn("vtick", _visible_tick(first, respect_arrival))
                 .where(F.col("vtick") <= ts_lit(last)))
     is_threshold, is_runtime, is_roc = (F.col("rule_type") == t for t in ("threshold", "runtime", "rate_of_change"))
