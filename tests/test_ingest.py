@@ -85,3 +85,37 @@ def test_bus_json_round_trip(spark, sf_small):
     back = ingest.bus_record_json(records).select(F.from_json("value", "struct<asset_code string, metrics map<string,double>>").alias("v"))
     assert sorted(map(tuple, back.select("v.asset_code", "v.metrics").collect()), key=str) == \
         sorted(map(tuple, records.select("asset_code", "metrics").collect()), key=str)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_bus_documents_match_row_by_row_rules(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    want = ref.documents(pq.read_table(f"{data_dir}/bus_records.parquet").to_pylist())
+    got = {(r.kafka_partition, r.kafka_offset): r for r in plans.index_bus_records(spark, data_dir).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        g = got[key]
+        assert g.ts == w["ts"].astimezone(timezone.utc).replace(tzinfo=None), key
+        assert (g.site_code, g.asset_code, g.parse_error) == (w["site_code"], w["asset_code"], w["parse_error"]), key
+        for m in ref.CATALOG:
+            assert getattr(g, f"metric_{m}") == w[m], (key, m)
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_api_payloads_match_row_by_row_rules(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    rows = pq.read_table(f"{data_dir}/device_messages.parquet").to_pylist()
+    sites = pq.read_table(f"{data_dir}/sites.parquet").to_pylist()
+    assets = pq.read_table(f"{data_dir}/assets.parquet").to_pylist()
+    want = ref.api_status(rows, sites, assets)
+    got = {r.seq: (r.status, r.site_id, r.asset_id, r.inserted_points) for r in plans.ingest_api_payloads(spark, data_dir).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_daily_counts_match_row_by_row_rules(spark, which, request):
+    data_dir = request.getfixturevalue(which)
+    want = ref.daily_counts(pq.read_table(f"{data_dir}/device_messages.parquet").to_pylist())
+    got = {r.event_date: (r.messages, r.accepted, r.rejected, r.readings, r.distinct_topics)
+           for r in plans.ingest_daily_counts(spark, data_dir).collect()}
+    assert got == want
