@@ -50,7 +50,7 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     if first.minute or first.second or first.microsecond:
         raise ValueError("ticks must fall on whole hours")
     catalogue = policy_catalogue(policies)
-    pairs = policy_pairs(assets, policies)
+    pairs = policy_pairs(assets, policies, catalogue_checked=True)
     cols = ["asset_code", "metric", "ts", "point_id", "value"] + (["received_at"] if respect_arrival else [])
     readings = (restrict_time(measurements.where(finite("value")), end=last).select(*cols)
                 .withColumn("vtick", _visible_tick(first, respect_arrival))

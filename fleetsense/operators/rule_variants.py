@@ -32,8 +32,9 @@ def _breach() -> F.Column:
 def consecutive_breach_rule(measurements: DataFrame, assets: DataFrame, policies: DataFrame, as_of,
                             n: int = 5) -> DataFrame:
     """Threshold pairs whose newest ``n`` readings all breach, with the span of those readings."""
-    pairs = policy_pairs(assets, policies, "threshold")
-    readings = usable_readings(measurements, as_of).where(F.col("metric").isin(_metrics(policies, "threshold")))
+    metrics = _metrics(policies, "threshold")
+    pairs = policy_pairs(assets, policies, "threshold", catalogue_checked=True)
+    readings = usable_readings(measurements, as_of).where(F.col("metric").isin(metrics))
     top = newest_readings(readings, n)
     return (pairs.join(top, ["asset_code", "metric"])
             .groupBy("asset_id", "policy_id")
@@ -46,8 +47,9 @@ def consecutive_breach_rule(measurements: DataFrame, assets: DataFrame, policies
 def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
                              resets: DataFrame, as_of) -> DataFrame:
     """Runtime pairs evaluated on counter growth since the last recorded reset (baseline 0 without one)."""
-    pairs = policy_pairs(assets, policies, "runtime")
-    readings = (usable_readings(measurements, as_of).where(F.col("metric").isin(_metrics(policies, "runtime")))
+    metrics = _metrics(policies, "runtime")
+    pairs = policy_pairs(assets, policies, "runtime", catalogue_checked=True)
+    readings = (usable_readings(measurements, as_of).where(F.col("metric").isin(metrics))
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     last_reset = broadcast_if_small(
         resets.where(F.col("reset_at") <= ts_lit(as_of)).groupBy("asset_code", "metric")
@@ -75,8 +77,9 @@ def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataF
     and is at most ``max_gap_minutes`` older; every breaching reading then belongs to the
     latest start at or before it.  Both steps are bucketed ordered scans, so one very busy
     asset is spread over many tasks."""
-    pairs = policy_pairs(assets, policies, "threshold")
-    readings = (measurements.where(finite("value") & F.col("metric").isin(_metrics(policies, "threshold")))
+    metrics = _metrics(policies, "threshold")
+    pairs = policy_pairs(assets, policies, "threshold", catalogue_checked=True)
+    readings = (measurements.where(finite("value") & F.col("metric").isin(metrics))
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     keys = ["asset_id", "policy_id"]
     shared_work_root(measurements.sparkSession)
@@ -113,9 +116,10 @@ def forecast_counter_crossing(measurements: DataFrame, assets: DataFrame, polici
                               history_hours: float = 24) -> DataFrame:
     """Ordinary least squares of counter value on hours over the last day, per runtime pair with
     an upward condition; hours until the fitted line crosses the threshold."""
-    pairs = policy_pairs(assets, policies, "runtime").where(F.col("condition").isin(">", ">="))
+    metrics = _metrics(policies, "runtime")
+    pairs = policy_pairs(assets, policies, "runtime", catalogue_checked=True).where(F.col("condition").isin(">", ">="))
     start = shifted(as_of, hours=-history_hours)
-    r = (restrict_time(measurements.where(finite("value") & F.col("metric").isin(_metrics(policies, "runtime"))),
+    r = (restrict_time(measurements.where(finite("value") & F.col("metric").isin(metrics)),
                        start, as_of)
          .withColumn("h", (F.unix_micros("ts") - F.unix_micros(ts_lit(start))) / F.lit(3_600_000_000.0)))
     fit = (r.groupBy("asset_code", "metric")

@@ -56,12 +56,15 @@ def policy_catalogue(policies: DataFrame) -> list:
     return rows
 
 
-def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None = None) -> DataFrame:
+def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None = None,
+                 catalogue_checked: bool = False) -> DataFrame:
     """Every asset with every active policy of its exact type.
 
-    The active policies are counted against MAX_POLICY_ROWS first, so broadcasting them is
-    bounded; assets stay on the streamed side and are never shuffled for this join."""
-    policy_catalogue(policies)
+    The active policies are counted against MAX_POLICY_ROWS first (unless the caller just
+    did), so broadcasting them is bounded; assets stay on the streamed side and are never
+    shuffled for this join."""
+    if not catalogue_checked:
+        policy_catalogue(policies)
     pol = active_policies(policies)
     if rule_type is not None:
         pol = pol.where(F.col("rule_type") == rule_type)
@@ -125,7 +128,7 @@ def observe_policies(measurements: DataFrame, assets: DataFrame, policies: DataF
     """
     catalogue = policy_catalogue(policies)
     is_threshold, is_runtime, is_roc = (F.col("rule_type") == t for t in ("threshold", "runtime", "rate_of_change"))
-    pairs = policy_pairs(assets, policies)
+    pairs = policy_pairs(assets, policies, catalogue_checked=True)
     keep = ["point_id", "asset_code", "metric", "value", "ts"] + [c for c in ["event_date"] if c in measurements.columns]
     readings = usable_readings(measurements, as_of).select(*keep)
 
