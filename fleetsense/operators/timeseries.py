@@ -60,7 +60,9 @@ def asset_metric_history(measurements: DataFrame, assets: DataFrame, asset_id: i
     """All measurements of one registered asset in [start, end], nulls and copies included."""
     code = assets.where(F.col("id") == F.lit(asset_id)).select(F.col("code").alias("_code"))
     r = in_range(measurements, start, end)
-    return (r.join(F.broadcast(code), r["asset_code"] == code["_code"], "left_semi")
+    # the code side is one row per matching asset; adaptive execution broadcasts it once its
+    # runtime size is known
+    return (r.join(code, r["asset_code"] == code["_code"], "left_semi")
             .select("point_id", "metric", "ts", "value", "received_at"))
 
 

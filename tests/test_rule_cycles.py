@@ -160,3 +160,20 @@ def test_cycle_on_tail_equals_cycle_on_history(spark, sf_small):
         whole = rules.evaluate_policies(m, assets, policies, alerts, t)
         on_tail = rules.evaluate_policies(tails.rule_tail(m, policies, t), assets, policies, alerts, t)
         assert sorted(whole.collect()) == sorted(on_tail.collect())
+
+
+def test_consecutive_breaches_need_all_newest_five(spark):
+    from fleetsense.operators import rule_variants
+
+    _, assets, _ = fleet(spark)
+    pol = frame(spark, "maintenance_policies", [_policy("threshold", 20.0, ">", 15)])
+
+    def fires(values):
+        rows = [(i + 1, "ST-1-HVAC_1", "ST-1", "HVAC", "m", v, AS_OF - timedelta(minutes=len(values) - i), AS_OF)
+                for i, v in enumerate(values)]
+        return rule_variants.consecutive_breach_rule(frame(spark, "measurements", rows), assets, pol, AS_OF).collect()
+
+    hit = fires([10.0, 21.0, 22.0, 23.0, 24.0, 25.0])
+    assert len(hit) == 1 and hit[0].first_ts == (AS_OF - timedelta(minutes=5)).replace(tzinfo=None)
+    assert fires([21.0, 22.0, 19.0, 24.0, 25.0, 26.0]) == []
+    assert fires([21.0, 22.0, 23.0, 24.0]) == []
