@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsense.operators import integrity, lifecycle
+from fleetsense.operators import integrity, lifecycle, maintenance_review
 from fleetsense.sources.tables import read_table, read_tables
 
 # Deletion request of the standard cascade report: two sites and one policy.
@@ -45,6 +45,22 @@ def work_order_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.work_order_consistency(*read_tables(spark, data_dir, "alerts", "work_orders"))
 
 
+def work_order_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders opened and closed per day and priority, with mean hours to close."""
+    return maintenance_review.work_order_throughput(read_table(spark, data_dir, "work_orders"))
+
+
+def site_power_baseline_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly site power against the same hour on the site's earlier days."""
+    return maintenance_review.site_power_baseline_deviation(read_table(spark, data_dir, "measurements"))
+
+
+def policy_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """False-alarm share of each policy's closed-out alerts by threshold-margin band."""
+    return maintenance_review.policy_threshold_review(*read_tables(spark, data_dir, "alerts", "work_orders",
+                                                                   "maintenance_policies"))
+
+
 APPLY_ALERT_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM alert_changes ORDER BY seq),
 v AS (SELECT * FROM c WHERE id IN (SELECT id FROM alerts)
@@ -127,6 +143,39 @@ UNION ALL SELECT 'low_alert_order', a.id, w.orders FROM alerts a JOIN w ON w.ale
 UNION ALL SELECT 'orphan_order', w.alert_id, w.orders FROM w WHERE w.alert_id NOT IN (SELECT id FROM alerts)
 """
 
+WORK_ORDER_THROUGHPUT_SQL = """
+WITH o AS (SELECT CAST(created_at AS DATE) AS day, priority, count(*) AS opened FROM work_orders GROUP BY 1, 2),
+c AS (SELECT CAST(closed_at AS DATE) AS day, priority, count(*) AS closed,
+             avg((epoch_us(closed_at) - epoch_us(created_at)) / 1e6 / 3600.0) AS avg_hours_to_close
+      FROM work_orders WHERE closed_at IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(o.day, c.day) AS day, coalesce(o.priority, c.priority) AS priority, coalesce(o.opened, 0) AS opened,
+       coalesce(c.closed, 0) AS closed, c.avg_hours_to_close
+FROM o FULL JOIN c ON o.day = c.day AND o.priority IS NOT DISTINCT FROM c.priority
+"""
+
+SITE_POWER_BASELINE_DEVIATION_SQL = """
+WITH a AS (SELECT site_code, asset_code, date_trunc('hour', ts) AS bucket_start, avg(value) AS kw FROM measurements
+           WHERE metric = 'power_kw' AND value IS NOT NULL AND isfinite(value) GROUP BY 1, 2, 3),
+s AS (SELECT site_code, bucket_start, sum(kw) AS total_power_kw FROM a GROUP BY 1, 2),
+b AS (SELECT *, avg(total_power_kw) OVER (PARTITION BY site_code, hour(bucket_start) ORDER BY bucket_start
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS baseline_kw FROM s)
+SELECT site_code, bucket_start, total_power_kw, baseline_kw,
+       CASE WHEN baseline_kw <> 0 THEN (total_power_kw - baseline_kw) / baseline_kw END AS relative_deviation
+FROM b
+"""
+
+POLICY_THRESHOLD_REVIEW_SQL = """
+WITH o AS (SELECT alert_id, max(CASE WHEN status = 'cancelled' THEN 1 ELSE 0 END) AS false_alarm FROM work_orders
+           WHERE status IN ('done', 'cancelled') GROUP BY 1),
+x AS (SELECT a.policy_id, abs(a.metric_value - p.threshold) / greatest(abs(p.threshold), 1e-9) AS margin, o.false_alarm
+      FROM alerts a JOIN maintenance_policies p ON p.id = a.policy_id JOIN o ON o.alert_id = a.id
+      WHERE a.metric_value IS NOT NULL)
+SELECT policy_id, CASE WHEN margin < 0.02 THEN 'under_2pct' WHEN margin < 0.10 THEN '2_to_10pct' ELSE 'over_10pct' END
+         AS margin_band, count(*) AS reviewed, CAST(sum(false_alarm) AS BIGINT) AS false_alarms,
+       sum(false_alarm) / count(*) AS false_alarm_share
+FROM x GROUP BY 1, 2
+"""
+
 CHECKED = {
     "apply_alert_changes": (apply_alert_changes, APPLY_ALERT_CHANGES_SQL),
     "apply_work_order_changes": (apply_work_order_changes, APPLY_WORK_ORDER_CHANGES_SQL),
@@ -134,4 +183,7 @@ CHECKED = {
     "cascade_delete": (cascade_delete, CASCADE_DELETE_SQL),
     "duplicate_open_alerts": (duplicate_open_alerts, DUPLICATE_OPEN_ALERTS_SQL),
     "work_order_consistency": (work_order_consistency, WORK_ORDER_CONSISTENCY_SQL),
+    "work_order_throughput": (work_order_throughput, WORK_ORDER_THROUGHPUT_SQL),
+    "site_power_baseline_deviation": (site_power_baseline_deviation, SITE_POWER_BASELINE_DEVIATION_SQL),
+    "policy_threshold_review": (policy_threshold_review, POLICY_THRESHOLD_REVIEW_SQL),
 }
