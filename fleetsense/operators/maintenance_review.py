@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import seconds_between, utc_date
+from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.operators.timeseries import hourly_site_power
 
 
@@ -54,7 +55,7 @@ def policy_threshold_review(alerts: DataFrame, work_orders: DataFrame, policies:
     """Per policy and margin band: alerts whose orders were closed done or cancelled."""
     outcome = (work_orders.where(F.col("status").isin("done", "cancelled"))
                .groupBy("alert_id").agg(F.max(F.when(F.col("status") == "cancelled", 1).otherwise(0)).alias("false_alarm")))
-    p = F.broadcast(policies.select(F.col("id").alias("_pid"), "threshold"))
+    p = broadcast_if_small(policies.select(F.col("id").alias("_pid"), "threshold"))
     a = (alerts.where(F.col("policy_id").isNotNull() & F.col("metric_value").isNotNull())
          .join(p, F.col("policy_id") == p["_pid"]).join(outcome, F.col("id") == outcome["alert_id"]))
     margin = F.abs(F.col("metric_value") - F.col("threshold")) / F.greatest(F.abs(F.col("threshold")), F.lit(1e-9))
