@@ -81,3 +81,23 @@ def test_number_text(spark):
     assert [(r.v, r.t) for r in out] == [("2.68", "21.0"), ("1.00", "1.45"), ("100001.00", "10000000.0"), ("-2.67", "0.1")]
     msg = df.select(alert_message(F.lit("Too warm"), F.col("v"), F.col("t")).alias("m")).first().m
     assert msg == "Too warm - Valeur: 2.68, Seuil: 21.0"
+
+
+def test_broadcast_only_under_the_bound(spark):
+    from fleetsense.functions.sizing import broadcast_if_small
+
+    small = spark.range(5)
+    big = spark.range(50)
+    assert "broadcast" in small.join(broadcast_if_small(small, 10), "id")._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in big.join(broadcast_if_small(big, 10), "id")._jdf.queryExecution().analyzed().toString().lower()
+
+
+def test_time_range_bounds_and_day_partitions(spark):
+    from fleetsense.functions.timeparams import restrict_time
+
+    rows = [(T0 + timedelta(hours=h),) for h in range(0, 72, 6)]
+    df = spark.createDataFrame(rows, "ts timestamp").withColumn("event_date", utc_date("ts"))
+    got = restrict_time(df, "2026-03-03T00:00:00Z", "2026-03-04T00:00:00Z").collect()
+    assert [r.ts.hour for r in got] == [0, 6, 12, 18, 0]
+    open_end = restrict_time(df, "2026-03-03T00:00:00Z", "2026-03-04T00:00:00Z", end_inclusive=False).count()
+    assert open_end == 4
