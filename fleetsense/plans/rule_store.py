@@ -9,7 +9,9 @@ cycle id and every write replaces only that cycle's folder:
 
 A cycle reads only earlier cycles, so retrying a cycle (after a lost executor or a failed
 write) recomputes and replaces the same folders: nothing is raised, opened or escalated
-twice.  The seed tables live under the smallest cycle id.
+twice.  New ids continue the stored serials: the largest earlier id plus the row's place in
+a fixed order, so they are unique and a retry hands out the same ones.  The seed tables
+live under the smallest cycle id.
 """
 
 from __future__ import annotations
@@ -19,13 +21,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetsense.functions.ranking import global_row_number
 from fleetsense.functions.timeparams import as_utc
 from fleetsense.operators import rules
 from fleetsense.sources.schemas import ALERT_COLUMNS, ASSET_COLUMNS, WORK_ORDER_COLUMNS, schema
 from fleetsense.sources.storage import child_dirs
 
 SEED_CYCLE = "00000000000000"
-POSITIVE = 0x7FFFFFFFFFFFFFFF
 
 
 def cycle_id(as_of: datetime | str) -> str:
@@ -54,6 +56,13 @@ def read_store_assets(spark: SparkSession, store: str, before: str | None = None
     return spark.read.schema(schema("assets")).parquet(f"{store}/assets/cycle={max(versions)}")
 
 
+def next_ids(new: DataFrame, existing: DataFrame, order: list) -> DataFrame:
+    """``new`` with ``id`` = largest id in ``existing`` + 1-based place in ``order``."""
+    base = existing.agg(F.max("id")).first()[0] or 0
+    return global_row_number(new, order, "_place").withColumn(
+        "id", (F.lit(base) + F.col("_place")).cast("bigint")).drop("_place")
+
+
 def init_rule_store(store: str, alerts: DataFrame, work_orders: DataFrame, assets: DataFrame) -> None:
     """Write the seed tables of a store."""
     alerts.select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{store}/alerts/cycle={SEED_CYCLE}")
@@ -68,15 +77,14 @@ def run_rule_cycle(spark: SparkSession, store: str, measurements: DataFrame, pol
     alerts = read_store_table(spark, store, "alerts", before=cid)
     assets = read_store_assets(spark, store, before=cid)
     new = rules.evaluate_policies(measurements, assets, policies, alerts, as_of)
-    alert_id = F.xxhash64("asset_id", "policy_id", "triggered_at").bitwiseAND(F.lit(POSITIVE))
-    (new.withColumn("id", alert_id).withColumn("acknowledged_at", F.lit(None).cast("timestamp"))
+    new = next_ids(new, alerts, [F.col("asset_id"), F.col("policy_id")])
+    (new.withColumn("acknowledged_at", F.lit(None).cast("timestamp"))
      .withColumn("closed_at", F.lit(None).cast("timestamp"))
      .select(*ALERT_COLUMNS).write.mode("overwrite").parquet(f"{store}/alerts/cycle={cid}"))
     written = spark.read.schema(schema("alerts")).parquet(f"{store}/alerts/cycle={cid}")
     orders = rules.open_work_orders(written.withColumnRenamed("id", "alert_id"), as_of)
-    order_id = F.xxhash64("alert_id", F.lit("work_order")).bitwiseAND(F.lit(POSITIVE))
-    orders.withColumn("id", order_id).select(*WORK_ORDER_COLUMNS).write.mode("overwrite").parquet(
-        f"{store}/work_orders/cycle={cid}")
+    orders = next_ids(orders, read_store_table(spark, store, "work_orders", before=cid), [F.col("alert_id")])
+    orders.select(*WORK_ORDER_COLUMNS).write.mode("overwrite").parquet(f"{store}/work_orders/cycle={cid}")
     rules.escalate_asset_status(assets, written).select(*ASSET_COLUMNS).write.mode("overwrite").parquet(
         f"{store}/assets/cycle={cid}")
     return {"alerts": written,

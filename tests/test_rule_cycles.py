@@ -177,3 +177,20 @@ def test_consecutive_breaches_need_all_newest_five(spark):
     assert len(hit) == 1 and hit[0].first_ts == (AS_OF - timedelta(minutes=5)).replace(tzinfo=None)
     assert fires([21.0, 22.0, 19.0, 24.0, 25.0, 26.0]) == []
     assert fires([21.0, 22.0, 23.0, 24.0]) == []
+
+
+def test_cycle_ids_continue_the_serials(spark, sf_small, scratch):
+    from fleetsense.sources.tables import read_tables
+
+    m, alerts, orders, assets, policies = read_tables(spark, sf_small, "measurements", "alerts", "work_orders",
+                                                      "assets", "maintenance_policies")
+    store = f"{scratch}/store"
+    rule_store.init_rule_store(store, alerts, orders, assets)
+    out = rule_store.run_rule_cycle(spark, store, m, policies, "2026-03-05T00:00:00Z")
+    top = alerts.agg(F.max("id")).first()[0]
+    new_ids = sorted(r.id for r in out["alerts"].collect())
+    assert new_ids == list(range(top + 1, top + 1 + len(new_ids)))
+    all_ids = [r.id for r in rule_store.read_store_table(spark, store, "alerts").collect()]
+    assert len(all_ids) == len(set(all_ids))
+    order_ids = [r.id for r in rule_store.read_store_table(spark, store, "work_orders").collect()]
+    assert len(order_ids) == len(set(order_ids))
