@@ -1,4 +1,6 @@
-"""Change logs: hand-made cases and order independence."""
+"""Change logs: hand-made cases and order independence.
+
+The alerts, orders and change requests built below are made up for the tests."""
 
 from datetime import datetime, timedelta, timezone
 

@@ -1,4 +1,5 @@
-"""Properties of the rule cycle on generated readings for the small made-up fleet."""
+"""Properties of the rule cycle on generated readings for the small made-up fleet (all
+generated rows are made up for the tests)."""
 
 from datetime import timedelta
 

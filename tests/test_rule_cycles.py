@@ -1,4 +1,6 @@
-"""Whole rule-engine cycles and rule edges on the small made-up fleet."""
+"""Whole rule-engine cycles and rule edges on the small made-up fleet.
+
+Every reading, alert and policy built below is made up for the tests."""
 
 from datetime import timedelta
 
