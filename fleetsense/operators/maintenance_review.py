@@ -65,3 +65,47 @@ def policy_threshold_review(alerts: DataFrame, work_orders: DataFrame, policies:
     return (a.groupBy("policy_id", band.alias("margin_band"))
             .agg(F.count(F.lit(1)).alias("reviewed"), F.sum("false_alarm").cast("bigint").alias("false_alarms"))
             .withColumn("false_alarm_share", F.col("false_alarms") / F.col("reviewed")))
+
+
+def sensor_flatlines(measurements: DataFrame, min_readings: int = 30) -> DataFrame:
+    """Runs of at least ``min_readings`` consecutive readings of one series (by ts, point_id)
+    with exactly the same value: a stuck sensor that rules would keep trusting.
+
+    Runs are found with bucketed ordered scans, so one very busy series spreads over tasks."""
+    from fleetsense.functions.columns import finite, order_key
+    from fleetsense.functions.sequences import latest_marker, with_previous
+    from fleetsense.session import shared_work_root
+
+    shared_work_root(measurements.sparkSession)
+    keys = ["asset_code", "metric"]
+    r = measurements.where(finite("value")).select(*keys, "ts", "point_id", "value").checkpoint(eager=True)
+    r = with_previous(r, keys, "ts", "point_id", ["value"])
+    starts = F.col("previous_value").isNull() | (F.col("value") != F.col("previous_value"))
+    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id"))).drop("previous_value")
+    r = latest_marker(r.checkpoint(eager=True), keys, "ts", "point_id", "_start", "_run")
+    return (r.groupBy(*keys, "_run")
+            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
+                 F.first("value").alias("value"))
+            .where(F.col("readings") >= min_readings)
+            .select(*keys, "start_ts", "end_ts", "readings", "value"))
+
+
+# Age bands of open alerts, in hours: (upper bound, name); older ones are OLDEST_BAND.
+AGE_BANDS = [(1, "under_1h"), (24, "1h_to_1d"), (168, "1d_to_7d")]
+OLDEST_BAND = "over_7d"
+
+
+def open_alert_ageing(alerts: DataFrame, assets: DataFrame, as_of) -> DataFrame:
+    """Open alerts per site, severity and age band at ``as_of`` (site null when the asset or
+    its site is unknown)."""
+    from fleetsense.functions.timeparams import ts_lit
+
+    age_hours = seconds_between(ts_lit(as_of), F.col("triggered_at")) / 3600.0
+    band = F.lit(OLDEST_BAND)
+    for bound, name in reversed(AGE_BANDS):
+        band = F.when(age_hours < bound, F.lit(name)).otherwise(band)
+    a = assets.select(F.col("id").alias("_aid"), "site_id")
+    return (alerts.where((F.col("status") == "open") & (F.col("triggered_at") <= ts_lit(as_of)))
+            .join(a, F.col("asset_id") == a["_aid"], "left")
+            .groupBy("site_id", "severity", band.alias("age_band"))
+            .agg(F.count(F.lit(1)).alias("open_alerts"), F.min("triggered_at").alias("oldest_triggered_at")))

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetsense.operators import integrity, lifecycle, maintenance_review
+from fleetsense.plans import defaults
 from fleetsense.sources.tables import read_table, read_tables
 
+# Consecutive identical readings that make a series look stuck.
+FLATLINE_READINGS = 8
+
 # Deletion request of the standard cascade report: two sites and one policy.
 CASCADE_SITE_IDS = [2, 3]
 CASCADE_POLICY_IDS = [3]
@@ -61,6 +65,17 @@ def policy_threshold_review(spark: SparkSession, data_dir: str) -> DataFrame:
                                                                    "maintenance_policies"))
 
 
+def sensor_flatline_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series stuck on one exact value for eight or more readings in a row (values carry two
+    decimals, so such a run is very unlikely from a live sensor)."""
+    return maintenance_review.sensor_flatlines(read_table(spark, data_dir, "measurements"), FLATLINE_READINGS)
+
+
+def open_alert_ageing(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """Open alerts by site, severity and age band."""
+    return maintenance_review.open_alert_ageing(*read_tables(spark, data_dir, "alerts", "assets"), as_of)
+
+
 APPLY_ALERT_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM alert_changes ORDER BY seq),
 v AS (SELECT * FROM c WHERE id IN (SELECT id FROM alerts)
@@ -176,6 +191,26 @@ SELECT policy_id, CASE WHEN margin < 0.02 THEN 'under_2pct' WHEN margin < 0.10 T
 FROM x GROUP BY 1, 2
 """
 
+SENSOR_FLATLINE_DETECTION_SQL = """
+WITH r AS (SELECT asset_code, metric, ts, point_id, value FROM measurements WHERE value IS NOT NULL AND isfinite(value)),
+l AS (SELECT *, lag(value) OVER (PARTITION BY asset_code, metric ORDER BY ts, point_id) AS pv FROM r),
+s AS (SELECT *, sum(CASE WHEN pv IS NULL OR value <> pv THEN 1 ELSE 0 END)
+                 OVER (PARTITION BY asset_code, metric ORDER BY ts, point_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+                 AS run FROM l)
+SELECT asset_code, metric, min(ts) AS start_ts, max(ts) AS end_ts, count(*) AS readings, min(value) AS value
+FROM s GROUP BY asset_code, metric, run HAVING count(*) >= 8
+"""
+
+OPEN_ALERT_AGEING_SQL = """
+WITH o AS (SELECT al.*, a.site_id,
+                  (epoch_us(TIMESTAMPTZ '2026-03-05 00:00:00+00') - epoch_us(al.triggered_at)) / 3600000000.0 AS age
+           FROM alerts al LEFT JOIN assets a ON a.id = al.asset_id
+           WHERE al.status = 'open' AND al.triggered_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
+SELECT site_id, severity, CASE WHEN age < 1 THEN 'under_1h' WHEN age < 24 THEN '1h_to_1d' WHEN age < 168 THEN '1d_to_7d'
+       ELSE 'over_7d' END AS age_band, count(*) AS open_alerts, min(triggered_at) AS oldest_triggered_at
+FROM o GROUP BY 1, 2, 3
+"""
+
 CHECKED = {
     "apply_alert_changes": (apply_alert_changes, APPLY_ALERT_CHANGES_SQL),
     "apply_work_order_changes": (apply_work_order_changes, APPLY_WORK_ORDER_CHANGES_SQL),
@@ -186,4 +221,6 @@ CHECKED = {
     "work_order_throughput": (work_order_throughput, WORK_ORDER_THROUGHPUT_SQL),
     "site_power_baseline_deviation": (site_power_baseline_deviation, SITE_POWER_BASELINE_DEVIATION_SQL),
     "policy_threshold_review": (policy_threshold_review, POLICY_THRESHOLD_REVIEW_SQL),
+    "sensor_flatline_detection": (sensor_flatline_detection, SENSOR_FLATLINE_DETECTION_SQL),
+    "open_alert_ageing": (open_alert_ageing, OPEN_ALERT_AGEING_SQL),
 }

@@ -101,3 +101,16 @@ def test_time_range_bounds_and_day_partitions(spark):
     assert [r.ts.hour for r in got] == [0, 6, 12, 18, 0]
     open_end = restrict_time(df, "2026-03-03T00:00:00Z", "2026-03-04T00:00:00Z", end_inclusive=False).count()
     assert open_end == 4
+
+
+def test_flatline_runs_cross_hour_buckets(spark):
+    from fleetsense.operators.maintenance_review import sensor_flatlines
+    from fleetsense.sources.schemas import schema
+
+    # made-up series: ten identical readings spanning an hour boundary, then a change
+    start = T0 + timedelta(minutes=55)
+    values = [21.5] * 10 + [21.6, 21.5]
+    rows = [(i, "S-HVAC_1", "S", "HVAC", "temp_supply_air", v, start + timedelta(minutes=i), start)
+            for i, v in enumerate(values)]
+    runs = sensor_flatlines(spark.createDataFrame(rows, schema("measurements")), 8).collect()
+    assert [(r.readings, r.value) for r in runs] == [(10, 21.5)]
