@@ -78,8 +78,10 @@ def sensor_flatlines(measurements: DataFrame, min_readings: int = 30) -> DataFra
 
     shared_work_root(measurements.sparkSession)
     keys = ["asset_code", "metric"]
-    r = measurements.where(finite("value")).select(*keys, "ts", "point_id", "value").checkpoint(eager=True)
-    r = with_previous(r, keys, "ts", "point_id", ["value"])
+    # the input is a filtered scan, cheaper to read twice than to copy; the joined result of
+    # the first pass is materialized once for the second
+    r = with_previous(measurements.where(finite("value")).select(*keys, "ts", "point_id", "value"),
+                      keys, "ts", "point_id", ["value"])
     starts = F.col("previous_value").isNull() | (F.col("value") != F.col("previous_value"))
     r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id"))).drop("previous_value")
     r = latest_marker(r.checkpoint(eager=True), keys, "ts", "point_id", "_start", "_run")
