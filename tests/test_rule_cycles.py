@@ -196,3 +196,20 @@ def test_cycle_ids_continue_the_serials(spark, sf_small, scratch):
     assert len(all_ids) == len(set(all_ids))
     order_ids = [r.id for r in rule_store.read_store_table(spark, store, "work_orders").collect()]
     assert len(order_ids) == len(set(order_ids))
+
+
+def test_empty_catalogue_and_empty_telemetry(spark):
+    from fleetsense.operators import replay, tails
+
+    _, assets, policies = fleet(spark)
+    none_active = policies.withColumn("active", F.lit(False))
+    m = frame(spark, "measurements", readings(anomalous=True))
+    no_alerts = frame(spark, "alerts", [])
+    assert rules.evaluate_policies(m, assets, none_active, no_alerts, AS_OF).count() == 0
+    assert tails.rule_tail(m, none_active, AS_OF).count() == 0
+    empty = frame(spark, "measurements", [])
+    assert rules.evaluate_policies(empty, assets, policies, no_alerts, AS_OF).count() == 0
+    backtest = replay.policy_backtest_hourly(empty, assets, policies, AS_OF - timedelta(hours=2), AS_OF).collect()
+    assert len(backtest) == 3 * 6 and all(r.violating_assets == 0 for r in backtest)
+    assert replay.replay_alerts(empty, assets, policies, no_alerts, frame(spark, "alert_changes", []),
+                                AS_OF - timedelta(hours=2), AS_OF).count() == 0
