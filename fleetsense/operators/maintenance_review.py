@@ -13,9 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import seconds_between, utc_date
+from fleetsense.functions.columns import finite, order_key, seconds_between, utc_date
+from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
+from fleetsense.functions.timeparams import ts_lit
 from fleetsense.operators.timeseries import hourly_site_power
+from fleetsense.session import shared_work_root
 
 
 def work_order_throughput(work_orders: DataFrame) -> DataFrame:
@@ -72,10 +75,6 @@ def sensor_flatlines(measurements: DataFrame, min_readings: int = 30) -> DataFra
     with exactly the same value: a stuck sensor that rules would keep trusting.
 
     Runs are found with bucketed ordered scans, so one very busy series spreads over tasks."""
-    from fleetsense.functions.columns import finite, order_key
-    from fleetsense.functions.sequences import latest_marker, with_previous
-    from fleetsense.session import shared_work_root
-
     shared_work_root(measurements.sparkSession)
     keys = ["asset_code", "metric"]
     # the input is a filtered scan, cheaper to read twice than to copy; the joined result of
@@ -100,8 +99,6 @@ OLDEST_BAND = "over_7d"
 def open_alert_ageing(alerts: DataFrame, assets: DataFrame, as_of) -> DataFrame:
     """Open alerts per site, severity and age band at ``as_of`` (site null when the asset or
     its site is unknown)."""
-    from fleetsense.functions.timeparams import ts_lit
-
     age_hours = seconds_between(ts_lit(as_of), F.col("triggered_at")) / 3600.0
     band = F.lit(OLDEST_BAND)
     for bound, name in reversed(AGE_BANDS):
