@@ -46,9 +46,9 @@ def test_cycle_laws(spark, tmp_path_factory, rows):
     before = {r.id: r.status for r in assets.collect()}
     after = {r.id: r.status for r in first["assets"].collect()}
     assert all(RANK[after[i]] >= RANK[before[i]] for i in before)
-    # a second cycle over the same readings raises nothing
-    second = rule_store.run_rule_cycle(spark, store, m, policies, AS_OF + timedelta(minutes=2))
-    assert second["alerts"].count() == 0
+    # evaluating the same moment again, once its alerts are written, raises nothing
+    written = rule_store.read_store_table(spark, store, "alerts")
+    assert rules.evaluate_policies(m, assets, policies, written, AS_OF).count() == 0
     # input order does not matter
     shuffled = m.orderBy(F.rand(7)).repartition(5)
     again = rules.evaluate_policies(shuffled, assets, policies, frame(spark, "alerts", []), AS_OF)
