@@ -13,10 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import finite, order_key, seconds_between, utc_date
+from fleetsense.functions.columns import finite, hour_bucket, order_key, seconds_between, utc_date
 from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
-from fleetsense.functions.timeparams import ts_lit
+from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.timeseries import hourly_site_power
 from fleetsense.session import shared_work_root
 
@@ -108,3 +108,25 @@ def open_alert_ageing(alerts: DataFrame, assets: DataFrame, as_of) -> DataFrame:
             .join(a, F.col("asset_id") == a["_aid"], "left")
             .groupBy("site_id", "severity", band.alias("age_band"))
             .agg(F.count(F.lit(1)).alias("open_alerts"), F.min("triggered_at").alias("oldest_triggered_at")))
+
+
+def asset_downtime(assets: DataFrame, measurements: DataFrame, start, end) -> DataFrame:
+    """Per registered asset, the UTC hours of [start, end) in which it sent no reading with a
+    value, and the longest run of such hours: a dead gateway shows long runs, quiet
+    equipment short ones.  Each asset's grid has one row per hour of the span."""
+    last_hour = shifted(end, hours=-1)
+    heard = (restrict_time(measurements.where(F.col("value").isNotNull()), start, end, end_inclusive=False)
+             .select("asset_code", hour_bucket("ts").alias("hour")).distinct())
+    grid = assets.select("id", "code", F.explode(F.sequence(ts_lit(start), ts_lit(last_hour),
+                                                            F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    marked = (grid.join(heard, (grid["code"] == heard["asset_code"]) & (grid["hour"] == heard["hour"]), "left")
+              .select("id", "code", grid["hour"], heard["asset_code"].isNull().alias("silent")))
+    w = Window.partitionBy("id").orderBy("hour")
+    runs = (marked.withColumn("_run", F.sum(F.when(~F.col("silent"), 1).otherwise(0)).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))))
+    per_run = runs.where("silent").groupBy("id", "_run").agg(F.count(F.lit(1)).alias("_len"))
+    longest = per_run.groupBy("id").agg(F.max("_len").alias("longest_silent_hours"))
+    totals = marked.groupBy("id", "code").agg(F.count(F.when(F.col("silent"), 1)).alias("silent_hours"))
+    return (totals.join(longest, "id", "left")
+            .select("id", "code", "silent_hours",
+                    F.coalesce("longest_silent_hours", F.lit(0).cast("bigint")).alias("longest_silent_hours")))

@@ -76,6 +76,12 @@ def open_alert_ageing(spark: SparkSession, data_dir: str, as_of: str = defaults.
     return maintenance_review.open_alert_ageing(*read_tables(spark, data_dir, "alerts", "assets"), as_of)
 
 
+def asset_downtime(spark: SparkSession, data_dir: str, start: str = defaults.TELEMETRY_START,
+                   end: str = defaults.AS_OF) -> DataFrame:
+    """Hours of the telemetry span each registered asset stayed silent, and its longest silence."""
+    return maintenance_review.asset_downtime(*read_tables(spark, data_dir, "assets", "measurements"), start, end)
+
+
 APPLY_ALERT_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM alert_changes ORDER BY seq),
 v AS (SELECT * FROM c WHERE id IN (SELECT id FROM alerts)
@@ -211,6 +217,20 @@ SELECT site_id, severity, CASE WHEN age < 1 THEN 'under_1h' WHEN age < 24 THEN '
 FROM o GROUP BY 1, 2, 3
 """
 
+ASSET_DOWNTIME_SQL = """
+WITH hours AS (SELECT unnest(generate_series(TIMESTAMPTZ '2026-03-02 00:00:00+00', TIMESTAMPTZ '2026-03-04 23:00:00+00',
+                                             INTERVAL 1 HOUR)) AS hour),
+heard AS (SELECT DISTINCT asset_code, date_trunc('hour', ts) AS hour FROM measurements
+          WHERE value IS NOT NULL AND ts >= TIMESTAMPTZ '2026-03-02 00:00:00+00' AND ts < TIMESTAMPTZ '2026-03-05 00:00:00+00'),
+g AS (SELECT a.id, a.code, h.hour, hd.asset_code IS NULL AS silent
+      FROM assets a CROSS JOIN hours h LEFT JOIN heard hd ON hd.asset_code = a.code AND hd.hour = h.hour),
+r AS (SELECT *, sum(CASE WHEN silent THEN 0 ELSE 1 END) OVER (PARTITION BY id ORDER BY hour
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run FROM g),
+l AS (SELECT id, max(n) AS longest FROM (SELECT id, run, count(*) AS n FROM r WHERE silent GROUP BY 1, 2) GROUP BY 1)
+SELECT g.id, g.code, count(*) FILTER (WHERE g.silent) AS silent_hours, coalesce(l.longest, 0) AS longest_silent_hours
+FROM g LEFT JOIN l USING (id) GROUP BY g.id, g.code, l.longest
+"""
+
 CHECKED = {
     "apply_alert_changes": (apply_alert_changes, APPLY_ALERT_CHANGES_SQL),
     "apply_work_order_changes": (apply_work_order_changes, APPLY_WORK_ORDER_CHANGES_SQL),
@@ -223,4 +243,5 @@ CHECKED = {
     "policy_threshold_review": (policy_threshold_review, POLICY_THRESHOLD_REVIEW_SQL),
     "sensor_flatline_detection": (sensor_flatline_detection, SENSOR_FLATLINE_DETECTION_SQL),
     "open_alert_ageing": (open_alert_ageing, OPEN_ALERT_AGEING_SQL),
+    "asset_downtime": (asset_downtime, ASSET_DOWNTIME_SQL),
 }
