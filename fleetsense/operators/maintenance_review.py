@@ -130,3 +130,21 @@ def asset_downtime(assets: DataFrame, measurements: DataFrame, start, end) -> Da
     return (totals.join(longest, "id", "left")
             .select("id", "code", "silent_hours",
                     F.coalesce("longest_silent_hours", F.lit(0).cast("bigint")).alias("longest_silent_hours")))
+
+
+def repeat_alert_pairs(alerts: DataFrame, within_hours: float = 24) -> DataFrame:
+    """Asset-policy pairs whose alert came back within ``within_hours`` after the previous
+    alert of the pair was acknowledged: faults acknowledged without being fixed.
+
+    Alerts of a pair are ordered by (triggered_at, id); the previous alert is found with the
+    bucketed ordered scan, so a pair with very many alerts still spreads over tasks."""
+    keys = ["asset_id", "policy_id"]
+    a = alerts.where(F.col("policy_id").isNotNull()).select(*keys, "id", "triggered_at", "acknowledged_at")
+    shared_work_root(alerts.sparkSession)
+    prev = with_previous(a, keys, "triggered_at", "id", ["acknowledged_at"])
+    back = (F.col("previous_acknowledged_at").isNotNull()
+            & (F.col("triggered_at") >= F.col("previous_acknowledged_at"))
+            & (seconds_between("triggered_at", "previous_acknowledged_at") <= within_hours * 3600))
+    return (prev.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("alerts"), F.count(F.when(back, 1)).alias("raised_again_after_ack"))
+            .where(F.col("raised_again_after_ack") > 0))

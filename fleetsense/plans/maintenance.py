@@ -82,6 +82,11 @@ def asset_downtime(spark: SparkSession, data_dir: str, start: str = defaults.TEL
     return maintenance_review.asset_downtime(*read_tables(spark, data_dir, "assets", "measurements"), start, end)
 
 
+def repeat_alert_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Asset-policy pairs raised again within a day of an acknowledgement."""
+    return maintenance_review.repeat_alert_pairs(read_table(spark, data_dir, "alerts"), 24)
+
+
 APPLY_ALERT_CHANGES_SQL = """
 WITH c AS (SELECT DISTINCT ON (seq) * FROM alert_changes ORDER BY seq),
 v AS (SELECT * FROM c WHERE id IN (SELECT id FROM alerts)
@@ -231,6 +236,17 @@ SELECT g.id, g.code, count(*) FILTER (WHERE g.silent) AS silent_hours, coalesce(
 FROM g LEFT JOIN l USING (id) GROUP BY g.id, g.code, l.longest
 """
 
+REPEAT_ALERT_PAIRS_SQL = """
+WITH l AS (SELECT asset_id, policy_id, triggered_at,
+                  lag(acknowledged_at) OVER (PARTITION BY asset_id, policy_id ORDER BY triggered_at, id) AS pa
+           FROM alerts WHERE policy_id IS NOT NULL)
+SELECT asset_id, policy_id, count(*) AS alerts,
+       count(*) FILTER (WHERE pa IS NOT NULL AND triggered_at >= pa
+                        AND (epoch_us(triggered_at) - epoch_us(pa)) / 1e6 <= 86400) AS raised_again_after_ack
+FROM l GROUP BY 1, 2
+HAVING count(*) FILTER (WHERE pa IS NOT NULL AND triggered_at >= pa AND (epoch_us(triggered_at) - epoch_us(pa)) / 1e6 <= 86400) > 0
+"""
+
 CHECKED = {
     "apply_alert_changes": (apply_alert_changes, APPLY_ALERT_CHANGES_SQL),
     "apply_work_order_changes": (apply_work_order_changes, APPLY_WORK_ORDER_CHANGES_SQL),
@@ -244,4 +260,5 @@ CHECKED = {
     "sensor_flatline_detection": (sensor_flatline_detection, SENSOR_FLATLINE_DETECTION_SQL),
     "open_alert_ageing": (open_alert_ageing, OPEN_ALERT_AGEING_SQL),
     "asset_downtime": (asset_downtime, ASSET_DOWNTIME_SQL),
+    "repeat_alert_pairs": (repeat_alert_pairs, REPEAT_ALERT_PAIRS_SQL),
 }
