@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetsense.llm.packing import pack_documents
 from fleetsense.llm.page_text import extract_pages
+from fleetsense.llm.passages import repeated_passages
 from fleetsense.llm.secret_scan import scan_secrets
 from fleetsense.llm.simhash import simhash_components
 from fleetsense.llm.slot_sharding import shard_documents
 from fleetsense.llm.subword_dropout import encode_documents
+from fleetsense.llm.text_quality import classify_quality
 from fleetsense.llm.threshold_search import best_inner_products
 from fleetsense.llm.vantage_trees import nearest_by_cosine
 
@@ -56,3 +58,13 @@ def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, digest and spans of possible secrets in every document."""
     return scan_secrets(_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document and whether it is kept, by a model of trusted documents."""
+    return classify_quality(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with earlier ones."""
+    return repeated_passages(_table(spark, data_dir, "documents"))

@@ -207,26 +207,30 @@ def random_thresholds(scanned: DataFrame, false_discovery_rate: float) -> dict[i
     return {row["class"]: row["bin"] for row in accepted.collect()}
 
 
-def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
-    """Spans of possible secrets in every text, in code points with exclusive ends.
-
-    Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``, ``base_sha256`` of the
-    known formats' spans and ``spans``, all as ``kind:start:end`` by start, then kind, joined by
-    commas.  A null text counts as empty.  One row per input row, repeated rows included; other
-    columns are ignored.
-    """
+def _scanned(documents: DataFrame) -> DataFrame:
     shared_work_root(documents.sparkSession)
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def make():
         return lambda row: [(row[0], *scan_text(row[1] or ""))]
 
-    scanned = map_rows(
+    return map_rows(
         documents.select("doc_id", "text"), make,
         f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
         "_base array<struct<start:int,place:int,kind:string,end:int>>, "
         "_candidates array<struct<start:int,end:int,class:int,bin:int>>, "
         "_references array<struct<class:int,bin:int>>").checkpoint()
+
+
+def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
+    """Spans of possible secrets in every text, in code points with exclusive ends.
+
+    Returns ``doc_id``, the counts ``n_assign``, ``n_access`` and ``n_hex``, ``base_sha256`` of the
+    known formats' spans and ``spans``, all as ``kind:start:end`` by start, then kind, joined by
+    commas.  A null text counts as empty.  One row per input row, repeated rows included; other
+    columns are ignored.
+    """
+    scanned = _scanned(documents)
     limits = random_thresholds(scanned, false_discovery_rate)
     limit = F.array(*(F.lit(limits.get(i, SCORE_BINS + 1)) for i in range(len(LENGTH_CLASSES))))
     found = F.transform(
@@ -237,3 +241,30 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
                         lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return scanned.select("doc_id", "n_assign", "n_access", "n_hex", "base_sha256", F.array_join(spans, ",").alias("spans"))
 
+
+
+def redact(text: str, limits: dict[int, int], mark: str) -> str:
+    """``text`` with every possible secret replaced; overlapping spans give one mark."""
+    spans = [(start, end) for start, _, end in base_spans(text)]
+    if limits:
+        spans += [(start, end) for start, end, size, score in scan_text(text)[5] if score >= limits.get(size, SCORE_BINS + 1)]
+    kept, at = [], 0
+    for start, end in sorted(spans):
+        if start >= at:
+            kept += [text[at:start], mark]
+        at = max(at, end)
+    return "".join([*kept, text[at:]])
+
+
+def redact_secrets(documents: DataFrame, false_discovery_rate: float = 0.05, mark: str = "[secret]") -> DataFrame:
+    """``documents`` with possible secrets replaced by a mark; only ``text`` and ``n_chars`` change."""
+    limits = random_thresholds(_scanned(documents), false_discovery_rate)
+
+    @F.pandas_udf("string")
+    def clean(texts):
+        return texts.map(lambda t: redact(t, limits, mark), na_action="ignore")
+
+    cleaned = documents.withColumn("text", clean("text"))
+    if "n_chars" in documents.columns:
+        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
+    return cleaned

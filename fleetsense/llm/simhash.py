@@ -94,3 +94,16 @@ def simhash_components(documents: DataFrame, shingle_words: int = 3) -> DataFram
     components = linked.join(names, "root").select("fp", "component_id")
     return rows.join(components, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each_group(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of every near-duplicate group, the one with the smallest id.
+
+    Rows that share an id are told apart by their text; of fully repeated rows one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
+    groups = simhash_components(documents.select(key.alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.xxhash64("doc_id").alias("_key")).distinct()
+    kept = documents.withColumn("_key", F.xxhash64(key)).join(first, "_key")
+    again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
+    return kept.withColumn("_again", again).where("_again = 1").select(documents.columns)
