@@ -28,7 +28,7 @@ MARK = "▁"
 # Stands for a mark that the text itself holds; a lone surrogate, which no valid text has.
 LITERAL_MARK = "\ud800"
 MASK = (1 << 64) - 1
-MAX_ENTRIES = 600_000
+MAX_ENTRIES = 400_000
 # No piece joins letters to other characters, or anything to a space that follows it.
 UNITS = re.compile(r" *[^\W\d_²]+| *(?:[\d_²]|[^\w ])+| +")
 

@@ -16,7 +16,7 @@ import numpy as np
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 # Python splits at these control characters, the vocabulary's pattern does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-MAX_ENTRIES = 700_000
+MAX_ENTRIES = 250_000
 
 
 class TokenCache:
