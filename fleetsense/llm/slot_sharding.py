@@ -28,11 +28,12 @@ def assign_slots(sizes: dict[int, int], shards: int) -> dict[int, int]:
     return owner
 
 
-def rebalance_slots(owner: dict[int, int], sizes: dict[int, int], shards: int) -> dict[int, int]:
+def rebalance_slots(owner: dict[int, int], sizes: dict[int, int], shards: int, tolerance: float = 0.01) -> dict[int, int]:
     """An edited map for new sizes or more shards; slots move only from fuller to emptier shards.
 
     Slots of shards that no longer exist move first.  Then the fullest shard gives the emptiest
-    one the largest slot that leaves both closer, until none does.
+    one the largest slot that leaves both closer, until they are within ``tolerance`` of the mean
+    or no slot helps.
     """
     owner = {slot: owner.get(slot, -1) for slot in range(max([*owner, *sizes], default=-1) + 1)}
     load = [0] * shards
@@ -52,6 +53,8 @@ def rebalance_slots(owner: dict[int, int], sizes: dict[int, int], shards: int) -
     while True:
         full, empty = max(range(shards), key=load.__getitem__), min(range(shards), key=load.__getitem__)
         gap = load[full] - load[empty]
+        if gap <= tolerance * sum(load) / shards:
+            return owner
         slot = max((s for s in held[full] if 0 < sizes.get(s, 0) < gap), key=lambda s: (min(sizes[s], gap - sizes[s]), -s),
                    default=None)
         if slot is None:
