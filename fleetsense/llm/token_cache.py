@@ -16,7 +16,8 @@ import numpy as np
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
 # Python splits at these control characters, the vocabulary's pattern does not.
 SEPARATORS = re.compile("[\x1c-\x1f]")
-MAX_ENTRIES = 250_000
+MAX_ENTRIES = 500_000
+MAX_WORDS = 250_000
 
 
 class TokenCache:
@@ -70,12 +71,20 @@ class TokenCache:
     def encode(self, text: str) -> bytes:
         if SEPARATORS.search(text):
             return self._pack([text])[0]
+        if "<|" not in text:
+            # The vocabulary is lower case.  Texts of Latin-1 letters alone have only one lower case.
+            try:
+                text.encode("latin-1")
+                text = text.lower()
+            except UnicodeEncodeError:
+                pass
         chunks = text.split()
         try:
             return b"".join(map(self.chunks.__getitem__, chunks))
         except KeyError:
             if len(self.chunks) > MAX_ENTRIES:
                 self.chunks.clear()
+            if len(self.words) > MAX_WORDS:
                 self.words.clear()
             self._learn(set(chunks).difference(self.chunks))
             return b"".join(map(self.chunks.__getitem__, chunks))
