@@ -28,7 +28,7 @@ MARK = "▁"
 # Stands for a mark that the text itself holds; a lone surrogate, which no valid text has.
 LITERAL_MARK = "\ud800"
 MASK = (1 << 64) - 1
-MAX_ENTRIES = 400_000
+MAX_ENTRIES = 2_000_000
 # No piece joins letters to other characters, or anything to a space that follows it.
 UNITS = re.compile(r" *[^\W\d_²]+| *(?:[\d_²]|[^\w ])+| +")
 
@@ -123,7 +123,7 @@ def subword_model(path: str) -> SubwordModel:
     return _models[path]
 
 
-def encode_documents(documents: DataFrame, dropout: float = 0.1, seed: int = 1, variants: int = 4,
+def encode_documents(documents: DataFrame, dropout: float = 0.1, seed: int = 1, variants: int = 2,
                      tokenizer_dir: str | None = None) -> DataFrame:
     """``doc_id``, ``ids`` (array of int), ``n_ids`` and ``decoded_crc32`` of every document.
 
