@@ -24,15 +24,21 @@ DAY_FIRST = "dd/MM/yyyy HH:mm"
 
 def two_decimals(v: Column) -> Column:
     """Round half up to cents, then print exactly two decimals."""
-    return F.format_string("%.2f", F.floor(v * 100 + 0.5) / 100)
+    # Doubles of this size have no cents left to round.
+    return F.format_string("%.2f", F.when(F.abs(v) < 1e15, F.floor(v * 100 + 0.5) / 100).otherwise(v))
 
 
 def shortest_decimal(v: Column) -> Column:
     """Shortest round-trip decimal with at least one fractional digit, never in E notation."""
     s = v.cast("string")
-    plain = F.regexp_replace(v.cast("decimal(38,12)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(s.contains("E"), plain).otherwise(s)
+    sign = F.when(s.startswith("-"), "-").otherwise("")
+    digits = F.regexp_replace(F.regexp_replace(F.substring_index(s, "E", 1), "[-.]", ""), "(?<=.)0+$", "")
+    power = F.substring_index(s, "E", -1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.lit(400))
+    large = F.concat(whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(s.contains("E"), F.concat(sign, F.when(power < 0, small).otherwise(large))).otherwise(s)
 
 
 def alert_message(description: Column, value: Column, threshold: Column) -> Column:

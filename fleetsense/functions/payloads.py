@@ -51,14 +51,15 @@ def _is_number(v) -> bool:
 def finite_numbers(obj: dict) -> tuple[list[str], list[float]]:
     """Keys whose value is a finite JSON number, with the value as a double."""
     keys, values = [], []
-    for k, v in obj.items():
+    # Cleaned keys may become equal; as with repeated keys, the last value stands.
+    for k, v in {_clean_text(k): v for k, v in obj.items()}.items():
         if _is_number(v):
             try:
                 f = float(v)
             except OverflowError:
                 continue
             if math.isfinite(f):
-                keys.append(_clean_text(k))
+                keys.append(k)
                 values.append(f)
     return keys, values
 
@@ -71,7 +72,13 @@ def parse_strict(raw: bytes | str):
         except UnicodeDecodeError:
             return "not_utf8", None
     try:
-        value = json.loads(raw)
+        try:
+            value = json.loads(raw)
+        except json.JSONDecodeError:
+            return "not_json", None
+        except ValueError:
+            # Valid JSON with an integer too long for Python to parse; as a double it is infinite.
+            value = json.loads(raw, parse_int=float)
     except (ValueError, RecursionError):
         return "not_json", None
     if not isinstance(value, dict):
@@ -122,7 +129,7 @@ def decode_bus_value(raw: str) -> tuple:
         for k, v in m.items():
             f = _bus_number(v)
             if f is not None:
-                keys.append(_clean_text(k))
+                keys.append(k)
                 values.append(f)
     return (True, _text(body.get("@timestamp")) if isinstance(body.get("@timestamp"), str) else None,
             _text(body.get("site_code")), _text(body.get("asset_type")), _text(body.get("asset_code")),

@@ -74,7 +74,8 @@ def bus_record_json(records: DataFrame) -> DataFrame:
     """Each record as one UTF-8 JSON object in ``value``, as published on the bus."""
     stamp = utc_text("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")
     return records.select(F.to_json(F.struct(
-        stamp.alias("@timestamp"), "site_code", "asset_type", "asset_code", "source_topic", "metrics")).alias("value"))
+        stamp.alias("@timestamp"), "site_code", "asset_type", "asset_code", "source_topic", "metrics"),
+        {"ignoreNullFields": "false"}).alias("value"))
 
 
 def readings_from_records(records: DataFrame) -> DataFrame:
@@ -124,10 +125,13 @@ def api_payload_checks(decoded: DataFrame, sites: DataFrame, assets: DataFrame)
                        (F.col("body.has_metrics_key") & F.col("body.metric_keys").isNotNull()).alias("metrics_ok"),
                        parsed.alias("parsed_ts"), F.col("body.metric_keys").alias("keys"),
                        F.col("body.metric_values").alias("values"))
-    s = sites.select(F.col("id").alias("_site_id"), F.col("code").alias("_site_code"))
-    a = assets.select(F.col("id").alias("_asset_id"), F.col("code").alias("_asset_code"), F.col("site_id").alias("_asset_site"))
+    # Codes may repeat: one site per code, but the one that owns the asset where there is one.
+    s = sites.groupBy(F.col("code").alias("_site_code")).agg(F.min("id").alias("_any_site"))
+    owned = (assets.join(sites.select(F.col("id").alias("site_id"), F.col("code").alias("_owner_code")), "site_id")
+             .groupBy("_owner_code", F.col("code").alias("_asset_code")).agg(F.min(F.struct("site_id", "id")).alias("_own")))
     j = (cand.join(s, cand["site_code"] == s["_site_code"], "left")
-         .join(a, (F.col("asset_code") == a["_asset_code"]) & (F.col("_site_id") == a["_asset_site"]), "left"))
+         .join(owned, (F.col("asset_code") == owned["_asset_code"]) & (F.col("site_code") == owned["_owner_code"]), "left")
+         .withColumns({"_site_id": F.coalesce("_own.site_id", "_any_site"), "_asset_id": F.col("_own.id")}))
     status = (F.when(~F.col("metrics_ok"), "bad_metrics").when(F.col("parsed_ts").isNull(), "bad_timestamp")
               .when(F.col("_site_id").isNull(), "unknown_site").when(F.col("_asset_id").isNull(), "unknown_asset")
               .otherwise("ok"))

@@ -90,7 +90,10 @@ def cascade_delete(sites: DataFrame, assets: DataFrame, alerts: DataFrame, work_
                    .select(F.col("id").alias("_k")))
     gone_policies = policies.where(F.col("id").isin(policy_ids)).select(F.col("id").alias("_k"))
     alerts_left = alerts.join(gone_alerts, alerts["id"] == gone_alerts["_k"], "left_anti")
-    nulled = alerts_left.where(F.col("policy_id").isin(policy_ids)).select(F.col("id").alias("_k"))
+    # Only policies that exist are deleted; they are no more than the ids asked for.
+    alerts_left = alerts_left.join(F.broadcast(gone_policies.select(F.col("_k").alias("_gone")).distinct()),
+                                   F.col("policy_id") == F.col("_gone"), "left")
+    nulled = alerts_left.where("_gone is not null").select(F.col("id").alias("_k"))
 
     def tag(df: DataFrame, table: str, action: str) -> DataFrame:
         return df.select(F.lit(table).alias("table_name"), F.col("_k").alias("row_id"), F.lit(action).alias("action"))
@@ -100,7 +103,7 @@ def cascade_delete(sites: DataFrame, assets: DataFrame, alerts: DataFrame, work_
                 .unionByName(tag(gone_orders, "work_orders", "deleted"))
                 .unionByName(tag(gone_policies, "maintenance_policies", "deleted"))
                 .unionByName(tag(nulled, "alerts", "policy_nulled")).distinct())
-    policy_id = F.when(F.col("policy_id").isin(policy_ids), F.lit(None).cast("bigint")).otherwise(F.col("policy_id"))
+    policy_id = F.when(F.col("_gone").isNotNull(), F.lit(None).cast("bigint")).otherwise(F.col("policy_id"))
     return {
         "affected": affected,
         "sites": sites.where(~F.col("id").isin(site_ids)),

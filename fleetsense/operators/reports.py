@@ -297,7 +297,7 @@ def alert_resolution_times(alerts: DataFrame, assets: DataFrame) -> DataFrame:
 
 def work_order_backlog(work_orders: DataFrame) -> DataFrame:
     """Active orders per trimmed assignee ('unassigned' when blank) and priority."""
-    who = F.regexp_replace(F.col("assigned_to"), r"^\s+|\s+$", "")
+    who = F.regexp_replace(F.col("assigned_to"), r"(?U)^\s+|\s+$", "")
     assignee = F.when(who.isNull() | (who == ""), F.lit("unassigned")).otherwise(who)
     return (work_orders.where(F.col("status").isin("open", "in_progress"))
             .groupBy(assignee.alias("assignee"), "priority")

@@ -1,6 +1,5 @@
-"""A small made-up fleet for unit tests: two sites, each with an HVAC unit, a chiller and an
-elevator, and six policies (supply air, vibration, chilled water, run hours, motor
-temperature, door cycles).  All rows here are invented for the tests."""
+"""A small made-up fleet for unit tests: a mill with two pumps, a dock with a roof ventilator and
+a farm with a milk chiller, watched by five policies.  All rows here are invented for the tests."""
 
 from __future__ import annotations
 
@@ -11,36 +10,32 @@ from fleetsense.sources.schemas import schema
 AS_OF = datetime(2026, 3, 5, 12, 0, tzinfo=timezone.utc)
 T0 = datetime(2026, 1, 1, tzinfo=timezone.utc)
 
-SITES = [(1, "ST-1", "Site one", None, T0), (2, "ST-2", "Site two", "2 rue des Tests", T0)]
-ASSETS = [(1, "ST-1-HVAC_1", "HVAC", 1, "OK", T0), (2, "ST-1-CHILLER_1", "CHILLER", 1, "OK", T0),
-          (3, "ST-1-ELEVATOR_1", "ELEVATOR", 1, "OK", T0), (4, "ST-2-HVAC_1", "HVAC", 2, "OK", T0),
-          (5, "ST-2-CHILLER_1", "CHILLER", 2, "OK", T0), (6, "ST-2-ELEVATOR_1", "ELEVATOR", 2, "OK", T0)]
+SITES = [(11, "MILL-7", "Old mill", "Weir lane", T0), (12, "DOCK-3", "Grain dock", None, T0), (13, "FARM-2", "Hill farm", None, T0)]
+ASSETS = [(1, "MILL-7-PUMP_a", "PUMP", 11, "OK", T0), (2, "MILL-7-PUMP_b", "PUMP", 11, "OK", T0),
+          (3, "DOCK-3-HVAC_roof", "HVAC", 12, "OK", T0), (4, "FARM-2-CHILLER_milk", "CHILLER", 13, "OK", T0)]
 POLICIES = [
-    (1, "HVAC", "temp_supply_air", "threshold", 20.0, ">", 15, "MEDIUM", "Supply air too warm", True, T0),
-    (2, "HVAC", "vibration_level", "threshold", 7.0, ">", 5, "HIGH", "Vibration high", True, T0),
-    (3, "CHILLER", "water_temp_out", "threshold", 14.0, ">", 10, "HIGH", "Chilled water warm", True, T0),
-    (4, "CHILLER", "run_hours", "runtime", 500.0, ">", None, "LOW", "Service due", True, T0),
-    (5, "ELEVATOR", "motor_temp", "threshold", 80.0, ">", 5, "HIGH", "Motor hot", True, T0),
-    (6, "ELEVATOR", "door_cycles", "runtime", 100000.0, ">", None, "MEDIUM", "Door wear", True, T0),
+    (21, "PUMP", "rssi", "threshold", -90.0, "<", 30, "LOW", "Weak radio signal", True, T0),
+    (22, "PUMP", "flow_lpm", "threshold", 12.5, "<", 20, "HIGH", "Flow too low", True, T0),
+    (23, "HVAC", "filter_dp", "rate_of_change", 220.0, ">=", 4, "MEDIUM", "Filter clogged", True, T0),
+    (24, "CHILLER", "humidity", "threshold", 65.0, ">", None, "MEDIUM", "Cold room damp", True, T0),
+    (25, "PUMP", "strokes", "runtime", 750000.0, ">", None, "LOW", "Seal change due", True, T0),
 ]
-NORMAL = {"HVAC": {"temp_supply_air": 16.0, "vibration_level": 3.0, "power_kw": 10.0, "temp_out_air": 30.0},
-          "CHILLER": {"water_temp_out": 10.0, "run_hours": 200.0, "power_kw": 30.0, "water_temp_in": 18.0},
-          "ELEVATOR": {"motor_temp": 50.0, "door_cycles": 60000.0, "power_kw": 8.0, "speed": 1.7}}
-ANOMALOUS = {"HVAC": {"temp_supply_air": 24.0, "vibration_level": 10.0},
-             "CHILLER": {"water_temp_out": 17.0},
-             "ELEVATOR": {"motor_temp": 90.0}}
+NORMAL = {"PUMP": {"rssi": -60.0, "flow_lpm": 40.0, "strokes": 12000.0},
+          "HVAC": {"filter_dp": 90.0, "supply_fan_hz": 33.0},
+          "CHILLER": {"humidity": 48.0}}
+ANOMALOUS = {"PUMP": {"flow_lpm": 6.25}, "HVAC": {"filter_dp": 260.0}, "CHILLER": {"humidity": 81.0}}
 
 
 def readings(as_of=AS_OF, minutes=15, anomalous=False, overrides=None, start_id=1):
-    """Measurements every 10 s over the ``minutes`` before ``as_of`` for all six assets."""
+    """Measurements every 25 s over the ``minutes`` before ``as_of`` for all assets."""
     rows, pid = [], start_id
     for _, code, kind, _, _, _ in ASSETS:
         values = dict(NORMAL[kind])
         if anomalous:
             values.update(ANOMALOUS[kind])
         values.update((overrides or {}).get(code, {}))
-        for k in range(minutes * 6 + 1):
-            ts = as_of - timedelta(seconds=10 * k)
+        for k in range(minutes * 60 // 25 + 1):
+            ts = as_of - timedelta(seconds=25 * k)
             for metric, v in values.items():
                 rows.append((pid, code, code.split("-")[0] + "-" + code.split("-")[1], kind, metric, float(v), ts, ts))
                 pid += 1

@@ -22,7 +22,8 @@ def readings(draw):
         for metric, normal in NORMAL[kind].items():
             high = ANOMALOUS[kind].get(metric, normal * 1.5)
             for _ in range(draw(st.integers(0, 4))):
-                value = draw(st.floats(min_value=normal * 0.5, max_value=high * 1.2, allow_nan=False))
+                low, top = sorted((normal * 0.5, high * 1.2))
+                value = draw(st.floats(min_value=low, max_value=top, allow_nan=False))
                 age = draw(st.integers(0, 40 * 60))
                 ts = AS_OF - timedelta(seconds=age)
                 rows.append((pid, code, site, kind, metric, round(value, 2), ts, ts))

@@ -36,30 +36,30 @@ def test_anomalous_cycle_then_repeat_then_ack(spark, scratch):
     rows = readings(anomalous=True)
     out = _cycle(spark, store, rows, AS_OF)
     alerts = out["alerts"].collect()
-    assert len(alerts) == 8
-    assert sorted(a.severity for a in alerts).count("HIGH") == 6
-    assert out["work_orders"].count() == 8
-    assert sorted(r.status for r in out["assets"].collect()).count("CRITICAL") == 6
+    # both pumps lack flow (HIGH), the filter is clogged and the cold room is damp (MEDIUM)
+    assert sorted(a.severity for a in alerts) == ["HIGH", "HIGH", "MEDIUM", "MEDIUM"]
+    assert out["work_orders"].count() == 4
+    assert sorted(r.status for r in out["assets"].collect()) == ["CRITICAL", "CRITICAL", "WARNING", "WARNING"]
     # the same readings one cycle later raise nothing: every pair has an open alert
     again = _cycle(spark, store, rows, AS_OF + timedelta(minutes=2))
     assert again["alerts"].count() == 0 and again["work_orders"].count() == 0
     # retrying a cycle replaces its own output instead of adding to it
     retry = _cycle(spark, store, rows, AS_OF)
-    assert retry["alerts"].count() == 8
-    assert rule_store.read_store_table(spark, store, "alerts").count() == 8
-    assert rule_store.read_store_table(spark, store, "work_orders").count() == 8
+    assert retry["alerts"].count() == 4
+    assert rule_store.read_store_table(spark, store, "alerts").count() == 4
+    assert rule_store.read_store_table(spark, store, "work_orders").count() == 4
 
 
 def test_acknowledged_alert_is_raised_again_and_status_never_falls(spark, scratch):
     _, assets, policies = fleet(spark)
     m = frame(spark, "measurements", readings(anomalous=True))
     new = rules.evaluate_policies(m, assets, policies, frame(spark, "alerts", []), AS_OF).withColumn("id", F.lit(1).cast("bigint"))
-    acked = new.where("asset_id = 1 AND policy_id = 2").withColumn("status", F.lit("ack"))
-    still_open = new.where("NOT (asset_id = 1 AND policy_id = 2)")
+    acked = new.where("asset_id = 1 AND policy_id = 22").withColumn("status", F.lit("ack"))
+    still_open = new.where("NOT (asset_id = 1 AND policy_id = 22)")
     alerts = (acked.unionByName(still_open).withColumn("acknowledged_at", F.lit(None).cast("timestamp"))
               .withColumn("closed_at", F.lit(None).cast("timestamp")).select(*schema("alerts").fieldNames()))
     later = rules.evaluate_policies(m, assets, policies, alerts, AS_OF + timedelta(minutes=2)).collect()
-    assert [(r.asset_id, r.policy_id) for r in later] == [(1, 2)]
+    assert [(r.asset_id, r.policy_id) for r in later] == [(1, 22)]
     # closing everything and sending normal values changes no status back
     critical = assets.withColumn("status", F.lit("CRITICAL"))
     calm = frame(spark, "measurements", readings())
@@ -70,15 +70,15 @@ def test_acknowledged_alert_is_raised_again_and_status_never_falls(spark, scratc
 
 def test_runtime_counters(spark):
     _, assets, policies = fleet(spark)
-    rows = readings(overrides={"ST-1-CHILLER_1": {"run_hours": 501.0}, "ST-1-ELEVATOR_1": {"door_cycles": 100001.0}})
+    rows = readings(overrides={"MILL-7-PUMP_a": {"strokes": 750001.0}, "FARM-2-CHILLER_milk": {"humidity": 65.5}})
     new = rules.evaluate_policies(frame(spark, "measurements", rows), assets, policies, frame(spark, "alerts", []), AS_OF)
     got = {(r.asset_id, r.severity): r.message for r in new.collect()}
-    assert got[(2, "LOW")].endswith("Valeur: 501.00, Seuil: 500.0")
-    assert got[(3, "MEDIUM")].endswith("Valeur: 100001.00, Seuil: 100000.0")
+    assert got[(1, "LOW")] == "Seal change due - Valeur: 750001.00, Seuil: 750000.0"
+    assert got[(4, "MEDIUM")] == "Cold room damp - Valeur: 65.50, Seuil: 65.0"
     orders = rules.open_work_orders(new, AS_OF).collect()
-    assert [(o.asset_id, o.priority) for o in orders] == [(3, "MEDIUM")]
+    assert [(o.asset_id, o.priority) for o in orders] == [(4, "MEDIUM")]
     status = {r.id: r.status for r in rules.escalate_asset_status(assets, new).collect()}
-    assert status[2] == "OK" and status[3] == "WARNING"
+    assert status[1] == "OK" and status[4] == "WARNING"
 
 
 def _one_series(spark, values, policy, as_of=AS_OF, step_seconds=60):
@@ -86,7 +86,7 @@ def _one_series(spark, values, policy, as_of=AS_OF, step_seconds=60):
     _, assets, _ = fleet(spark)
     pol = frame(spark, "maintenance_policies", [policy])
     n = len(values)
-    rows = [(i + 1, "ST-1-HVAC_1", "ST-1", "HVAC", policy[2], float(v),
+    rows = [(i + 1, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", policy[2], float(v),
              as_of - timedelta(seconds=step_seconds * (n - 1 - i)), as_of) for i, v in enumerate(values)]
     obs = rules.observe_policies(frame(spark, "measurements", rows), assets, pol, as_of).collect()
     return obs[0] if obs else None
@@ -106,7 +106,7 @@ def test_window_mean_edges(spark):
     pol = frame(spark, "maintenance_policies", [_policy("threshold", 20.0, ">", 15)])
     for offset, expected in ((0, True), (1, False)):
         ts = AS_OF - timedelta(minutes=15, seconds=offset)
-        m = frame(spark, "measurements", [(1, "ST-1-HVAC_1", "ST-1", "HVAC", "m", 30.0, ts, ts)])
+        m = frame(spark, "measurements", [(1, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", "m", 30.0, ts, ts)])
         assert rules.observe_policies(m, assets, pol, AS_OF).first().fires is expected
 
 
@@ -131,8 +131,8 @@ def test_instant_threshold_uses_latest(spark):
 def test_tied_timestamps_take_higher_point_id(spark):
     _, assets, _ = fleet(spark)
     pol = frame(spark, "maintenance_policies", [_policy("runtime", 500.0, ">", None)])
-    m = frame(spark, "measurements", [(2, "ST-1-HVAC_1", "ST-1", "HVAC", "m", 600.0, AS_OF, AS_OF),
-                                      (1, "ST-1-HVAC_1", "ST-1", "HVAC", "m", 400.0, AS_OF, AS_OF)])
+    m = frame(spark, "measurements", [(2, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", "m", 600.0, AS_OF, AS_OF),
+                                      (1, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", "m", 400.0, AS_OF, AS_OF)])
     assert rules.observe_policies(m, assets, pol, AS_OF).first().observed == 600.0
 
 
@@ -140,12 +140,12 @@ def test_open_alert_without_policy_suppresses_nothing(spark):
     _, assets, policies = fleet(spark)
     alerts = frame(spark, "alerts", [(1, 1, None, AS_OF, "HIGH", "open", "free text", None, None, None)])
     m = frame(spark, "measurements", readings(anomalous=True))
-    assert rules.evaluate_policies(m, assets, policies, alerts, AS_OF).count() == 8
+    assert rules.evaluate_policies(m, assets, policies, alerts, AS_OF).count() == 4
 
 
 def test_unregistered_codes_are_never_evaluated(spark):
     _, assets, policies = fleet(spark)
-    rows = [(1, "ST-9-HVAC_1", "ST-9", "HVAC", "vibration_level", 50.0, AS_OF, AS_OF)]
+    rows = [(1, "DOCK-9-HVAC_roof", "DOCK-9", "CHILLER", "humidity", 99.0, AS_OF, AS_OF)]
     assert rules.evaluate_policies(frame(spark, "measurements", rows), assets, policies,
                                    frame(spark, "alerts", []), AS_OF).count() == 0
 
@@ -171,7 +171,7 @@ def test_consecutive_breaches_need_all_newest_five(spark):
     pol = frame(spark, "maintenance_policies", [_policy("threshold", 20.0, ">", 15)])
 
     def fires(values):
-        rows = [(i + 1, "ST-1-HVAC_1", "ST-1", "HVAC", "m", v, AS_OF - timedelta(minutes=len(values) - i), AS_OF)
+        rows = [(i + 1, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", "m", v, AS_OF - timedelta(minutes=len(values) - i), AS_OF)
                 for i, v in enumerate(values)]
         return rule_variants.consecutive_breach_rule(frame(spark, "measurements", rows), assets, pol, AS_OF).collect()
 
@@ -210,6 +210,6 @@ def test_empty_catalogue_and_empty_telemetry(spark):
     empty = frame(spark, "measurements", [])
     assert rules.evaluate_policies(empty, assets, policies, no_alerts, AS_OF).count() == 0
     backtest = replay.policy_backtest_hourly(empty, assets, policies, AS_OF - timedelta(hours=2), AS_OF).collect()
-    assert len(backtest) == 3 * 6 and all(r.violating_assets == 0 for r in backtest)
+    assert len(backtest) == 3 * 5 and all(r.violating_assets == 0 for r in backtest)
     assert replay.replay_alerts(empty, assets, policies, no_alerts, frame(spark, "alert_changes", []),
                                 AS_OF - timedelta(hours=2), AS_OF).count() == 0
