@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsense.llm.arrow_rows import map_rows
-from fleetsense.llm.token_cache import token_cache
+from fleetsense.llm.token_cache import TokenCache
 from fleetsense.session import shared_work_root
 
 VOCABULARY = "word_bpe_49k.json"
@@ -84,7 +84,7 @@ def tokenised_pieces(documents: DataFrame, capacity: int, tokenizer_dir: str) ->
     end = END_ID.to_bytes(4, "little")
 
     def make():
-        cache = token_cache(path)
+        cache = TokenCache(path)
 
         def cut(row: tuple):
             ids = cache.encode(row[1] or "") + end

@@ -1,13 +1,14 @@
 """Token ids of whole texts with a vocabulary file of the ``tokenizers`` library.
 
 The vocabulary drops white space and never joins tokens across it, so the ids of a text are
-the ids of its white-space separated chunks in a row.  Each chunk is encoded once per worker
+the ids of its white-space separated chunks in a row.  Each chunk is encoded once per task
 and kept as packed bytes; a text is then a join of table entries.
 """
 
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 
 import numpy as np
 
@@ -20,17 +21,28 @@ MAX_ENTRIES = 500_000
 MAX_WORDS = 250_000
 
 
+@lru_cache(maxsize=2)
+def _vocabulary(path: str) -> tuple:
+    """The tokenizer of a vocabulary file and which of its ids end a word; a worker keeps it between tasks."""
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    vocabulary = tokenizer.get_vocab()
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    for token, i in vocabulary.items():
+        ends[i] = token.endswith("</w>")
+    return tokenizer, ends
+
+
 class TokenCache:
-    """Little-endian unsigned 32-bit ids of texts as bytes."""
+    """Little-endian unsigned 32-bit ids of texts as bytes.
 
-    def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+    Make one per task: its tables then go with the task, and a worker that Spark uses again for
+    another stage does not still hold them.
+    """
 
-        self.tokenizer = Tokenizer.from_file(path)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
-        for token, i in vocabulary.items():
-            self.ends[i] = token.endswith("</w>")
+    def __init__(self, path: str) -> None:
+        self.tokenizer, self.ends = _vocabulary(path)
         self.words: dict[str, bytes] = {}
         self.chunks: dict[str, bytes] = {}
 
@@ -88,13 +100,3 @@ class TokenCache:
                 self.words.clear()
             self._learn(set(chunks).difference(self.chunks))
             return b"".join(map(self.chunks.__getitem__, chunks))
-
-
-_caches: dict[str, TokenCache] = {}
-
-
-def token_cache(path: str) -> TokenCache:
-    """The worker's cache for a vocabulary file, kept between tasks."""
-    if path not in _caches:
-        _caches[path] = TokenCache(path)
-    return _caches[path]
