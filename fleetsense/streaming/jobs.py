@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetsense.functions.columns import finite
+from fleetsense.functions.columns import finite, utc_date
 from fleetsense.operators import ingest, tails
 from fleetsense.operators.lifecycle import classify_changes
 from fleetsense.plans import rule_store
@@ -29,29 +29,42 @@ def latest_batch(spark, root: str) -> str | None:
     return _batch_dir(root, max(ids)) if ids else None
 
 
+def append_new(rows: DataFrame, root: str, keys: list[str], batch_id: int) -> None:
+    """Store a micro-batch's rows whose keys no earlier batch stored, under event_date=D/batch_id=N.
+
+    A repeated row has the same event date, so only the days of this batch are looked at, and
+    there only files whose range of the last key meets the batch's.  Keys that rise with time
+    therefore leave nearly all files unread, while a row may still arrive at any lateness.  A
+    replayed batch sees the same earlier batches and replaces its own output.
+    """
+    spark = rows.sparkSession
+    day = F.coalesce(F.col("event_date").cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+    low, high, days = rows.agg(F.min(keys[-1]), F.max(keys[-1]), F.collect_set(day)).first()
+    touched = {f"event_date={d}" for d in days}.intersection(child_dirs(spark, root))
+    if touched:
+        stored = (spark.read.option("basePath", root).parquet(*[f"{root}/{d}" for d in sorted(touched)])
+                  .where((F.col("batch_id") < batch_id) & F.col(keys[-1]).between(low, high)).select(*keys))
+        rows = rows.join(stored, keys, "left_anti")
+    (rows.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date", "batch_id").parquet(root))
+
+
 # ---- device messages -> readings ----
 
-def start_device_ingest(raw: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                        repeat_tolerance: str = "1 hour") -> StreamingQuery:
-    """Continuous ingest: raw messages to day-partitioned readings, rejects quarantined.
+def start_device_ingest(raw: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Continuous ingest: raw messages to readings, rejected ones quarantined with their reason.
 
-    Rows sharing ``seq`` are delivered with the same arrival time, so state keyed by
-    (seq, received_at) under an arrival-time watermark drops repeats across micro-batches
-    and is purged once arrival time moves past the tolerance.  Each micro-batch is written
-    under its batch id (readings/event_date=D/batch_id=N, rejects/batch_id=N) with
-    overwrite, so a replayed batch replaces its own output.
+    Both tables are partitioned by day of arrival.  Rows sharing ``seq`` are one message and
+    give one set of readings, in whichever micro-batches they arrive; none is too late.
     """
-    once = raw.withWatermark("received_at", repeat_tolerance).dropDuplicates(["seq", "received_at"])
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        decoded = ingest.decode_messages(batch).persist()
-        readings = ingest.readings_from_records(ingest.bridge_records(decoded)).withColumn("batch_id", F.lit(batch_id))
-        (readings.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date", "batch_id").parquet(f"{out_dir}/readings"))
-        ingest.rejected_messages(decoded).write.mode("overwrite").parquet(_batch_dir(f"{out_dir}/rejects", batch_id))
+        decoded = ingest.decode_messages(ingest.one_per_seq(batch)).persist()
+        append_new(ingest.readings_from_records(ingest.bridge_records(decoded)), f"{out_dir}/readings", ["seq"], batch_id)
+        append_new(ingest.rejected_messages(decoded).withColumn("event_date", utc_date("received_at")),
+                   f"{out_dir}/rejects", ["seq"], batch_id)
         decoded.unpersist()
 
-    return start(once.writeStream.foreachBatch(write), checkpoint, trigger, "device_ingest")
+    return start(raw.writeStream.foreachBatch(write), checkpoint, trigger, "device_ingest")
 
 
 def read_ingested_readings(spark, out_dir: str) -> DataFrame:
@@ -60,19 +73,18 @@ def read_ingested_readings(spark, out_dir: str) -> DataFrame:
 
 # ---- bus records -> telemetry documents ----
 
-def start_bus_indexing(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                       repeat_tolerance: str = "1 hour") -> StreamingQuery:
+def start_bus_indexing(records: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Continuous indexing of bus records into event-day partitioned telemetry documents.
 
-    A re-read record carries the same partition, offset and bus time, so it is dropped by
-    watermarked state; the file sink's commit log makes the output exactly-once across
-    restarts.  Late event times land in their own event_date; nothing is dropped for it.
+    A record read again has the same partition and offset and is stored once.  Records of a
+    lagging bus partition and late event times are stored like any other.
     """
-    once = records.withWatermark("kafka_ts", repeat_tolerance).dropDuplicates(
-        ["kafka_partition", "kafka_offset", "kafka_ts"])
-    docs = ingest.telemetry_documents(once)
-    writer = docs.writeStream.format("parquet").option("path", out_dir).partitionBy("event_date").outputMode("append")
-    return start(writer, checkpoint, trigger, "bus_indexing")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        documents = ingest.index_bus_records(batch).persist()
+        append_new(documents, out_dir, ["kafka_partition", "kafka_offset"], batch_id)
+        documents.unpersist()
+
+    return start(records.writeStream.foreachBatch(write), checkpoint, trigger, "bus_indexing")
 
 
 # ---- raw message de-duplication ----
@@ -208,14 +220,11 @@ def start_metric_series(measurements: DataFrame, out_dir: str, checkpoint: str,
                         bucket: str = "1 minute", trigger: dict | None = None) -> StreamingQuery:
     """Per (asset_code, metric, minute) averages, each written once its bucket is final.
 
-    Validity is checked inside the aggregate rather than as a filter, so rows that carry no
-    usable value (heartbeats) still advance event time and close buckets.
+    Only rows with a usable value move event time, so one without cannot make readings late.
     """
-    ok = finite("value")
-    agg = (measurements.withWatermark("ts", lateness)
+    agg = (measurements.where(finite("value")).withWatermark("ts", lateness)
            .groupBy("asset_code", "metric", F.window("ts", bucket).alias("w"))
-           .agg(F.avg(F.when(ok, F.col("value"))).alias("avg_value"), F.count(F.when(ok, F.col("value"))).alias("readings"))
-           .where(F.col("readings") > 0)
+           .agg(F.avg("value").alias("avg_value"), F.count("value").alias("readings"))
            .select("asset_code", "metric", F.col("w.start").alias("bucket_start"), "avg_value", "readings"))
     return start(agg.writeStream.format("parquet").option("path", out_dir).outputMode("append"), checkpoint,
                  trigger, "metric_series")

@@ -38,6 +38,31 @@ def test_device_ingest_survives_restart(spark, sf_small, scratch):
     assert got.count() == want.count() and got.exceptAll(want).count() == 0
 
 
+def test_late_messages_and_records_are_stored_once(spark, scratch):
+    t = datetime(2026, 3, 2, 12, tzinfo=timezone.utc)
+    # Made-up messages: the last file is 2.5 hours behind and repeats one message and one rejected one.
+    body = bytearray(b'{"metrics": {"temperature": 20.5}}')
+    late = t - timedelta(hours=2, minutes=30)
+    files = [[(1, "a/b/c", body, t), (2, "a/b", body, t)], [(3, "a/b/c", body, t + timedelta(hours=1))],
+             [(4, "a/b/c", body, t + timedelta(hours=2))],
+             [(0, "a/b/c", body, late), (1, "a/b/c", body, t), (2, "a/b", body, t)]]
+    messages = [spark.createDataFrame(f, schema("device_messages")) for f in files]
+    start = lambda: [jobs.start_device_ingest(read_table_stream(spark, f"{scratch}/in", "device_messages", 1),
+                                              f"{scratch}/out", f"{scratch}/ckpt", ONCE)]
+    _run_twice(start, messages, f"{scratch}/in")
+    assert sorted(r.seq for r in jobs.read_ingested_readings(spark, f"{scratch}/out").collect()) == [0, 1, 3, 4]
+    assert [r.seq for r in spark.read.parquet(f"{scratch}/out/rejects").collect()] == [2]
+
+    columns = [f.name for f in schema("bus_records")]
+    records = [m.select(*[{"kafka_partition": F.lit(0), "kafka_offset": F.col("seq"), "kafka_ts": F.col("received_at"),
+                           "value": F.lit("{}")}.get(c, F.lit(None)).cast(schema("bus_records")[c].dataType).alias(c)
+                          for c in columns]) for m in messages]
+    start = lambda: [jobs.start_bus_indexing(read_table_stream(spark, f"{scratch}/bus", "bus_records", 1),
+                                             f"{scratch}/docs", f"{scratch}/bus-ckpt", ONCE)]
+    _run_twice(start, records, f"{scratch}/bus")
+    assert sorted(r.kafka_offset for r in spark.read.parquet(f"{scratch}/docs").collect()) == [0, 1, 2, 3, 4]
+
+
 def test_alert_changes_out_of_order(spark, sf_small, scratch):
     alerts = read_table(spark, sf_small, "alerts")
     changes = read_table(spark, sf_small, "alert_changes")
@@ -70,7 +95,7 @@ def test_dedupe_within_tolerance(spark, scratch):
 def test_metric_series_closes_windows(spark, sf_small, scratch):
     m = read_table(spark, sf_small, "measurements")
     tail = m.agg(F.max("ts").alias("t")).select(
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schema("measurements") if f.name != "ts"],
+        *[F.lit(0.0 if f.name == "value" else None).cast(f.dataType).alias(f.name) for f in schema("measurements") if f.name != "ts"],
         (F.col("t") + F.expr("INTERVAL 1 DAY")).alias("ts")).select(*schema("measurements").fieldNames())
     start = lambda: [jobs.start_metric_series(read_table_stream(spark, f"{scratch}/in", "measurements", 1),
                                               f"{scratch}/out", f"{scratch}/ckpt", trigger=ONCE)]
