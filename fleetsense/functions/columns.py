@@ -56,17 +56,27 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
 
 
-def exact_mean(values: Column | str) -> Column:
-    """Order-independent mean: sum in fixed-point decimal so a retry or a different
-    partitioning can never flip a comparison against a threshold."""
-    values = F.col(values) if isinstance(values, str) else values
-    return (F.sum(values.cast("decimal(38,12)")).cast("double") / F.count(values))
+# Values of up to six decimals are summed as whole millionths, others scaled down so that no sum overflows.
+_MILLION = 1e6
+_SCALE = 2.0 ** 40
 
 
-def exact_sum_parts(values: Column | str) -> tuple[Column, Column]:
-    """The two partial aggregates behind ``exact_mean``: decimal sum and count."""
-    values = F.col(values) if isinstance(values, str) else values
-    return F.sum(values.cast("decimal(38,12)")), F.count(values)
+def mean_terms(value: Column | str) -> tuple[Column, Column]:
+    """A finite value as two terms, one of them zero, whose sums give :func:`mean_of_sums`.
+
+    Values of up to six decimals are whole numbers of millionths: their sum does not depend on
+    the order of the rows, so a retry can never flip a comparison against a threshold.  Any
+    other value is summed as a double."""
+    value = F.col(value) if isinstance(value, str) else value
+    millionths = F.rint(value * _MILLION)
+    held = (F.abs(value) < 1e9) & (millionths / _MILLION == value)
+    return (F.when(held, millionths).otherwise(F.lit(0.0)).cast("bigint").cast("decimal(18,0)"),
+            F.when(held, F.lit(0.0)).otherwise(value / _SCALE))
+
+
+def mean_of_sums(fixed: Column, scaled: Column, count: Column) -> Column:
+    """Mean of ``count`` values from the sums of their :func:`mean_terms`."""
+    return fixed.cast("double") / _MILLION / count + scaled / count * _SCALE
 
 
 def utc_date(c: Column | str) -> Column:

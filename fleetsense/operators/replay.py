@@ -22,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite, hour_bucket, order_key
+from fleetsense.functions.columns import compare, finite, hour_bucket, mean_of_sums, mean_terms, order_key
 from fleetsense.functions.timeparams import as_utc, restrict_time, ts_lit
-from fleetsense.operators.rules import (DEFAULT_RECENT_SAMPLES, active_policies, policy_catalogue, policy_pairs,
-                                        recent_sample_count)
+from fleetsense.operators.rules import (active_policies, policy_pairs, policy_reach, readings_for, reads_latest, reads_newest,
+                                        reads_window, recent_sample_count)
 
 HOUR = "INTERVAL 1 HOUR"
 
@@ -49,27 +49,25 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
     first, last = as_utc(first), as_utc(last)
     if first.minute or first.second or first.microsecond:
         raise ValueError("ticks must fall on whole hours")
-    catalogue = policy_catalogue(policies)
-    pairs = policy_pairs(assets, policies, catalogue_checked=True)
+    reach = policy_reach(policies)
+    pairs = policy_pairs(assets, policies)
     cols = ["asset_code", "metric", "ts", "point_id", "value"] + (["received_at"] if respect_arrival else [])
     readings = (restrict_time(measurements.where(finite("value")), end=last).select(*cols)
                 .withColumn("vtick", _visible_tick(first, respect_arrival))
                 .where(F.col("vtick") <= ts_lit(last)))
-    is_threshold, is_runtime, is_roc = (F.col("rule_type") == t for t in ("threshold", "runtime", "rate_of_change"))
+    fixed, scaled = mean_terms("value")
     branches = []
 
-    if any(r.rule_type == "threshold" and (r.window_minutes or 0) > 0 for r in catalogue):
-        specs = F.broadcast(  # the catalogue was size-checked above
-            active_policies(policies).where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
-            .select("metric", "window_minutes").distinct())
+    if reach.widest_minutes:
+        specs = active_policies(policies).where(reads_window()).select("metric", "window_minutes").distinct()
         whole_hours = F.col("window_minutes") % 60 == 0
         # Whole-hour windows: [t - w, t] holds exactly the readings whose event hour starts at or
         # after t - w, so readings are first summed per (series, event hour, visible tick) and
         # only those sums are spread over ticks.  Other windows spread single readings, over at
-        # most two ticks when shorter than an hour.  Decimal sums regroup exactly.
+        # most two ticks when shorter than an hour.  Fixed-point sums regroup exactly.
         hourly = (readings.withColumn("_hour", hour_bucket("ts"))
                   .groupBy("asset_code", "metric", "_hour", "vtick")
-                  .agg(F.sum(F.col("value").cast("decimal(38,12)")).alias("s"), F.count("value").alias("c"))
+                  .agg(F.sum(fixed).alias("s"), F.sum(scaled).alias("r"), F.count("value").alias("c"))
                   .join(specs.where(whole_hours), "metric")
                   .withColumn("_end", F.least(F.col("_hour") + F.make_dt_interval(mins=F.col("window_minutes")),
                                               ts_lit(last))))
@@ -77,15 +75,13 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
                   .withColumn("_end", F.least(hour_bucket(F.col("ts") + F.make_dt_interval(mins=F.col("window_minutes"))),
                                               ts_lit(last)))
                   .select("asset_code", "metric", "vtick", "window_minutes", "_end",
-                          F.col("value").cast("decimal(38,12)").alias("s"), F.lit(1).cast("bigint").alias("c")))
-        parts = hourly.select("asset_code", "metric", "vtick", "window_minutes", "_end", "s", "c").unionByName(single)
+                          fixed.alias("s"), scaled.alias("r"), F.lit(1).cast("bigint").alias("c")))
+        parts = hourly.select("asset_code", "metric", "vtick", "window_minutes", "_end", "s", "r", "c").unionByName(single)
         spread = (parts.where(F.col("vtick") <= F.col("_end"))
                   .withColumn("tick", F.explode(F.sequence("vtick", "_end", F.expr(HOUR)))))
         means = (spread.groupBy("asset_code", "metric", "window_minutes", "tick")
-                 .agg(F.sum("s").alias("s"), F.sum("c").alias("c"))
-                 .select("asset_code", "metric", "window_minutes", "tick",
-                         (F.col("s").cast("double") / F.col("c")).alias("observed")))
-        branches.append(pairs.where(is_threshold & (F.col("window_minutes") > 0))
+                 .agg(mean_of_sums(F.sum("s"), F.sum("r"), F.sum("c")).alias("observed")))
+        branches.append(pairs.where(reads_window())
                         .join(means, ["asset_code", "metric", "window_minutes"])
                         .select("asset_id", "policy_id", "tick", "observed"))
 
@@ -95,27 +91,21 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
                              F.explode(F.sequence("_s", ts_lit(last), F.expr(HOUR))).alias("tick"))
 
     carry = Window.partitionBy("asset_code", "metric").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    latest_metrics = sorted({r.metric for r in catalogue if r.rule_type == "runtime"
-                             or (r.rule_type == "threshold" and (r.window_minutes or 0) <= 0)})
-    if latest_metrics:
-        key = order_key("ts", "point_id")
-        per_tick = (readings.where(F.col("metric").isin(latest_metrics))
-                    .groupBy("asset_code", "metric", "vtick").agg(F.max(key).alias("_k"), F.max_by("value", key).alias("_v"))
-                    .select("asset_code", "metric", "vtick", F.struct("_k", "_v").alias("m")))
-        latest = (grid(per_tick).join(per_tick.withColumnRenamed("vtick", "tick"), ["asset_code", "metric", "tick"], "left")
-                  .withColumn("m", F.max("m").over(carry))
-                  .select("asset_code", "metric", "tick", F.col("m._v").alias("observed")))
-        branches.append(pairs.where(is_runtime | (is_threshold & ~(F.coalesce(F.col("window_minutes"), F.lit(0)) > 0)))
-                        .join(latest, ["asset_code", "metric"]).select("asset_id", "policy_id", "tick", "observed"))
-
-    sizes = [DEFAULT_RECENT_SAMPLES if not r.window_minutes else r.window_minutes
-             for r in catalogue if r.rule_type == "rate_of_change"]
-    max_n = max([n for n in sizes if n > 0], default=0)
-    roc_metrics = sorted({r.metric for r in catalogue if r.rule_type == "rate_of_change"})
-    if roc_metrics and max_n >= 2:
+    key = order_key("ts", "point_id")
+    per_tick = (readings_for(readings, policies, reads_latest())
+                .groupBy("asset_code", "metric", "vtick").agg(F.max(key).alias("_k"), F.max_by("value", key).alias("_v"))
+                .select("asset_code", "metric", "vtick", F.struct("_k", "_v").alias("m")))
+    latest = (grid(per_tick).join(per_tick.withColumnRenamed("vtick", "tick"), ["asset_code", "metric", "tick"], "left")
+              .withColumn("m", F.max("m").over(carry))
+              .select("asset_code", "metric", "tick", F.col("m._v").alias("observed")))
+    branches.append(pairs.where(reads_latest())
+                    .join(latest, ["asset_code", "metric"]).select("asset_id", "policy_id", "tick", "observed"))
+
+    if reach.newest_n:
+        max_n = reach.newest_n
         order = Window.partitionBy("asset_code", "metric", "vtick").orderBy(F.col("ts").desc(), F.col("point_id").desc())
         reading = "struct<ts:timestamp,point_id:bigint,value:double>"
-        per_tick = (readings.where(F.col("metric").isin(roc_metrics))
+        per_tick = (readings_for(readings, policies, reads_newest())
                     .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= F.lit(max_n))
                     .groupBy("asset_code", "metric", "vtick")
                     .agg(F.collect_list(F.struct("ts", "point_id", "value")).alias("top")))
@@ -138,14 +128,11 @@ def observe_at_ticks(measurements: DataFrame, assets: DataFrame, policies: DataF
                   .withColumn("top", F.last("top", ignorenulls=True).over(carry)))
         n = recent_sample_count("window_minutes")
         window_values = F.transform(F.slice("top", 1, n), lambda x: x["value"])
-        branches.append(pairs.where(is_roc & (n >= 2)).join(merged, ["asset_code", "metric"])
+        branches.append(pairs.where(reads_newest()).join(merged, ["asset_code", "metric"])
                         .select("asset_id", "policy_id", "tick",
                                 F.when(F.size(window_values) >= 2, F.array_max(window_values)).alias("observed")))
 
     pair_cols = pairs.select("asset_id", "policy_id", "severity", "threshold", "condition")
-    if not branches:
-        return pair_cols.limit(0).select("asset_id", "policy_id", "severity", F.lit(None).cast("timestamp").alias("tick"),
-                                         F.lit(None).cast("double").alias("observed"), F.lit(False).alias("fires"))
     observed = branches[0]
     for b in branches[1:]:
         observed = observed.unionByName(b)

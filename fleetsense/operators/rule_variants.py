@@ -17,12 +17,7 @@ from fleetsense.functions.sequences import latest_marker, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.session import shared_work_root
 from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
-from fleetsense.operators.rules import (latest_readings, newest_readings, policy_catalogue, policy_pairs,
-                                        usable_readings)
-
-
-def _metrics(policies: DataFrame, rule_type: str) -> list[str]:
-    return sorted({r.metric for r in policy_catalogue(policies) if r.rule_type == rule_type})
+from fleetsense.operators.rules import latest_readings, newest_readings, policy_pairs, readings_for, usable_readings
 
 
 def _breach() -> F.Column:
@@ -32,9 +27,8 @@ def _breach() -> F.Column:
 def consecutive_breach_rule(measurements: DataFrame, assets: DataFrame, policies: DataFrame, as_of,
                             n: int = 5) -> DataFrame:
     """Threshold pairs whose newest ``n`` readings all breach, with the span of those readings."""
-    metrics = _metrics(policies, "threshold")
-    pairs = policy_pairs(assets, policies, "threshold", catalogue_checked=True)
-    readings = usable_readings(measurements, as_of).where(F.col("metric").isin(metrics))
+    pairs = policy_pairs(assets, policies, "threshold")
+    readings = readings_for(usable_readings(measurements, as_of), policies, F.col("rule_type") == "threshold")
     top = newest_readings(readings, n)
     return (pairs.join(top, ["asset_code", "metric"])
             .groupBy("asset_id", "policy_id")
@@ -47,9 +41,8 @@ def consecutive_breach_rule(measurements: DataFrame, assets: DataFrame, policies
 def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
                              resets: DataFrame, as_of) -> DataFrame:
     """Runtime pairs evaluated on counter growth since the last recorded reset (baseline 0 without one)."""
-    metrics = _metrics(policies, "runtime")
-    pairs = policy_pairs(assets, policies, "runtime", catalogue_checked=True)
-    readings = (usable_readings(measurements, as_of).where(F.col("metric").isin(metrics))
+    pairs = policy_pairs(assets, policies, "runtime")
+    readings = (readings_for(usable_readings(measurements, as_of), policies, F.col("rule_type") == "runtime")
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     last_reset = broadcast_if_small(
         resets.where(F.col("reset_at") <= ts_lit(as_of)).groupBy("asset_code", "metric")
@@ -77,9 +70,8 @@ def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataF
     and is at most ``max_gap_minutes`` older; every breaching reading then belongs to the
     latest start at or before it.  Both steps are bucketed ordered scans, so one very busy
     asset is spread over many tasks."""
-    metrics = _metrics(policies, "threshold")
-    pairs = policy_pairs(assets, policies, "threshold", catalogue_checked=True)
-    readings = (measurements.where(finite("value") & F.col("metric").isin(metrics))
+    pairs = policy_pairs(assets, policies, "threshold")
+    readings = (readings_for(measurements.where(finite("value")), policies, F.col("rule_type") == "threshold")
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     keys = ["asset_id", "policy_id"]
     shared_work_root(measurements.sparkSession)
@@ -116,10 +108,9 @@ def forecast_counter_crossing(measurements: DataFrame, assets: DataFrame, polici
                               history_hours: float = 24) -> DataFrame:
     """Ordinary least squares of counter value on hours over the last day, per runtime pair with
     an upward condition; hours until the fitted line crosses the threshold."""
-    metrics = _metrics(policies, "runtime")
-    pairs = policy_pairs(assets, policies, "runtime", catalogue_checked=True).where(F.col("condition").isin(">", ">="))
+    pairs = policy_pairs(assets, policies, "runtime").where(F.col("condition").isin(">", ">="))
     start = shifted(as_of, hours=-history_hours)
-    r = (restrict_time(measurements.where(finite("value") & F.col("metric").isin(metrics)),
+    r = (restrict_time(readings_for(measurements.where(finite("value")), policies, F.col("rule_type") == "runtime"),
                        start, as_of)
          .withColumn("h", (F.unix_micros("ts") - F.unix_micros(ts_lit(start))) / F.lit(3_600_000_000.0)))
     fit = (r.groupBy("asset_code", "metric")

@@ -15,8 +15,8 @@ Anything else observes nothing and never fires.
 
 Scale: readings are reduced per (asset_code, metric) by partial aggregates (decimal sums,
 ``max_by``, a map-side per-group row limit) before they meet the pairs, so a hot asset
-never lands whole in one task.  Policies are a catalogue; they are broadcast after a size
-check.
+never lands whole in one task.  Policies may be any number: only their widest window and
+largest sample count come to the driver, to bound the scan.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite, key_seq, key_ts, order_key
+from fleetsense.functions.columns import compare, finite, key_seq, key_ts, mean_of_sums, mean_terms, order_key
 from fleetsense.functions.formatting import alert_message
 from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 
-MAX_POLICY_ROWS = 10_000
 DEFAULT_RECENT_SAMPLES = 5
+# Spark limits groups before a shuffle up to this many rows each.
+GROUP_LIMIT = 1000
+GROUP_PARTS = 64
 
 PAIR_COLUMNS = ["asset_id", "asset_code", "policy_id", "metric", "rule_type", "threshold",
                 "condition", "window_minutes", "severity", "description"]
@@ -48,29 +50,42 @@ def recent_sample_count(window_minutes) -> F.Column:
     return F.when(w.isNull() | (w == 0), F.lit(DEFAULT_RECENT_SAMPLES)).otherwise(w)
 
 
-def policy_catalogue(policies: DataFrame) -> list:
-    """The active policies on the driver, for literal scan bounds; refused beyond a bound."""
-    rows = active_policies(policies).select("rule_type", "metric", "window_minutes").limit(MAX_POLICY_ROWS + 1).collect()
-    if len(rows) > MAX_POLICY_ROWS:
-        raise ValueError(f"more than {MAX_POLICY_ROWS} active policies; not a catalogue")
-    return rows
+def reads_window() -> F.Column:
+    """Whether a policy observes the mean over a window."""
+    return (F.col("rule_type") == "threshold") & (F.coalesce("window_minutes", F.lit(0)) > 0)
 
 
-def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None = None,
-                 catalogue_checked: bool = False) -> DataFrame:
-    """Every asset with every active policy of its exact type.
+def reads_latest() -> F.Column:
+    """Whether a policy observes the latest reading."""
+    return (F.col("rule_type") == "runtime") | ((F.col("rule_type") == "threshold") & ~reads_window())
 
-    The active policies are counted against MAX_POLICY_ROWS first (unless the caller just
-    did), so broadcasting them is bounded; assets stay on the streamed side and are never
-    shuffled for this join."""
-    if not catalogue_checked:
-        policy_catalogue(policies)
+
+def reads_newest() -> F.Column:
+    """Whether a policy observes the highest of the newest N readings, which must be two at least."""
+    return (F.col("rule_type") == "rate_of_change") & (recent_sample_count("window_minutes") >= 2)
+
+
+def policy_reach(policies: DataFrame):
+    """One row: ``widest_minutes`` and ``newest_n`` over all active policies, null where none reads so."""
+    return active_policies(policies).agg(
+        F.max(F.when(reads_window(), F.col("window_minutes"))).alias("widest_minutes"),
+        F.max(F.when(reads_newest(), recent_sample_count("window_minutes"))).alias("newest_n")).first()
+
+
+def readings_for(readings: DataFrame, policies: DataFrame, reads: F.Column) -> DataFrame:
+    """The readings of metrics that an active policy of the given kind observes."""
+    metrics = active_policies(policies).where(reads).select("metric").distinct()
+    return readings.join(metrics, "metric", "left_semi").select(*readings.columns)
+
+
+def policy_pairs(assets: DataFrame, policies: DataFrame, rule_type: str | None = None) -> DataFrame:
+    """Every asset with every active policy of its exact type."""
     pol = active_policies(policies)
     if rule_type is not None:
         pol = pol.where(F.col("rule_type") == rule_type)
-    pol = F.broadcast(pol.select(
+    pol = pol.select(
         F.col("id").alias("policy_id"), "asset_type", "metric", "rule_type", "threshold", "condition",
-        "window_minutes", "severity", "description"))
+        "window_minutes", "severity", "description")
     a = assets.select(F.col("id").alias("asset_id"), F.col("code").alias("asset_code"),
                       F.col("type").alias("asset_type"))
     return a.join(pol, "asset_type").select(*PAIR_COLUMNS)
@@ -96,28 +111,30 @@ def newest_readings(readings: DataFrame, n: int) -> DataFrame:
     """The newest ``n`` readings per (asset_code, metric) with their rank, 1 = newest.
 
     ``n`` is a literal, so Spark applies the limit per group on the map side before the
-    shuffle (WindowGroupLimit), and a hot group ships at most ``n`` rows per task.
+    shuffle (WindowGroupLimit), and a hot group ships at most ``n`` rows per task.  Spark does
+    so for small ``n`` only; for others, parts of each group are cut to ``n`` first.
     """
-    w = Window.partitionBy("asset_code", "metric").orderBy(F.col("ts").desc(), F.col("point_id").desc())
+    newest = [F.col("ts").desc(), F.col("point_id").desc()]
+    if n > GROUP_LIMIT:
+        part = F.pmod(F.xxhash64("ts", "point_id"), F.lit(GROUP_PARTS))
+        within = Window.partitionBy("asset_code", "metric", part).orderBy(*newest)
+        readings = readings.withColumn("rank", F.row_number().over(within)).where(F.col("rank") <= F.lit(n)).drop("rank")
+    w = Window.partitionBy("asset_code", "metric").orderBy(*newest)
     return readings.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= F.lit(n))
 
 
 def _window_means(readings: DataFrame, policies: DataFrame, as_of, max_window: int) -> DataFrame:
     """Mean per (asset_code, metric, window) for every distinct window of a threshold
-    policy; the scan is cut to the widest window, and the (size-checked) policy windows are
-    broadcast so each reading meets only the windows of its own metric."""
-    specs = F.broadcast(
-        active_policies(policies)
-        .where((F.col("rule_type") == "threshold") & (F.col("window_minutes") > 0))
-        .select("metric", "window_minutes").distinct())
+    policy; the scan is cut to the widest window, and each reading meets only the windows of
+    its own metric."""
+    specs = active_policies(policies).where(reads_window()).select("metric", "window_minutes").distinct()
     start = ts_lit(as_of) - F.make_dt_interval(mins=F.col("window_minutes"))
+    fixed, scaled = mean_terms("value")
     return (restrict_time(readings, start=shifted(as_of, minutes=-max_window))
             .join(specs, "metric")
             .where(F.col("ts") >= start)
             .groupBy("asset_code", "metric", "window_minutes")
-            .agg(F.sum(F.col("value").cast("decimal(38,12)")).alias("s"), F.count("value").alias("c"))
-            .select("asset_code", "metric", "window_minutes",
-                    (F.col("s").cast("double") / F.col("c")).alias("observed")))
+            .agg(mean_of_sums(F.sum(fixed), F.sum(scaled), F.count("value")).alias("observed")))
 
 
 def observe_policies(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
@@ -126,49 +143,26 @@ def observe_policies(measurements: DataFrame, assets: DataFrame, policies: DataF
 
     Columns: PAIR_COLUMNS + observed, fires.
     """
-    catalogue = policy_catalogue(policies)
-    is_threshold, is_runtime, is_roc = (F.col("rule_type") == t for t in ("threshold", "runtime", "rate_of_change"))
-    pairs = policy_pairs(assets, policies, catalogue_checked=True)
+    reach = policy_reach(policies)
+    pairs = policy_pairs(assets, policies)
     keep = ["point_id", "asset_code", "metric", "value", "ts"] + [c for c in ["event_date"] if c in measurements.columns]
     readings = usable_readings(measurements, as_of).select(*keep)
 
-    windowed = [r for r in catalogue if r.rule_type == "threshold" and (r.window_minutes or 0) > 0]
-    latest_metrics = sorted({r.metric for r in catalogue
-                             if r.rule_type == "runtime" or (r.rule_type == "threshold" and (r.window_minutes or 0) <= 0)})
-    roc_sizes = [DEFAULT_RECENT_SAMPLES if not r.window_minutes else r.window_minutes
-                 for r in catalogue if r.rule_type == "rate_of_change"]
-    roc_metrics = sorted({r.metric for r in catalogue if r.rule_type == "rate_of_change"})
-    max_n = max([n for n in roc_sizes if n > 0], default=0)
-
-    branches = []
-    if windowed:
-        means = _window_means(readings, policies, as_of, max(r.window_minutes for r in windowed))
-        branches.append(pairs.where(is_threshold & (F.col("window_minutes") > 0))
-                        .join(means, ["asset_code", "metric", "window_minutes"])
-                        .select("asset_id", "policy_id", "observed"))
-    if latest_metrics:
-        latest = latest_readings(readings.where(F.col("metric").isin(latest_metrics)))
-        branches.append(pairs.where(is_runtime | (is_threshold & ~(F.coalesce(F.col("window_minutes"), F.lit(0)) > 0)))
-                        .join(latest, ["asset_code", "metric"])
-                        .select("asset_id", "policy_id", F.col("value").alias("observed")))
-    if roc_metrics and max_n >= 2:
-        top = newest_readings(readings.where(F.col("metric").isin(roc_metrics)), max_n)
-        n = recent_sample_count("window_minutes")
-        branches.append(pairs.where(is_roc & (n >= 2))
-                        .join(top, ["asset_code", "metric"])
-                        .where(F.col("rank") <= n)
-                        .groupBy("asset_id", "policy_id")
-                        .agg(F.count("value").alias("c"), F.max("value").alias("m"))
-                        .select("asset_id", "policy_id",
-                                F.when(F.col("c") >= 2, F.col("m")).alias("observed")))
-
-    if branches:
-        observed = branches[0]
-        for b in branches[1:]:
-            observed = observed.unionByName(b)
-        out = pairs.join(observed, ["asset_id", "policy_id"], "left")
-    else:
-        out = pairs.withColumn("observed", F.lit(None).cast("double"))
+    latest = latest_readings(readings_for(readings, policies, reads_latest()))
+    observed = (pairs.where(reads_latest()).join(latest, ["asset_code", "metric"])
+                .select("asset_id", "policy_id", F.col("value").alias("observed")))
+    if reach.widest_minutes:
+        means = _window_means(readings, policies, as_of, reach.widest_minutes)
+        observed = observed.unionByName(pairs.where(reads_window()).join(means, ["asset_code", "metric", "window_minutes"])
+                                        .select("asset_id", "policy_id", "observed"))
+    if reach.newest_n:
+        top = newest_readings(readings_for(readings, policies, reads_newest()), reach.newest_n)
+        observed = observed.unionByName(
+            pairs.where(reads_newest()).join(top, ["asset_code", "metric"])
+            .where(F.col("rank") <= recent_sample_count("window_minutes"))
+            .groupBy("asset_id", "policy_id")
+            .agg(F.when(F.count("value") >= 2, F.max("value")).alias("observed")))
+    out = pairs.join(observed, ["asset_id", "policy_id"], "left")
     return out.withColumn("fires", compare(F.col("observed"), F.col("threshold"), F.col("condition")))
 
 

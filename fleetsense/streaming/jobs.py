@@ -144,7 +144,7 @@ def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, che
     cannot alter the result.  Each micro-batch writes only the ids it changed, with their
     full state, to updates/batch_id=N (update mode), so a batch costs the size of its
     changes; :func:`read_current_alerts` lays the newest state of each id over the stored
-    alerts.  Rejected changes go to a second, stateless query.
+    alerts.  Rejected changes go to a second query, which stores each ``seq`` once.
     """
     classified = classify_changes(changes, alerts, ALERT_STATUSES, one_per_seq=False)
     st = F.col("status")
@@ -159,8 +159,13 @@ def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, che
 
     applied = start(state.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/state",
                     trigger, "alert_changes")
-    rejects = (classified.where(F.col("reason").isNotNull()).writeStream.format("parquet")
-               .option("path", f"{out_dir}/rejects").outputMode("append"))
+
+    def store_rejects(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["seq"]).withColumn("event_date", utc_date("changed_at")).persist()
+        append_new(rows, f"{out_dir}/rejects", ["seq"], batch_id)
+        rows.unpersist()
+
+    rejects = classified.where(F.col("reason").isNotNull()).writeStream.foreachBatch(store_rejects)
     return applied, start(rejects, f"{checkpoint}/rejects", trigger, "alert_change_rejects")
 
 
@@ -256,47 +261,59 @@ def with_heartbeat(readings: DataFrame) -> DataFrame:
 
 
 def start_policy_evaluation(readings: DataFrame, store: str, policies_path: str, checkpoint: str,
-                            every: str = "120 seconds", trigger: dict | None = None,
-                            history: DataFrame | None = None, heartbeat: bool = False) -> StreamingQuery:
+                            every: str = "120 seconds", trigger: dict | None = None, assets_path: str | None = None,
+                            changes_path: str | None = None, history_path: str | None = None,
+                            heartbeat: bool | None = None) -> StreamingQuery:
     """Run a rule-engine cycle per micro-batch of arriving readings, on a processing-time timer.
 
     Cycles evaluate a tail of telemetry (see :mod:`fleetsense.operators.tails`) kept under
     checkpoint/tail/batch_id=N: the previous tail plus the batch, cut back to what later
     cycles can use, so a cycle costs the size of the fleet rather than of its history.
-    ``history`` (stored telemetry) seeds the first tail.  Policies, assets and alerts are
-    re-read every cycle.  The cycle time is the newest arrival seen so far, so a replayed
-    batch repeats the same cycle and overwrites its own output.  With ``heartbeat`` a cycle
-    runs every period even when no telemetry arrives (see :func:`with_heartbeat`).
+    Policies, assets (``assets_path``, default: the store's seed), alerts and the log of alert
+    changes (``changes_path``) are re-read every cycle.  Stored telemetry (``history_path``)
+    fills the first tail, and a new one whenever a policy comes to need readings that the tail
+    has dropped; without it such a policy starts from the readings that arrive from then on.
+
+    The cycle time is the newest arrival seen so far, so a replayed batch repeats the same
+    cycle and overwrites its own output.  With ``heartbeat`` (the default on the timer, not with
+    a ``trigger`` of your own) a cycle runs every period even when no telemetry arrives (see
+    :func:`with_heartbeat`).
     """
-    tail_root = f"{checkpoint}/tail"
-    if heartbeat:
+    tail_root, reach_root = f"{checkpoint}/tail", f"{checkpoint}/reach"
+    columns = schema("measurements").fieldNames()
+    if heartbeat or (heartbeat is None and trigger is None):
         readings = with_heartbeat(readings)
 
+    def table(spark, name: str, path: str | None) -> DataFrame | None:
+        return None if path is None else spark.read.schema(schema(name)).parquet(path)
+
     def cycle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.agg(F.max("received_at").alias("t")).first().t
-        if newest is None:
+        as_of = batch.agg(F.max("received_at").alias("t")).first().t
+        if as_of is None:
             return
-        policies = spark.read.schema(schema("maintenance_policies")).parquet(policies_path).cache()
+        policies = table(spark, "maintenance_policies", policies_path).cache()
         earlier = [int(d.split("=", 1)[1]) for d in child_dirs(spark, tail_root) if d.startswith("batch_id=")]
         earlier = [b for b in earlier if b < batch_id]
+        recent = batch.select(*columns)
+        covered = spark.createDataFrame([], tails.REACH_SCHEMA)
         if earlier:
             previous = spark.read.schema(schema("measurements").add("as_of", "timestamp")).parquet(
                 _batch_dir(tail_root, max(earlier)))
-            last_as_of = previous.agg(F.max("as_of")).first()[0]
-            previous = previous.drop("as_of")
-        else:
-            previous = history.select(*schema("measurements").fieldNames()) if history is not None else \
-                spark.createDataFrame([], schema("measurements"))
-            last_as_of = None
-        newest = newest if newest.tzinfo else newest.replace(tzinfo=timezone.utc)
-        if last_as_of is not None:
-            last_as_of = last_as_of if last_as_of.tzinfo else last_as_of.replace(tzinfo=timezone.utc)
-        as_of = max(newest, last_as_of) if last_as_of is not None else newest
-        tail = tails.rule_tail(previous.unionByName(batch.select(*schema("measurements").fieldNames())), policies, as_of)
+            as_of = max(as_of, previous.agg(F.max("as_of")).first()[0] or as_of)
+            recent = recent.unionByName(previous.select(*columns))
+            covered = spark.read.schema(tails.REACH_SCHEMA).parquet(_batch_dir(reach_root, max(earlier)))
+        as_of = as_of if as_of.tzinfo else as_of.replace(tzinfo=timezone.utc)
+        reach = tails.tail_reach(policies)
+        if history_path is not None and tails.reaches_further(reach, covered):
+            stored = table(spark, "measurements", history_path).where(F.col("received_at") <= F.lit(as_of))
+            recent = stored.unionByName(recent.join(stored.select("point_id"), "point_id", "left_anti").select(*columns))
+        reach.write.mode("overwrite").parquet(_batch_dir(reach_root, batch_id))
+        tail = tails.rule_tail(recent, policies, as_of)
         tail.withColumn("as_of", F.lit(as_of)).write.mode("overwrite").parquet(_batch_dir(tail_root, batch_id))
-        kept = spark.read.schema(schema("measurements")).parquet(_batch_dir(tail_root, batch_id))
-        rule_store.run_rule_cycle(spark, store, kept, policies, as_of)
+        kept = table(spark, "measurements", _batch_dir(tail_root, batch_id))
+        rule_store.run_rule_cycle(spark, store, kept, policies, as_of, table(spark, "assets", assets_path),
+                                  table(spark, "alert_changes", changes_path), batch_id)
         policies.unpersist()
 
     return start(readings.writeStream.foreachBatch(cycle), checkpoint, trigger or {"processingTime": every},

@@ -2,6 +2,7 @@
 
 Every reading, alert and policy built below is made up for the tests."""
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import functions as F
@@ -122,6 +123,25 @@ def test_rate_of_change_reads_window_as_sample_count(spark):
     assert _one_series(spark, [7.0, 8.0], _policy("rate_of_change", 5.0, ">", -2)).observed is None
 
 
+def test_means_hold_for_every_finite_value(spark):
+    for values, mean in (([1e30, 3e30], 2e30), ([1.5e308, 1.5e308], 1.5e308), ([1e-13, 3e-13], 2e-13), ([0.1, 0.3], 0.2)):
+        assert math.isclose(_one_series(spark, values, _policy("threshold", 0.0, ">", 15)).observed, mean, rel_tol=1e-12)
+
+
+def test_peak_over_a_large_sample_count(spark):
+    values = [50.0] + [float(i % 7) for i in range(1439)]
+    assert _one_series(spark, values, _policy("rate_of_change", 5.0, ">", 1440)).observed == 50.0
+    assert _one_series(spark, [99.0, *values], _policy("rate_of_change", 5.0, ">", 1440)).observed == 50.0
+
+
+def test_any_number_of_policies(spark):
+    _, assets, _ = fleet(spark)
+    one = frame(spark, "maintenance_policies", [_policy("threshold", 20.0, ">", 15)])
+    many = one.drop("id").crossJoin(spark.range(10_001)).select(*one.columns)
+    m = frame(spark, "measurements", [(1, "DOCK-3-HVAC_roof", "DOCK-3", "HVAC", "m", 30.0, AS_OF, AS_OF)])
+    assert rules.observe_policies(m, assets, many, AS_OF).where("fires").count() == 10_001
+
+
 def test_instant_threshold_uses_latest(spark):
     obs = _one_series(spark, [7.0, 5.0], _policy("threshold", 5.0, "=", 0))
     assert obs.observed == 5.0 and obs.fires

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from fleetsense.operators import ingest, lifecycle
 from fleetsense.sources.schemas import schema
 from fleetsense.sources.tables import read_table, read_table_stream
+from fleetsense.plans import rule_store
 from fleetsense.streaming import jobs
+from tests import fleet
 
 ONCE = {"availableNow": True}
 
@@ -74,6 +76,8 @@ def test_alert_changes_out_of_order(spark, sf_small, scratch):
     _run_twice(start, parts, f"{scratch}/in")
     want = sorted(lifecycle.apply_alert_changes(alerts, changes)[0].collect())
     assert sorted(jobs.read_current_alerts(spark, f"{scratch}/out", alerts).collect()) == want
+    rejected = spark.read.parquet(f"{scratch}/out/rejects")
+    assert sorted(r.seq for r in rejected.collect()) == sorted(r.seq for r in lifecycle.apply_alert_changes(alerts, changes)[1].collect())
     # folding the updates into a snapshot changes nothing a reader sees
     assert jobs.compact_alert_updates(spark, f"{scratch}/out", alerts) >= 0
     assert sorted(jobs.read_current_alerts(spark, f"{scratch}/out", alerts).collect()) == want
@@ -132,3 +136,43 @@ def test_streamed_rule_cycles_equal_batch_cycles(spark, sf_small, scratch):
     a = rule_store.read_store_table(spark, streamed, "alerts").select(*cols)
     b = rule_store.read_store_table(spark, batched, "alerts").select(*cols)
     assert a.count() > alerts.count() and sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_rule_stream_sees_current_tables_and_keeps_its_alerts(spark, scratch):
+    """Made-up readings: the weak flow of pump a is seen in every cycle."""
+    t, pump, farm = fleet.AS_OF, "MILL-7-PUMP_a", "FARM-2-CHILLER_milk"
+    paths = {n: f"{scratch}/{n}" for n in ("assets", "alert_changes", "maintenance_policies", "measurements")}
+
+    def put(name, rows):
+        fleet.frame(spark, name, rows).coalesce(1).write.mode("overwrite").parquet(paths[name])
+
+    def arrive(number, *readings, at=t):
+        rows = [(100 * number + i, code, "S", "T", metric, value, ts, at) for i, (code, metric, value, ts) in enumerate(readings)]
+        fleet.frame(spark, "measurements", rows).coalesce(1).write.mode("append").parquet(paths["measurements"])
+        jobs.start_policy_evaluation(
+            read_table_stream(spark, paths["measurements"], "measurements", 1), f"{scratch}/store", paths["maintenance_policies"],
+            f"{scratch}/ckpt", trigger=ONCE, assets_path=paths["assets"], changes_path=paths["alert_changes"],
+            history_path=paths["measurements"]).awaitTermination()
+        alerts = rule_store.read_store_table(spark, f"{scratch}/store", "alerts").orderBy("id").collect()
+        return [(a.asset_id, a.policy_id) for a in alerts]
+
+    put("assets", fleet.ASSETS[:1])
+    put("maintenance_policies", fleet.POLICIES[1:2])
+    put("alert_changes", [])
+    rule_store.init_rule_store(f"{scratch}/store", *(fleet.frame(spark, n, []) for n in ("alerts", "work_orders", "assets")))
+    low = (pump, "flow_lpm", 5.0, t)
+    assert arrive(1, low, (farm, "humidity", 90.0, t)) == [(1, 22)]
+    # A second batch at the same moment keeps the alert and raises none twice.
+    assert arrive(2, low) == [(1, 22)]
+    # Once acknowledged, the alert is raised again.
+    put("alert_changes", [(1, t + timedelta(seconds=30), 1, "ack")])
+    assert arrive(3, low, at=t + timedelta(minutes=1)) == [(1, 22), (1, 22)]
+    # A new asset takes part at once.
+    put("assets", fleet.ASSETS)
+    assert arrive(4, ("MILL-7-PUMP_b", "flow_lpm", 5.0, t), at=t + timedelta(minutes=2)) == [(1, 22), (1, 22), (2, 22)]
+    # A new policy sees readings that arrived before it.
+    put("maintenance_policies", fleet.POLICIES)
+    assert arrive(5, low, at=t + timedelta(minutes=3))[3:] == [(4, 24)]
+    status = {a.id: a.status for a in rule_store.read_store_assets(
+        spark, f"{scratch}/store", assets=fleet.frame(spark, "assets", fleet.ASSETS)).collect()}
+    assert status == {1: "CRITICAL", 2: "CRITICAL", 3: "OK", 4: "WARNING"}
