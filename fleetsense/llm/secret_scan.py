@@ -13,9 +13,12 @@ from __future__ import annotations
 
 import hashlib
 import math
+import random
 import re
+from functools import lru_cache
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.llm.arrow_rows import map_rows
@@ -26,6 +29,9 @@ ASSIGNMENT = re.compile(
 ACCESS_KEY = re.compile("AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile("[0-9a-f]{24,}")
 KEY_RUN = re.compile("[A-Za-z0-9+/_-]{20,}={0,2}")
+# What a run that mixes both kinds of separators may hold.
+BASE64_PART = re.compile("[A-Za-z0-9+/]{20,}={0,2}")
+BASE64URL_PART = re.compile("[A-Za-z0-9_-]{20,}={0,2}")
 KIND_ORDER = {"assign": 0, "access": 1, "hex": 2, "random": 3}
 
 # Alphabets by inferred encoding, narrowest first, in the order their symbols stand for values.
@@ -41,7 +47,12 @@ ALPHABETS = {
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 VALUES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHABETS.items()}
+# Place of every ASCII code in an alphabet, for whole arrays.
+PLACES = {name: np.array([values.get(chr(c), 0) for c in range(128)]) for name, values in VALUES.items()}
 SCORE_BINS = 200
+# Letters of ordinary English, in parts of a thousand.
+LETTER_SHARES = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (
+    127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 2, 2, 1, 1)))
 
 
 def infer_encoding(text: str) -> str | None:
@@ -50,6 +61,10 @@ def infer_encoding(text: str) -> str | None:
     return next((name for name, values in VALUES.items() if used <= values.keys()), None)
 
 
+def _erfc(x: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(math.erfc, x.tolist()), float, len(x))
+
+
 def _normal_tail(z: float) -> float:
     return math.erfc(abs(z) / math.sqrt(2))
 
@@ -162,24 +177,107 @@ def score_bin(score: float) -> int:
     return SCORE_BINS - min(SCORE_BINS, int(-10 * math.log10(max(score, 1e-300))))
 
 
+def letter_scores(letters: np.ndarray) -> np.ndarray:
+    """``randomness`` of every row of a matrix of ASCII letters, all rows at once."""
+    n = letters.shape[1]
+    small, large = (letters >= 97).any(axis=1), (letters < 97).any(axis=1)
+    narrow = ((letters | 32) <= ord("f")).all(axis=1) & (small != large)
+    scores = np.zeros(len(letters))
+    for name, rows in (("lower", small & ~large & ~narrow), ("base32", large & ~small & ~narrow), ("base62", small & large),
+                       ("hex", narrow & small), ("HEX", narrow & large)):
+        if not rows.any():
+            continue
+        size = len(ALPHABETS[name])
+        values = PLACES[name][letters[rows]]
+        k = len(values)
+        at = np.arange(k)[:, None]
+        classes = max(2, min(size, n // 5))
+        expected = np.bincount(np.arange(size) * classes // size, minlength=classes) * (n / size)
+        seen = np.bincount((at * classes + values * classes // size).ravel(), minlength=k * classes).reshape(k, classes)
+        x = ((seen - expected) ** 2 / expected).sum(axis=1)
+        spread = 2 / (9 * (classes - 1))
+        uniform = np.where(x <= 0, 1.0, 0.5 * _erfc((np.cbrt(x / (classes - 1)) - (1 - spread)) / math.sqrt(2 * spread)))
+        counts = np.bincount((at * size + values).ravel(), minlength=k * size).reshape(k, size)
+        statistic = (counts * counts).sum(axis=1) * size / n - n
+        variety = _erfc(np.maximum(0, (statistic - (size - 1)) / math.sqrt(2 * (size - 1) * (n - 1) / n)) / math.sqrt(2))
+        upper = 2 * values >= size
+        a = upper.sum(axis=1)
+        mean = 2 * a * (n - a) / n + 1
+        variance = (mean - 1) * (mean - 2) / (n - 1)
+        changes = 1 + (upper[:, 1:] != upper[:, :-1]).sum(axis=1)
+        order = np.where(variance > 0, _erfc(np.abs(changes - mean) / np.sqrt(np.where(variance > 0, 2 * variance, 1))), 1.0)
+        order = np.where((a == 0) | (a == n), 2.0 ** (1 - n), order)
+        off = values - values.mean(axis=1, keepdims=True)
+        width = (off * off).sum(axis=1)
+        r = (off[:, 1:] * off[:, :-1]).sum(axis=1) / np.where(width > 0, width, 1)
+        serial = np.where(width > 0, _erfc(np.abs(r + 1 / n) * math.sqrt(n / 2)), 2.0 ** (1 - n))
+        half = -sum(np.log(np.maximum(1e-300, p)) for p in (uniform, variety, order, serial))
+        scores[rows] = np.exp(-half) * (1 + half + half ** 2 / 2 + half ** 3 / 6)
+    return scores
+
+
+def reference_scores(text: str) -> list[tuple[int, int, int]]:
+    """``(length class, score bin, count)`` of what the letters of the whole text score, cut into strings of each length in turn."""
+    letters = np.frombuffer(text.encode("ascii", "ignore"), np.uint8)
+    letters = letters[((letters | 32) >= 97) & ((letters | 32) <= 122)]
+    turn = sum(LENGTH_CLASSES)
+    whole = len(letters) // turn
+    found, at = [], 0
+    for i, n in enumerate(LENGTH_CLASSES):
+        strings = letters[:whole * turn].reshape(whole, turn)[:, at:at + n]
+        at += n
+        if whole * turn + at <= len(letters):
+            strings = np.concatenate([strings, letters[None, whole * turn + at - n:whole * turn + at]])
+        if len(strings):
+            scores = np.maximum(letter_scores(strings), 1e-300)
+            bins = SCORE_BINS - np.minimum(SCORE_BINS, (-10 * np.log10(scores)).astype(np.int64))
+            kinds, counts = np.unique(bins, return_counts=True)
+            found += zip([i] * len(kinds), kinds.tolist(), counts.tolist())
+    return found
+
+
+@lru_cache(maxsize=1)
+def prior_references() -> list[tuple[int, int, int]]:
+    """Scores of strings drawn by the letter frequencies of English.
+
+    They count along with the corpus's own, so that p-values have a footing where it has few Latin letters.
+    """
+    draw = random.Random(1)
+    return reference_scores("".join(draw.choices(list(LETTER_SHARES), list(LETTER_SHARES.values()), k=2000 * sum(LENGTH_CLASSES))))
+
+
+def key_parts(text: str) -> list[tuple[int, int]]:
+    """Ranges of a run of key characters to test: all of it, or what lies between the characters foreign to either alphabet."""
+    if infer_encoding(text):
+        return [(0, len(text))]
+    parts = {m.span() for pattern in (BASE64_PART, BASE64URL_PART) for m in pattern.finditer(text)}
+    # The most random of overlapping parts stands for them all.
+    kept: list[tuple[int, int]] = []
+    for start, end in sorted((p for p in parts if is_mixed(text[slice(*p)])), key=lambda p: (-score_bin(randomness(text[slice(*p)])), p)):
+        if all(end <= s or e <= start for s, e in kept):
+            kept.append((start, end))
+    return sorted(kept)
+
+
+def random_candidates(text: str, base: list[tuple[int, str, int]]) -> list[tuple[int, int, int, int]]:
+    """``(start, end, length class, score bin)`` of possible secrets outside the known formats."""
+    found = []
+    for m in KEY_RUN.finditer(text):
+        for start, end in key_parts(m[0]) if is_mixed(m[0]) else ():
+            key, start, end = m[0][start:end], m.start() + start, m.start() + end
+            if not any(s < end and start < e for s, _, e in base):
+                found.append((start, end, length_class(len(key)), score_bin(randomness(key))))
+    return found
+
+
 def scan_text(text: str) -> tuple:
     """Counts, digest and spans of the known formats, scored candidates and reference scores."""
     base = base_spans(text)
     kinds = [kind for _, kind, _ in base]
-    candidates = []
-    for m in KEY_RUN.finditer(text):
-        if is_mixed(m[0]) and not any(start < m.end() and m.start() < end for start, _, end in base):
-            candidates.append((m.start(), m.end(), length_class(len(m[0])), score_bin(randomness(m[0]))))
-    # What ordinary writing of this document scores, one string for each length class.
-    letters = "".join(c for c in text[:1000] if c.isascii() and c.isalpha())
-    references, at = [], 0
-    for i, n in enumerate(LENGTH_CLASSES):
-        if at + n <= len(letters):
-            references.append((i, score_bin(randomness(letters[at:at + n]))))
-            at += n
     return (kinds.count("assign"), kinds.count("access"), kinds.count("hex"),
             hashlib.sha256(_spans_text(base).encode()).hexdigest(),
-            [(start, KIND_ORDER[kind], kind, end) for start, kind, end in base], candidates, references)
+            [(start, KIND_ORDER[kind], kind, end) for start, kind, end in base], random_candidates(text, base),
+            reference_scores(text))
 
 
 def random_thresholds(scanned: DataFrame, false_discovery_rate: float) -> dict[int, int]:
@@ -188,13 +286,12 @@ def random_thresholds(scanned: DataFrame, false_discovery_rate: float) -> dict[i
     A bin's p-value is the share of reference strings that score at least as high.  The tables
     hold one row per class and bin, whatever the size of the corpus.
     """
-    def histogram(column: str, fields: tuple[str, str]) -> DataFrame:
-        return (scanned.select(F.explode(column).alias("x"))
-                .groupBy(*(F.col(f"x.{f}").alias(n) for f, n in zip(fields, ("class", "bin"))))
-                .agg(F.count("*").alias("n")))
+    def histogram(column: str, name: str, n: Column) -> DataFrame:
+        return scanned.select(F.explode(column).alias("x")).groupBy("x.class", "x.bin").agg(F.sum(n).alias(name))
 
-    both = (histogram("_candidates", ("class", "bin")).withColumn("candidates", F.col("n"))
-            .unionByName(histogram("_references", ("class", "bin")).withColumn("references", F.col("n")), True)
+    prior = scanned.sparkSession.createDataFrame(prior_references(), "class int, bin int, references bigint")
+    both = (histogram("_candidates", "candidates", F.lit(1))
+            .unionByName(histogram("_references", "references", F.col("x.n")), True).unionByName(prior, True)
             .groupBy("class", "bin").agg(F.coalesce(F.sum("candidates"), F.lit(0)).alias("candidates"),
                                          F.coalesce(F.sum("references"), F.lit(0)).alias("references")))
     higher = Window.partitionBy("class").orderBy(F.desc("bin"))
@@ -219,7 +316,7 @@ def _scanned(documents: DataFrame) -> DataFrame:
         f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
         "_base array<struct<start:int,place:int,kind:string,end:int>>, "
         "_candidates array<struct<start:int,end:int,class:int,bin:int>>, "
-        "_references array<struct<class:int,bin:int>>").checkpoint()
+        "_references array<struct<class:int,bin:int,n:int>>").checkpoint()
 
 
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -245,9 +342,10 @@ def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> Da
 
 def redact(text: str, limits: dict[int, int], mark: str) -> str:
     """``text`` with every possible secret replaced; overlapping spans give one mark."""
-    spans = [(start, end) for start, _, end in base_spans(text)]
+    base = base_spans(text)
+    spans = [(start, end) for start, _, end in base]
     if limits:
-        spans += [(start, end) for start, end, size, score in scan_text(text)[5] if score >= limits.get(size, SCORE_BINS + 1)]
+        spans += [(start, end) for start, end, size, score in random_candidates(text, base) if score >= limits.get(size, SCORE_BINS + 1)]
     kept, at = [], 0
     for start, end in sorted(spans):
         if start >= at:
