@@ -2,9 +2,9 @@
 
 A page is read as a stream of parser events.  Every block element starts a new line; a line's
 ratio is its text length over the tags met since the previous line.  The ratios are smoothed
-with a Gaussian, the lines above a threshold form clusters, and the heaviest cluster marks the
-content region.  The region is then completed from the element that encloses it, so short
-paragraphs between long ones are kept.  Navigation, headers, footers, adverts, forms, notices,
+with a Gaussian, and the clusters of lines above a threshold mark the content region.  The region
+is then completed from the element that encloses them all, so short paragraphs and lists between
+long ones are kept.  Navigation, headers, footers, adverts, forms, notices,
 scripts and reader comments never become lines.
 """
 
@@ -149,7 +149,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     """The article's text, blocks joined by one space; empty for a page without any.
 
     ``sigma`` is the smoothing width in lines; lines whose smoothed ratio reaches ``threshold``
-    times half the page's mean belong to a cluster.
+    times half the page's mean belong to the content.
     """
     if not html:
         return ""
@@ -161,14 +161,7 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
         return ""
     ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines], sigma)
     cut = threshold * 0.5 * sum(ratios) / len(ratios)
-    clusters: list[list[int]] = []
-    for i, ratio in enumerate(ratios):
-        if ratio >= cut:
-            if clusters and clusters[-1][-1] == i - 1:
-                clusters[-1].append(i)
-            else:
-                clusters.append([i])
-    region = max(clusters, key=lambda c: sum(len(lines[i][0]) for i in c))
+    region = [i for i, ratio in enumerate(ratios) if ratio >= cut]
     # Text of the region inside each container; children are numbered after their parents.
     weight = [0] * len(parser.names)
     for i in region:
@@ -177,9 +170,9 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     for c in range(len(weight) - 1, 0, -1):
         weight[parser.parents[c]] += weight[c]
     # The innermost article or main element with most of the region, else the innermost
-    # element of any kind with nearly all of it.
+    # element of any kind with all of it.
     semantic = [c for c, n in enumerate(weight) if 2 * n > total and parser.names[c] in ("article", "main")]
-    home = max(semantic or [c for c, n in enumerate(weight) if n >= 0.8 * total])
+    home = max(semantic or [c for c, n in enumerate(weight) if n == total])
     inside = [c == home for c in range(len(weight))]
     for c in range(home + 1, len(weight)):
         inside[c] = inside[parser.parents[c]]
