@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetsense.llm.license_scan import license_summary, scan_licenses
+from fleetsense.llm.merkle_manifest import folded_root, merkle_manifest, record_digest
 from fleetsense.llm.packing import pack_documents
 from fleetsense.llm.page_text import extract_pages
 from fleetsense.llm.passages import repeated_passages
@@ -13,6 +16,7 @@ from fleetsense.llm.slot_sharding import shard_documents
 from fleetsense.llm.subword_dropout import encode_documents
 from fleetsense.llm.text_quality import classify_quality
 from fleetsense.llm.threshold_search import best_inner_products
+from fleetsense.llm.token_alignment import align_documents
 from fleetsense.llm.vantage_trees import nearest_by_cosine
 
 
@@ -68,3 +72,33 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that documents share with earlier ones."""
     return repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public tokenizers line up in every document, with the digest of the groups."""
+    aligned = align_documents(_table(spark, data_dir, "documents"), digest=True)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaf, proof and root of every document, and whether its record as received still leads to the root.
+
+    As a drill, the records of about half the ids are received without their line feeds: the manifest must
+    tell those that had any.
+    """
+    documents = _table(spark, data_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    received = F.when(damaged, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    records = documents.select("doc_id", "source", record_digest(*fields, received).alias("received"),
+                               record_digest(*fields, F.col("text")).alias("digest"))
+    manifest = merkle_manifest(records, F.col("digest"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return (manifest.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+                            folded_root(F.col("received"), F.col("proof")).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and licence wording in every document."""
+    return license_summary(scan_licenses(_table(spark, data_dir, "documents")))
