@@ -3,9 +3,9 @@
 Both tokenizers cut a text into tokens that cover its bytes.  Where a token of each ends at the
 same byte, the text can be cut for both.  The alignment looks for such a shared cut near the middle
 of a stretch by bisection, then aligns the two halves in the same way; a stretch without a shared
-cut inside is one group of tokens.  No token of either tokenizer reaches across the start of a run of
-spaces or lines, so those are shared cuts from the outset, and a stretch between two of them that was
-met before is not aligned again.
+cut inside is one group of tokens.  No token of either tokenizer reaches across the start of a space or
+line, or from a word into the mark that follows it.  Those are shared cuts from the outset, and a stretch
+between two of them that was met before is not aligned again.
 
 Two tokens are linked where their bytes overlap.  How many documents link a pair of ids is summed
 over the whole corpus: every block of documents sends each of its pairs once, with the number
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,16 +31,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
+from fleetsense.llm.stage_tables import stage_table
 from fleetsense.session import shared_work_root
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 MARK = "▁"
-# A run of white space with what follows it.  Tokens may join other characters to a carriage return
-# or a control character, so a unit goes on behind those.
-UNITS = re.compile(r"\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+OTHERS = r"!-@\[-`{-~"
+# White space with the letters after it, up to a mark or digit; else with all that follows it.  Tokens may join
+# other characters to a carriage return or a control character, so a unit goes on behind those.
+UNITS = re.compile(rf"\s*[{LETTERS}]+(?=[{OTHERS}])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 MAX_KEPT_UNIT = 64
-MAX_ENTRIES = 200_000
+MAX_ENTRIES = 400_000
 # Links between documents and id pairs that one block holds; a longer document is a block of its own.
 BLOCK_LINKS = 1_000_000
 BLOCK_BYTES = 32 << 20
@@ -51,6 +55,8 @@ def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
 
     ``ends_a`` and ``ends_b`` are the ascending offsets where tokens end; their last ones are equal.
     """
+    if len(ends_a) == 1 or len(ends_b) == 1:
+        return [(len(ends_a), len(ends_b))]
     found: list[tuple[int, int]] = []
     open_parts = [(0, len(ends_a), 0, len(ends_b))] if ends_a else []
     while open_parts:
@@ -95,39 +101,39 @@ def _tokenizers(byte_path: str, piece_path: str) -> tuple:
                  if all(c in value for c in token)}
     pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
     names = [pieces.id_to_piece(i) for i in range(pieces.vocab_size())]
-    if any(MARK in name.lstrip(MARK) or "\n" in name for name in names):
-        raise ValueError("the model joins characters to a space or line that follows them")
+    crossing = re.compile(rf"[^{MARK}]{MARK}|\n|[{LETTERS}][{OTHERS}]")
+    if any(crossing.search(name) for i, name in enumerate(names) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))):
+        raise ValueError("the model has pieces that reach from one unit into the next")
     surface_b = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace(MARK, " ").encode()
                  for i, name in enumerate(names)]
-    return coarse, surface_a, pieces, surface_b, pieces.piece_to_id(MARK)
+    return coarse, surface_a, pieces, surface_b
 
 
 class TokenAligner:
     """Aligned tokens of whole texts, with the units met so far."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
-        self.coarse, self.surface_a, self.pieces, self.surface_b, self.mark = _tokenizers(byte_path, piece_path)
+        self.coarse, self.surface_a, self.pieces, self.surface_b = _tokenizers(byte_path, piece_path)
         self.forget()
 
     def forget(self) -> None:
         """Drop all units and the numbers of id pairs."""
         self.numbers: dict[tuple[int, int], int] = {}
         self.entries: dict[str, int] = {}
-        # Of each entry: its groups as text, or None if the tokens do not spell it; counts; numbers of its linked pairs.
+        # Of each entry: its groups as text, or None if the tokens do not spell it; the numbers of its linked
+        # pairs; how many tokens of either kind and groups it has, three numbers in a row.
         self.groups: list[bytes | None] = []
-        self.counts: list[bytes] = []
         self.links: list[bytes] = []
+        self.counts = array("q")
 
     def _add(self, unit: str, ids_a: list[int], ids_b: list[int]) -> None:
-        if not unit.startswith(" "):
-            ids_b = ids_b[1:]  # the space that the model puts before every text
         parts_a, parts_b = [self.surface_a[i] for i in ids_a], [self.surface_b[i] for i in ids_b]
         spelled = unit.encode("utf-8", "surrogatepass")
         self.entries[unit] = len(self.groups)
         if b"".join(parts_a) != spelled or b"".join(parts_b) != spelled:
             self.groups.append(None)
-            self.counts.append(b"")
             self.links.append(b"")
+            self.counts.extend((0, 0, 0))
             return
         ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
         texts, a0, b0 = [], 0, 0
@@ -137,19 +143,18 @@ class TokenAligner:
         number = self.numbers
         linked = [number.setdefault((ids_a[i], ids_b[j]), len(number)) for i, j in overlaps(ends_a, ends_b)]
         self.groups.append(";".join(texts).encode())
-        self.counts.append(np.array([len(ids_a), len(ids_b), len(texts)], "<i8").tobytes())
-        self.links.append(np.array(linked, "<i4").tobytes())
+        self.links.append(array("i", linked).tobytes())
+        self.counts.extend((len(ids_a), len(ids_b), len(texts)))
 
     def learn(self, units: set[str]) -> None:
         new = list(units.difference(self.entries))
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
             found_a = self.coarse.encode_batch_fast(part, add_special_tokens=False)
-            # The model adds a space in front, which takes the place of the unit's own.
-            found_b = self.pieces.encode([u[1:] if u[0] == " " else u for u in part], num_threads=1)
+            # The model puts a space before every text.  Nothing joins it to a line feed, so both can be taken off again.
+            found_b = self.pieces.encode(["\n" + u for u in part], num_threads=1)
             for unit, a, b in zip(part, found_a, found_b):
-                # A lone space has no text left for the model to put its space before.
-                self._add(unit, a.ids, b or [self.mark])
+                self._add(unit, a.ids, b[2:])
 
     def align(self, text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
         """Groups as text, ``[tokens of A, tokens of B, groups]`` and the pair number of every link.
@@ -157,14 +162,17 @@ class TokenAligner:
         All are empty or zero for an empty text, and where the tokens do not spell a space and the text.
         """
         units = UNITS.findall(" " + text) if text else []
-        self.learn(set(units))
-        at = [self.entries[u] for u in units]
-        groups = [self.groups[i] for i in at]
-        counts = np.frombuffer(b"".join([self.counts[i] for i in at]), "<i8").reshape(-1, 3).sum(axis=0)
-        links = np.frombuffer(b"".join([self.links[i] for i in at]), "<i4")
+        try:
+            at = list(map(self.entries.__getitem__, units))
+        except KeyError:
+            self.learn(set(units))
+            at = list(map(self.entries.__getitem__, units))
+        groups = list(map(self.groups.__getitem__, at))
+        links = np.frombuffer(b"".join(map(self.links.__getitem__, at)), "<i4")
+        counts = np.frombuffer(self.counts, np.int64).reshape(-1, 3)[at].sum(axis=0) if at else np.zeros(3, np.int64)
         for unit in {u for u in units if len(u) > MAX_KEPT_UNIT}:
             i = self.entries.pop(unit)
-            self.groups[i] = self.counts[i] = self.links[i] = b""
+            self.groups[i] = self.links[i] = b""
         if not groups or None in groups:
             return b"", np.zeros(3, np.int64), np.zeros(0, "<i4")
         return b";".join(groups), counts, links
@@ -205,7 +213,7 @@ def align_documents(documents: DataFrame, digest: bool = False, tokenizer_dir: s
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        aligner = TokenAligner(*paths)
+        aligner = stage_table(paths, lambda: TokenAligner(*paths))
         partition, number = TaskContext.get().partitionId(), 0
         rows, pairs, times, held, size = [], [], [], 0, 0
 
