@@ -44,6 +44,7 @@ OTHERS = r"!-@\[-`{-~"
 UNITS = re.compile(rf"\s*[{LETTERS}]+(?=[{OTHERS}])|\s*\S+(?:[^\S \n]\s*\S*)*|\s+")
 MAX_KEPT_UNIT = 64
 MAX_ENTRIES = 400_000
+MAX_PAIRS = 2_000_000
 # Links between documents and id pairs that one block holds; a longer document is a block of its own.
 BLOCK_LINKS = 1_000_000
 BLOCK_BYTES = 32 << 20
@@ -64,7 +65,7 @@ def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
         middle = (a0 + a1 - 1) // 2
         for step in range(a1 - a0):
             # Middle, then one after it, one before it, and so on; the stretch's own end is no inner cut.
-            i = middle + (step + 1 >> 1) * (1 if step & 1 else -1)
+            i = middle + (step + 1 >> 1 if step & 1 else -(step >> 1))
             if not a0 <= i < a1 - 1:
                 continue
             j = bisect_left(ends_b, ends_a[i], b0, b1 - 1)
@@ -76,44 +77,47 @@ def shared_cuts(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
     return found
 
 
-def overlaps(ends_a: list[int], ends_b: list[int]) -> Iterator[tuple[int, int]]:
+def overlaps(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
     """All pairs of tokens, by number, whose bytes overlap."""
     i = j = 0
+    found = []
     while i < len(ends_a):
-        yield i, j
+        found.append((i, j))
         a, b = ends_a[i], ends_b[j]
         i, j = i + (a <= b), j + (b <= a)
+    return found
 
 
 @lru_cache(maxsize=2)
 def _tokenizers(byte_path: str, piece_path: str) -> tuple:
-    """Both tokenizers with the bytes that each of their ids stands for."""
+    """Both tokenizers with the number of bytes that each of their ids stands for."""
     import sentencepiece
     from tokenizers import Tokenizer
 
     coarse = Tokenizer.from_file(byte_path)
     coarse.encode_special_tokens = True
-    # Byte-level vocabularies print visible bytes as themselves and number the others from 256.
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    value = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(hidden)}
-    surface_a = {i: bytes(value[c] for c in token) for token, i in coarse.get_vocab(with_added_tokens=False).items()
-                 if all(c in value for c in token)}
+    # A character of a byte-level token is a byte.
+    tokens = coarse.get_vocab(with_added_tokens=False)
+    sizes_a = [0] * (max(tokens.values()) + 1)
+    for token, i in tokens.items():
+        sizes_a[i] = len(token)
     pieces = sentencepiece.SentencePieceProcessor(model_file=piece_path)
-    names = [pieces.id_to_piece(i) for i in range(pieces.vocab_size())]
+    names = {i: pieces.id_to_piece(i) for i in range(pieces.vocab_size()) if not (pieces.is_control(i) or pieces.is_unknown(i))}
+    in_bytes = {i for i in names if pieces.is_byte(i)}
+    if sum(len(token) == 1 for token in tokens) < 256 or len(in_bytes) < 256:
+        raise ValueError("both tokenizers must be able to spell any byte")
     crossing = re.compile(rf"[^{MARK}]{MARK}|\n|[{LETTERS}][{OTHERS}]")
-    if any(crossing.search(name) for i, name in enumerate(names) if not (pieces.is_byte(i) or pieces.is_control(i) or pieces.is_unknown(i))):
+    if any(crossing.search(name) for i, name in names.items() if i not in in_bytes):
         raise ValueError("the model has pieces that reach from one unit into the next")
-    surface_b = [bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace(MARK, " ").encode()
-                 for i, name in enumerate(names)]
-    return coarse, surface_a, pieces, surface_b
+    sizes_b = [1 if i in in_bytes else len(names.get(i, "").replace(MARK, " ").encode()) for i in range(pieces.vocab_size())]
+    return coarse, sizes_a, pieces, sizes_b
 
 
 class TokenAligner:
     """Aligned tokens of whole texts, with the units met so far."""
 
     def __init__(self, byte_path: str, piece_path: str) -> None:
-        self.coarse, self.surface_a, self.pieces, self.surface_b = _tokenizers(byte_path, piece_path)
+        self.coarse, self.sizes_a, self.pieces, self.sizes_b = _tokenizers(byte_path, piece_path)
         self.forget()
 
     def forget(self) -> None:
@@ -122,32 +126,41 @@ class TokenAligner:
         self.entries: dict[str, int] = {}
         # Of each entry: its groups as text, or None if the tokens do not spell it; the numbers of its linked
         # pairs; how many tokens of either kind and groups it has, three numbers in a row.
+        self.units: list[str] = []
         self.groups: list[bytes | None] = []
         self.links: list[bytes] = []
         self.counts = array("q")
 
+    def trim(self) -> None:
+        """Keep the units met first, which hold the frequent ones."""
+        for unit in self.units[MAX_ENTRIES:]:
+            self.entries.pop(unit, None)
+        del self.units[MAX_ENTRIES:], self.groups[MAX_ENTRIES:], self.links[MAX_ENTRIES:], self.counts[3 * MAX_ENTRIES:]
+        if len(self.numbers) > MAX_PAIRS:
+            self.forget()
+
     def _add(self, unit: str, ids_a: list[int], ids_b: list[int]) -> None:
-        parts_a, parts_b = [self.surface_a[i] for i in ids_a], [self.surface_b[i] for i in ids_b]
-        spelled = unit.encode("utf-8", "surrogatepass")
         self.entries[unit] = len(self.groups)
-        if b"".join(parts_a) != spelled or b"".join(parts_b) != spelled:
+        self.units.append(unit)
+        if MARK in unit:  # to the model it is a space; all other characters are spelled exactly
             self.groups.append(None)
             self.links.append(b"")
             self.counts.extend((0, 0, 0))
             return
-        ends_a, ends_b = list(accumulate(map(len, parts_a))), list(accumulate(map(len, parts_b)))
+        ends_a = list(accumulate([self.sizes_a[i] for i in ids_a]))
+        ends_b = list(accumulate([self.sizes_b[i] for i in ids_b]))
+        cuts = shared_cuts(ends_a, ends_b)
         texts, a0, b0 = [], 0, 0
-        for a1, b1 in shared_cuts(ends_a, ends_b):
-            texts.append(f"{','.join(map(str, ids_a[a0:a1]))}|{','.join(map(str, ids_b[b0:b1]))}")
+        for a1, b1 in cuts:
+            texts.append(f"{str(ids_a[a0:a1])[1:-1]}|{str(ids_b[b0:b1])[1:-1]}")
             a0, b0 = a1, b1
         number = self.numbers
         linked = [number.setdefault((ids_a[i], ids_b[j]), len(number)) for i, j in overlaps(ends_a, ends_b)]
-        self.groups.append(";".join(texts).encode())
+        self.groups.append(";".join(texts).replace(" ", "").encode())
         self.links.append(array("i", linked).tobytes())
-        self.counts.extend((len(ids_a), len(ids_b), len(texts)))
+        self.counts.extend((len(ids_a), len(ids_b), len(cuts)))
 
-    def learn(self, units: set[str]) -> None:
-        new = list(units.difference(self.entries))
+    def learn(self, new: list[str]) -> None:
         for start in range(0, len(new), 4096):
             part = new[start:start + 4096]
             found_a = self.coarse.encode_batch_fast(part, add_special_tokens=False)
@@ -162,17 +175,17 @@ class TokenAligner:
         All are empty or zero for an empty text, and where the tokens do not spell a space and the text.
         """
         units = UNITS.findall(" " + text) if text else []
-        try:
-            at = list(map(self.entries.__getitem__, units))
-        except KeyError:
-            self.learn(set(units))
-            at = list(map(self.entries.__getitem__, units))
+        entries = self.entries
+        if new := {u for u in units if u not in entries}:
+            self.learn(list(new))
+        at = list(map(entries.__getitem__, units))
         groups = list(map(self.groups.__getitem__, at))
         links = np.frombuffer(b"".join(map(self.links.__getitem__, at)), "<i4")
         counts = np.frombuffer(self.counts, np.int64).reshape(-1, 3)[at].sum(axis=0) if at else np.zeros(3, np.int64)
-        for unit in {u for u in units if len(u) > MAX_KEPT_UNIT}:
-            i = self.entries.pop(unit)
-            self.groups[i] = self.links[i] = b""
+        for unit in new:
+            if len(unit) > MAX_KEPT_UNIT:
+                i = entries.pop(unit)
+                self.units[i], self.groups[i], self.links[i] = "", b"", b""
         if not groups or None in groups:
             return b"", np.zeros(3, np.int64), np.zeros(0, "<i4")
         return b";".join(groups), counts, links
@@ -248,7 +261,7 @@ def align_documents(documents: DataFrame, digest: bool = False, tokenizer_dir: s
                         yield from close()
                         rows, pairs, times, held, size, number = [], [], [], 0, 0, number + 1
                         if len(aligner.groups) > MAX_ENTRIES:
-                            aligner.forget()
+                            aligner.trim()
         if rows:
             yield from close()
 
