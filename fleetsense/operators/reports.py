@@ -348,3 +348,32 @@ def fleet_alert_bands(alerts: DataFrame) -> DataFrame:
                                                    _count_if(sev == "MEDIUM").alias("open_medium"))
     return g.select("open_high", count_band(F.col("open_high"), OPEN_HIGH_STEPS).alias("high_band"),
                     "open_medium", count_band(F.col("open_medium"), OPEN_MEDIUM_STEPS).alias("medium_band"))
+
+
+def technician_briefing(work_orders: DataFrame, alerts: DataFrame, assets: DataFrame, sites: DataFrame,
+                        latest: DataFrame, hour_averages: DataFrame) -> DataFrame:
+    """Active work orders with where to go, which equipment, why, and what the equipment measured lately.
+
+    ``latest`` has a ``value`` and ``hour_averages`` an ``avg_value`` per (asset_code, metric).  They are gathered
+    into one map per asset, of those assets alone that an active order concerns, before they meet the orders.
+    A broken chain from order to site leaves nulls, and equipment without readings an empty map.
+    """
+    s = sites.select(F.col("id").alias("site_id"), F.col("code").alias("site_code"), F.col("name").alias("site_name"),
+                     F.col("address").alias("site_address"))
+    equipment = assets.select(F.col("id").alias("asset_id"), F.col("code").alias("asset_code"), F.col("type").alias("asset_type"), "site_id")
+    why = alerts.select(F.col("id").alias("alert_id"), F.col("message").alias("alert_message"), F.col("severity").alias("alert_severity"), "asset_id")
+    orders = (work_orders.where(F.col("status").isin("open", "in_progress"))
+              .select("id", "priority", "assigned_to", "created_at", "alert_id")
+              .join(why, "alert_id", "left").join(equipment, "asset_id", "left").join(s, "site_id", "left"))
+    concerned = orders.select("asset_code").distinct()
+
+    def by_asset(values: DataFrame, value: str, name: str) -> DataFrame:
+        return (values.join(concerned, "asset_code", "left_semi").groupBy("asset_code")
+                .agg(F.map_from_entries(F.collect_list(F.struct("metric", value))).alias(name)))
+
+    empty = F.create_map().cast("map<string,double>")
+    found = (orders.join(by_asset(latest, "value", "latest_values"), "asset_code", "left")
+             .join(by_asset(hour_averages, "avg_value", "hour_averages"), "asset_code", "left"))
+    return found.select("id", "priority", "assigned_to", "created_at", "alert_message", "alert_severity", "asset_code", "asset_type",
+                        "site_code", "site_name", "site_address", F.coalesce("latest_values", empty).alias("latest_values"),
+                        F.coalesce("hour_averages", empty).alias("hour_averages"))

@@ -9,6 +9,10 @@ TELEMETRY_START = "2026-03-02 00:00:00+00:00"
 FIRST_TICK = "2026-03-02 01:00:00+00:00"
 LAST_TICK = "2026-03-05 00:00:00+00:00"
 
+# Early warnings are given for every hour of the last day, learned from the days before.
+LEARN_UNTIL = "2026-03-04 00:00:00+00:00"
+LAST_CUT = "2026-03-04 23:00:00+00:00"
+
 # Dashboard defaults: the hot gateway's supply-air curve over six hours, one site, one asset.
 SCAN_ASSET_CODE = "CTR-000000-HVAC_1"
 SCAN_METRIC = "temp_supply_air"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsense.operators import reports as ops
+from fleetsense.operators import reports as ops, timeseries
 from fleetsense.plans import defaults
 from fleetsense.sources.tables import read_tables
 
@@ -128,6 +128,13 @@ def alert_resolution_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.alert_resolution_times(*read_tables(spark, data_dir, "alerts", "assets"))
 
 
+def technician_briefing(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF, minutes: int = 60) -> DataFrame:
+    """Active work orders with place, equipment, reason and the equipment's recent metrics."""
+    orders, alerts, assets, sites, measurements = read_tables(spark, data_dir, "work_orders", "alerts", "assets", "sites", "measurements")
+    return ops.technician_briefing(orders, alerts, assets, sites, timeseries.latest_value(measurements, as_of),
+                                   timeseries.trailing_aggregate(measurements, as_of, minutes))
+
+
 def work_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active backlog per assignee and priority."""
     return ops.work_order_backlog(*read_tables(spark, data_dir, "work_orders"))

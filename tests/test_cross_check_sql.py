@@ -2,11 +2,11 @@
 
 import pytest
 
-from fleetsense.plans import ingest, maintenance, replay, reports, rule_variants, rules, timeseries
+from fleetsense.plans import history, ingest, maintenance, replay, reports, rule_variants, rules, timeseries
 from tests.sqlcheck import assert_same
 
 CASES = {
-    **reports.CHECKED, **timeseries.CHECKED, **maintenance.CHECKED, **rule_variants.CHECKED, **replay.CHECKED,
+    **reports.CHECKED, **timeseries.CHECKED, **maintenance.CHECKED, **rule_variants.CHECKED, **replay.CHECKED, **history.CHECKED,
     "policy_observations": (rules.policy_observations, rules.POLICY_OBSERVATIONS_SQL),
     "evaluate_policies": (rules.evaluate_policies, rules.EVALUATE_POLICIES_SQL),
     "cycle_work_orders": (rules.cycle_work_orders, rules.CYCLE_WORK_ORDERS_SQL),
