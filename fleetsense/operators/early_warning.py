@@ -22,7 +22,7 @@ from fleetsense.operators.rules import policy_pairs
 
 HOUR = "INTERVAL 1 HOUR"
 KEY = ["asset_id", "policy_id", "cut"]
-FEATURES = ["newest", "highest_1h", "mean_1h", "highest_3h", "highest_24h", "mean_24h", "breach_share_1h", "breach_share_24h", "rise"]
+FEATURES = ["newest", "highest", "mean"]
 # Relative distances beyond this say no more.
 FAR = 3.0
 
@@ -48,28 +48,16 @@ def watched_readings(measurements: DataFrame, assets: DataFrame, policies: DataF
 
 
 def cut_features(readings: DataFrame, first, last) -> DataFrame:
-    """Features of every pair at every full hour in [first, last], from what had arrived by then."""
+    """Per pair and full hour in [first, last]: its newest, highest and mean margin of the last 24 hours, from what had arrived by then."""
     key = order_key("ts", "point_id")
     hourly = readings.groupBy("asset_id", "policy_id", "hour", "seen").agg(
         F.max(key).alias("k"), F.max_by("margin", key).alias("newest"), F.max("margin").alias("highest"),
-        F.sum("margin").alias("total"), F.count("*").alias("n"), F.sum("breach").alias("breaches"))
+        F.sum("margin").alias("total"), F.count("*").alias("n"))
     until = F.least(F.col("hour") + F.expr("INTERVAL 23 HOURS"), ts_lit(last))
     start = F.greatest("seen", ts_lit(first))
-    spread = hourly.where(start <= until).withColumn("cut", F.explode(F.sequence(start, until, F.expr(HOUR))))
-    age = (F.unix_timestamp("cut") - F.unix_timestamp("hour")) / 3600
-
-    def recent(hours: int, c: str) -> F.Column:
-        return F.when(age < hours, F.col(c))
-
-    mean_24h = F.sum("total") / F.sum("n")
-    mean_1h = F.coalesce(F.sum(recent(1, "total")) / F.sum(recent(1, "n")), mean_24h)
-    return spread.groupBy(*KEY).agg(
-        F.max_by("newest", "k").alias("newest"), mean_1h.alias("mean_1h"), mean_24h.alias("mean_24h"),
-        F.coalesce(F.max(recent(1, "highest")), mean_24h).alias("highest_1h"),
-        F.coalesce(F.max(recent(3, "highest")), mean_24h).alias("highest_3h"), F.max("highest").alias("highest_24h"),
-        F.coalesce(F.sum(recent(1, "breaches")) / F.sum(recent(1, "n")), F.lit(0.0)).alias("breach_share_1h"),
-        (F.sum("breaches") / F.sum("n")).alias("breach_share_24h"),
-        (mean_1h - F.coalesce(F.sum(F.when(age >= 1, recent(6, "total"))) / F.sum(F.when(age >= 1, recent(6, "n"))), mean_1h)).alias("rise"))
+    return (hourly.where(start <= until).withColumn("cut", F.explode(F.sequence(start, until, F.expr(HOUR))))
+            .groupBy(*KEY).agg(F.max_by("newest", "k").alias("newest"), F.max("highest").alias("highest"),
+                               (F.sum("total") / F.sum("n")).alias("mean")))
 
 
 def cut_labels(readings: DataFrame, first, last) -> DataFrame:
