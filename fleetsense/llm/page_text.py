@@ -4,8 +4,13 @@ A page is read as a stream of parser events.  Every block element starts a new l
 ratio is its text length over the tags met since the previous line.  The ratios are smoothed
 with a Gaussian, and the clusters of lines above a threshold mark the content region.  The region
 is then completed from the element that encloses them all, so short paragraphs and lists between
-long ones are kept.  Navigation, headers, footers, adverts, forms, notices,
-scripts and reader comments never become lines.
+long ones are kept.
+
+The clusters also judge the elements inside.  One that lies outside the clusters and consists of links is
+a menu, whatever its name.  A class name is only a hint: one that speaks of adverts or comments removes an
+element unless most of the page's text and every article are in it; one such as "header" or "related", which may as well
+belong to an article, does so only if the element lies outside the clusters too.  Scripts, forms, menus, sidebars and
+footers that are named by their tags never become lines, nor do page headers; the header of an article holds its headline.
 """
 
 from __future__ import annotations
@@ -26,6 +31,8 @@ SKIPPED = frozenset(
     "iframe object svg canvas menu dialog".split())
 # Elements that may hold the whole article.
 CONTAINERS = frozenset("article main section div td body".split())
+# Smaller elements that are judged as a whole.
+GROUPS = CONTAINERS | frozenset("ul ol dl table header p h1 h2 h3 h4 h5 h6 figure blockquote".split())
 # Elements that end a line; all others are part of the running text.
 BLOCKS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure "
@@ -34,18 +41,18 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # A new element of the first kind closes an open one of the second within its parent.
 CLOSES = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
           "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-# Words in class, id or role that name boilerplate.
-BOILERPLATE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|banners?|sponsor(?:ed|s)?|promos?|promotions?|nav|navbar|"
-    r"navigation|menus?|breadcrumbs?|sidebars?|footers?|headers?|masthead|comments?|disqus|replies|respond|"
-    r"cookies?|consent|gdpr|notices?|popups?|modals?|newsletters?|subscribe|share|sharing|social|related|"
-    r"recommended|pagination|pager|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
-COMMENT = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re.I)
+# Words in class, id or role: the first never name a part of an article, the others may.
+FOREIGN = re.compile(
+    r"(?:^|[\s_-])(?<!no-)(?<!without-)(?:ads?|adverts?|advertisements?|adsense|banners?|sponsor(?:ed|s)?|promos?|promotions?|comments?|disqus|"
+    r"replies|reply|respond|cookies?|consent|gdpr|popups?|modals?|newsletters?|subscribe)(?:$|[\s_-])", re.I)
+DOUBTFUL = re.compile(
+    r"(?:^|[\s_-])(?:nav|navbar|navigation|menus?|breadcrumbs?|sidebars?|footers?|headers?|masthead|notices?|share|sharing|social|"
+    r"related|recommended|pagination|pager|login|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
 SPACE = re.compile(r"\s+")
 
 
 class _Lines(HTMLParser):
-    """Collects ``(text, tags, container)`` lines from parser events."""
+    """Collects ``(text, tags, group, linked)`` lines from parser events; ``linked`` counts the characters inside links."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -55,16 +62,19 @@ class _Lines(HTMLParser):
         self.container = 0
         self.names = ["page"]
         self.parents = [0]
+        self.hints: list[re.Pattern | None] = [None]
+        self.linked = 0
         self.parts: list[str] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
 
     def end_line(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         self.parts.clear()
         if text:
-            self.lines.append((text, self.tags, self.container))
+            self.lines.append((text, self.tags, self.container, self.linked))
             self.tags = 0
+        self.linked = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -79,23 +89,19 @@ class _Lines(HTMLParser):
                 self.parts.append(" ")
         if tag in VOID:
             return
-        skip = tag in SKIPPED or self._is_boilerplate(tag, attrs)
+        skip = (tag in SKIPPED and not (tag == "header" and (self.open_names["article"] or self.open_names["main"]))
+                or any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs))
+        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        hint = next((p for p in (FOREIGN, DOUBTFUL) if marks and p.search(marks)), None)
         self.open.append((tag, skip, self.container))
         self.open_names[tag] += 1
         self.skipping += skip
-        if tag in CONTAINERS:
+        if tag in GROUPS or hint:
             self.names.append(tag)
             self.parents.append(self.container)
+            self.hints.append(hint)
             self.container = len(self.names) - 1
 
-    @staticmethod
-    def _is_boilerplate(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        marks = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs):
-            return True
-        pattern = COMMENT if tag in ("html", "body", "article", "main") else BOILERPLATE
-        return bool(marks) and bool(pattern.search(marks))
-
     def _close_sibling(self, names: set[str]) -> None:
         for i in range(len(self.open) - 1, -1, -1):
             name = self.open[i][0]
@@ -126,6 +132,8 @@ class _Lines(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.skipping:
             self.parts.append(data)
+            if self.open_names["a"]:
+                self.linked += len(data.strip())
 
     def finish(self) -> None:
         self.close()
@@ -159,24 +167,41 @@ def main_text(html: str | None, sigma: float = 1.0, threshold: float = 1.0) -> s
     lines = parser.lines
     if not lines:
         return ""
-    ratios = smooth([len(text) / max(1, tags) for text, tags, _ in lines], sigma)
+    ratios = smooth([len(text) / max(1, tags) for text, tags, *_ in lines], sigma)
     cut = threshold * 0.5 * sum(ratios) / len(ratios)
-    region = [i for i, ratio in enumerate(ratios) if ratio >= cut]
-    # Text of the region inside each container; children are numbered after their parents.
-    weight = [0] * len(parser.names)
-    for i in region:
-        weight[lines[i][2]] += len(lines[i][0])
+    # Characters in each element: all of them, those in the clusters and those in links.
+    n = len(parser.names)
+    size, clustered, linked = [0] * n, [0] * n, [0] * n
+    articles = [int(name in ("article", "main")) for name in parser.names]
+    for (text, _, group, in_links), ratio in zip(lines, ratios):
+        size[group] += len(text)
+        clustered[group] += len(text) * (ratio >= cut)
+        linked[group] += in_links
+    # Children are numbered after their parents.
+    for sums in (size, clustered, linked, articles):
+        for g in range(n - 1, 0, -1):
+            sums[parser.parents[g]] += sums[g]
+    dropped = [False] * n
+    for g in range(1, n):
+        outside = 2 * clustered[g] < size[g]
+        hint = parser.hints[g]
+        dropped[g] = (dropped[parser.parents[g]] or hint is FOREIGN and (2 * size[g] < size[0] or articles[g] < articles[0])
+                      or hint is DOUBTFUL and outside
+                      or outside and 2 * linked[g] > size[g])
+    weight = [0] * n
+    for (text, _, group, _), ratio in zip(lines, ratios):
+        weight[group] += len(text) * (ratio >= cut and not dropped[group])
     total = sum(weight)
-    for c in range(len(weight) - 1, 0, -1):
-        weight[parser.parents[c]] += weight[c]
+    for g in range(n - 1, 0, -1):
+        weight[parser.parents[g]] += weight[g]
     # The innermost article or main element with most of the region, else the innermost
     # element of any kind with all of it.
-    semantic = [c for c, n in enumerate(weight) if 2 * n > total and parser.names[c] in ("article", "main")]
-    home = max(semantic or [c for c, n in enumerate(weight) if n == total])
-    inside = [c == home for c in range(len(weight))]
-    for c in range(home + 1, len(weight)):
-        inside[c] = inside[parser.parents[c]]
-    return " ".join(text for text, _, container in lines if inside[container])
+    semantic = [g for g, w in enumerate(weight) if 2 * w > total and parser.names[g] in ("article", "main")]
+    home = max(semantic or [g for g, w in enumerate(weight) if w == total and (g == 0 or parser.names[g] in CONTAINERS)])
+    inside = [g == home for g in range(n)]
+    for g in range(home + 1, n):
+        inside[g] = inside[parser.parents[g]]
+    return " ".join(text for text, _, group, _ in lines if inside[group] and not dropped[group])
 
 
 def extract_pages(pages: DataFrame, id_column: str = "page_id", html_column: str = "html",
