@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from fleetsense.llm.stage_tables import release_other_stages
+
 FLUSH_ROWS = 4096
 FLUSH_BYTES = 8 << 20
 
@@ -27,6 +29,7 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[tuple], Iterable[tuple]
     arrow_schema = to_arrow_schema(spark_schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_other_stages()
         row_function = make()
         out: list[tuple] = []
         size = 0

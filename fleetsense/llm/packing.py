@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsense.llm.arrow_rows import map_rows
+from fleetsense.llm.stage_tables import stage_table
 from fleetsense.llm.token_cache import TokenCache
 from fleetsense.session import shared_work_root
 
@@ -84,7 +85,7 @@ def tokenised_pieces(documents: DataFrame, capacity: int, tokenizer_dir: str) ->
     end = END_ID.to_bytes(4, "little")
 
     def make():
-        cache = TokenCache(path)
+        cache = stage_table(("tokens", path), lambda: TokenCache(path))
 
         def cut(row: tuple):
             ids = cache.encode(row[1] or "") + end

@@ -37,8 +37,8 @@ def _vocabulary(path: str) -> tuple:
 class TokenCache:
     """Little-endian unsigned 32-bit ids of texts as bytes.
 
-    Make one per task: its tables then go with the task, and a worker that Spark uses again for
-    another stage does not still hold them.
+    Keep one for all tasks of a stage (see :mod:`fleetsense.llm.stage_tables`): the words of one part of
+    the corpus are those of the next.
     """
 
     def __init__(self, path: str) -> None:
