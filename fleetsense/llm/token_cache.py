@@ -34,6 +34,13 @@ def _vocabulary(path: str) -> tuple:
     return tokenizer, ends
 
 
+def _keep_first(table: dict, most: int) -> None:
+    """Halve a table that has outgrown ``most`` entries; those met first hold the frequent ones."""
+    if len(table) > most:
+        for key in list(table)[most // 2:]:
+            del table[key]
+
+
 class TokenCache:
     """Little-endian unsigned 32-bit ids of texts as bytes.
 
@@ -94,9 +101,7 @@ class TokenCache:
         try:
             return b"".join(map(self.chunks.__getitem__, chunks))
         except KeyError:
-            if len(self.chunks) > MAX_ENTRIES:
-                self.chunks.clear()
-            if len(self.words) > MAX_WORDS:
-                self.words.clear()
+            _keep_first(self.chunks, MAX_ENTRIES)
+            _keep_first(self.words, MAX_WORDS)
             self._learn(set(chunks).difference(self.chunks))
             return b"".join(map(self.chunks.__getitem__, chunks))
