@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import compare, finite, hour_bucket, mean_of_sums, mean_terms, utc_date
-from fleetsense.functions.sequences import with_previous
-from fleetsense.functions.timeparams import ts_lit
+from fleetsense.functions.columns import compare, finite, hour_bucket, mean_of_sums, mean_terms, seconds_between, utc_date
+from fleetsense.functions.sequences import latest_marker, with_previous
+from fleetsense.functions.timeparams import as_utc, ts_lit
 from fleetsense.operators.rules import policy_pairs
 from fleetsense.session import shared_work_root
 
@@ -127,3 +127,45 @@ def maintenance_effect(work_orders: DataFrame, alerts: DataFrame, assets: DataFr
     restored = F.when((F.col("breaches_before") > 0) & (F.col("readings_after") > 0), F.col("breaches_after") == 0)
     return filled.select("work_order_id", "policy_id", "asset_id", "metric", "raised_it", "readings_before", "readings_after",
                          "mean_before", "mean_after", "breaches_before", "breaches_after", restored.alias("restored"))
+
+
+def reliability_report(alerts: DataFrame, assets: DataFrame, start, end) -> DataFrame:
+    """Failures, availability, mean time between failures and mean time to repair per site and equipment type.
+
+    A failure is a CRITICAL period of :func:`asset_health_timeline`.  Every asset counts for the whole period
+    [start, end), and hours down count also where the failure began before it.
+    """
+    period = (as_utc(end) - as_utc(start)).total_seconds() / 3600
+    failures = asset_health_timeline(alerts, assets, end).where("health = 'CRITICAL'")
+    inside = (F.col("start_ts") >= ts_lit(start)) & (F.col("start_ts") < ts_lit(end))
+    down = F.greatest(seconds_between(F.least("end_ts", ts_lit(end)), F.greatest("start_ts", ts_lit(start))), F.lit(0.0)) / 3600
+    repaired = inside & (F.col("end_ts") < ts_lit(end))
+    per_asset = failures.groupBy("asset_id").agg(
+        F.count(F.when(inside, 1)).alias("failures"), F.sum(down).alias("down"), F.count(F.when(repaired, 1)).alias("repaired"),
+        F.sum(F.when(repaired, seconds_between("end_ts", "start_ts") / 3600)).alias("repair_hours"))
+    total = (assets.select(F.col("id").alias("asset_id"), "site_id", "type").join(per_asset, "asset_id", "left").groupBy("site_id", "type")
+             .agg(F.count("*").alias("assets"), F.coalesce(F.sum("failures"), F.lit(0)).cast("bigint").alias("failures"),
+                  F.coalesce(F.sum("down"), F.lit(0.0)).alias("down_hours"), (F.sum("repair_hours") / F.sum("repaired")).alias("mttr_hours")))
+    hours = F.col("assets") * period
+    return total.select("site_id", "type", "assets", "failures", "down_hours", (1 - F.col("down_hours") / hours).alias("availability"),
+                        F.when(F.col("failures") > 0, (hours - F.col("down_hours")) / F.col("failures")).alias("mtbf_hours"), "mttr_hours")
+
+
+def alert_incidents(alerts: DataFrame, assets: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Runs of a site's alerts in which each comes at most ``gap_minutes`` after the one before.
+
+    Runs are found over the site's distinct alert times, in hourly parts that join at their edges, so that one
+    large site spreads over many tasks.
+    """
+    sited = alerts.join(assets.where("site_id is not null").select(F.col("id").alias("asset_id"), "site_id"), "asset_id")
+    times = sited.select("site_id", F.col("triggered_at").alias("ts")).distinct().withColumns({"seq": F.lit(0), "at": F.col("ts")})
+    starts = F.col("previous_at").isNull() | (seconds_between("ts", "previous_at") > gap_minutes * 60)
+    marked = with_previous(times, ["site_id"], "ts", "seq", ["at"]).select("site_id", "ts", "seq", F.when(starts, F.col("ts")).alias("start"))
+    runs = latest_marker(marked, ["site_id"], "ts", "seq", "start", "start_ts").select("site_id", F.col("ts").alias("triggered_at"), "start_ts")
+    rank = F.when(F.col("severity") == "HIGH", 3).when(F.col("severity") == "MEDIUM", 2).when(F.col("severity") == "LOW", 1)
+    found = sited.join(runs, ["site_id", "triggered_at"]).groupBy("site_id", "start_ts").agg(
+        F.max("triggered_at").alias("end_ts"), F.count("*").alias("alerts"), F.count_distinct("asset_id").alias("assets"),
+        F.count(F.when(F.col("status").isin("open", "ack"), 1)).alias("unresolved"), F.max(rank).alias("rank"),
+        F.min(F.when(F.col("triggered_at") == F.col("start_ts"), F.col("id"))).alias("first_alert_id"))
+    severity = F.when(F.col("rank") == 3, "HIGH").when(F.col("rank") == 2, "MEDIUM").when(F.col("rank") == 1, "LOW")
+    return found.select("site_id", "start_ts", "end_ts", "alerts", "assets", "unresolved", severity.alias("severity"), "first_alert_id")

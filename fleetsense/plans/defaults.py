@@ -13,6 +13,8 @@ LAST_TICK = "2026-03-05 00:00:00+00:00"
 LEARN_UNTIL = "2026-03-04 00:00:00+00:00"
 LAST_CUT = "2026-03-04 23:00:00+00:00"
 
+RELIABILITY_START = "2026-02-03 00:00:00+00:00"
+
 # Dashboard defaults: the hot gateway's supply-air curve over six hours, one site, one asset.
 SCAN_ASSET_CODE = "CTR-000000-HVAC_1"
 SCAN_METRIC = "temp_supply_air"

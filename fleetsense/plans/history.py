@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsense.operators import asset_history
+from fleetsense.operators import asset_history, equipment_usage
 from fleetsense.plans import defaults
 from fleetsense.sources.tables import read_table, read_tables
 
@@ -25,6 +25,26 @@ def maintenance_effect(spark: SparkSession, data_dir: str) -> DataFrame:
                                                          "measurements"))
 
 
+def reliability_report(spark: SparkSession, data_dir: str, start: str = defaults.RELIABILITY_START, end: str = defaults.AS_OF) -> DataFrame:
+    """Failures, availability and mean times between failures and to repair, per site and equipment type."""
+    return asset_history.reliability_report(*read_tables(spark, data_dir, "alerts", "assets"), start, end)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of a site that follow closely on one another, as one incident."""
+    return asset_history.alert_incidents(*read_tables(spark, data_dir, "alerts", "assets"))
+
+
+def daily_counter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running hours and door cycles of each asset per day, across resets and gaps."""
+    return equipment_usage.daily_counter_usage(read_table(spark, data_dir, "measurements"))
+
+
+def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset against the hourly median of all equipment of its type."""
+    return equipment_usage.peer_comparison(*read_tables(spark, data_dir, "measurements", "assets"))
+
+
 ASSET_HEALTH_TIMELINE_SQL = """
 WITH e AS (SELECT asset_id, severity, triggered_at AS a,
                   least(CASE status WHEN 'closed' THEN closed_at ELSE TIMESTAMPTZ '2026-03-05 00:00:00+00' END,
@@ -76,8 +96,64 @@ g AS (SELECT work_order_id, policy_id, asset_id, metric, raised_it,
 SELECT *, CASE WHEN breaches_before > 0 AND readings_after > 0 THEN breaches_after = 0 END AS restored FROM g
 """
 
+RELIABILITY_REPORT_SQL = """
+WITH t AS (""" + ASSET_HEALTH_TIMELINE_SQL + """),
+f AS (SELECT asset_id, start_ts >= TIMESTAMPTZ '2026-02-03 00:00:00+00' AS counted, end_ts < TIMESTAMPTZ '2026-03-05 00:00:00+00' AS done,
+             (epoch_us(end_ts) - epoch_us(start_ts)) / 3.6e9 AS h,
+             greatest(0, epoch_us(end_ts) - epoch_us(greatest(start_ts, TIMESTAMPTZ '2026-02-03 00:00:00+00'))) / 3.6e9 AS down
+      FROM t WHERE health = 'CRITICAL'),
+g AS (SELECT a.site_id, a.type, count(DISTINCT a.id) AS assets, count(*) FILTER (WHERE f.counted) AS failures,
+             coalesce(sum(f.down), 0) AS down_hours, avg(f.h) FILTER (WHERE f.counted AND f.done) AS mttr_hours
+      FROM assets a LEFT JOIN f ON f.asset_id = a.id GROUP BY 1, 2)
+SELECT site_id, type, assets, failures, down_hours, 1 - down_hours / (assets * 720) AS availability,
+       CASE WHEN failures > 0 THEN (assets * 720 - down_hours) / failures END AS mtbf_hours, mttr_hours
+FROM g
+"""
+
+ALERT_INCIDENTS_SQL = """
+WITH a AS (SELECT l.*, s.site_id FROM alerts l JOIN assets s ON s.id = l.asset_id WHERE s.site_id IS NOT NULL),
+m AS (SELECT *, CASE WHEN triggered_at - lag(triggered_at) OVER o <= INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
+      FROM a WINDOW o AS (PARTITION BY site_id ORDER BY triggered_at, id)),
+r AS (SELECT *, sum(fresh) OVER (PARTITION BY site_id ORDER BY triggered_at, id) AS run FROM m)
+SELECT site_id, min(triggered_at) AS start_ts, max(triggered_at) AS end_ts, count(*) AS alerts, count(DISTINCT asset_id) AS assets,
+       count(*) FILTER (WHERE status IN ('open', 'ack')) AS unresolved,
+       CASE max(CASE severity WHEN 'HIGH' THEN 3 WHEN 'MEDIUM' THEN 2 WHEN 'LOW' THEN 1 END)
+            WHEN 3 THEN 'HIGH' WHEN 2 THEN 'MEDIUM' WHEN 1 THEN 'LOW' END AS severity,
+       arg_min(id, (triggered_at, id)) AS first_alert_id
+FROM r GROUP BY site_id, run
+"""
+
+DAILY_COUNTER_USAGE_SQL = """
+WITH r AS (SELECT DISTINCT ON (asset_code, metric, ts) asset_code, metric, ts, value FROM measurements
+           WHERE metric IN ('run_hours', 'door_cycles') AND value IS NOT NULL AND isfinite(value)
+           ORDER BY asset_code, metric, ts, point_id),
+i AS (SELECT asset_code, metric, lag(epoch_us(ts)) OVER o AS a, epoch_us(ts) AS b, lag(value) OVER o AS v, value AS w
+      FROM r WINDOW o AS (PARTITION BY asset_code, metric ORDER BY ts)),
+d AS (SELECT *, w < v / 2 AS reset, unnest(generate_series(a // 86400000000, (b - 1) // 86400000000)) AS n FROM i WHERE a IS NOT NULL),
+p AS (SELECT *, least(b, (n + 1) * 86400000000) - greatest(a, n * 86400000000) AS part FROM d)
+SELECT asset_code, metric, DATE '1970-01-01' + CAST(n AS INT) AS day,
+       sum(CASE WHEN reset THEN w ELSE w - v END * (part / (b - a))) AS used, sum(part) / 3.6e9 AS covered_hours,
+       count(*) FILTER (WHERE reset AND n = (b - 1) // 86400000000) AS resets
+FROM p GROUP BY 1, 2, 3
+"""
+
+PEER_COMPARISON_SQL = """
+WITH h AS (SELECT a.id AS asset_id, a.type, m.metric, epoch_us(m.ts) // 3600000000 AS hour,
+                  CAST(sum(CAST(m.value AS DECIMAL(38, 12))) AS DOUBLE) / count(*) AS v
+           FROM measurements m JOIN assets a ON a.code = m.asset_code
+           WHERE m.value IS NOT NULL AND isfinite(m.value) AND m.metric NOT IN ('run_hours', 'door_cycles') GROUP BY ALL),
+p AS (SELECT type, metric, hour, median(v) AS mid FROM h GROUP BY ALL)
+SELECT asset_id, metric, count(*) AS hours, avg(v - mid) AS mean_difference, count(*) FILTER (WHERE v - mid > 0.000001) AS hours_above,
+       count(*) FILTER (WHERE v - mid < -0.000001) AS hours_below
+FROM h JOIN p USING (type, metric, hour) GROUP BY 1, 2
+"""
+
 CHECKED = {
     "asset_health_timeline": (asset_health_timeline, ASSET_HEALTH_TIMELINE_SQL),
     "alert_precursors": (alert_precursors, ALERT_PRECURSORS_SQL),
     "maintenance_effect": (maintenance_effect, MAINTENANCE_EFFECT_SQL),
+    "reliability_report": (reliability_report, RELIABILITY_REPORT_SQL),
+    "alert_incidents": (alert_incidents, ALERT_INCIDENTS_SQL),
+    "daily_counter_usage": (daily_counter_usage, DAILY_COUNTER_USAGE_SQL),
+    "peer_comparison": (peer_comparison, PEER_COMPARISON_SQL),
 }
