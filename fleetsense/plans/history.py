@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsense.operators import asset_history, equipment_usage
+from fleetsense.operators import asset_history, equipment_usage, past_repairs
 from fleetsense.plans import defaults
 from fleetsense.sources.tables import read_table, read_tables
 
@@ -45,6 +45,11 @@ def peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return equipment_usage.peer_comparison(*read_tables(spark, data_dir, "measurements", "assets"))
 
 
+def similar_past_repairs(spark: SparkSession, data_dir: str, as_of: str = defaults.AS_OF) -> DataFrame:
+    """How the three most similar faults of each active work order were repaired."""
+    return past_repairs.similar_past_repairs(*read_tables(spark, data_dir, "work_orders", "alerts"), as_of)
+
+
 ASSET_HEALTH_TIMELINE_SQL = """
 WITH e AS (SELECT asset_id, severity, triggered_at AS a,
                   least(CASE status WHEN 'closed' THEN closed_at ELSE TIMESTAMPTZ '2026-03-05 00:00:00+00' END,
@@ -148,6 +153,17 @@ SELECT asset_id, metric, count(*) AS hours, avg(v - mid) AS mean_difference, cou
 FROM h JOIN p USING (type, metric, hour) GROUP BY 1, 2
 """
 
+SIMILAR_PAST_REPAIRS_SQL = """
+WITH w AS (SELECT w.*, a.policy_id, a.asset_id, a.metric_value AS v FROM work_orders w JOIN alerts a ON a.id = w.alert_id
+           WHERE a.policy_id IS NOT NULL AND a.metric_value IS NOT NULL AND isfinite(a.metric_value)),
+r AS (SELECT o.id, d.id AS repair_id, o.asset_id = d.asset_id AS same_asset,
+             (epoch_us(d.closed_at) - epoch_us(d.created_at)) / 3.6e9 AS repair_hours, d.assigned_to, d.notes,
+             row_number() OVER (PARTITION BY o.id ORDER BY o.asset_id = d.asset_id DESC, abs(o.v - d.v), d.closed_at DESC, d.id DESC) AS rank
+      FROM w o JOIN w d USING (policy_id)
+      WHERE o.status IN ('open', 'in_progress') AND d.status = 'done' AND d.closed_at <= TIMESTAMPTZ '2026-03-05 00:00:00+00')
+SELECT id, rank, repair_id, same_asset, repair_hours, assigned_to, notes FROM r WHERE rank <= 3
+"""
+
 CHECKED = {
     "asset_health_timeline": (asset_health_timeline, ASSET_HEALTH_TIMELINE_SQL),
     "alert_precursors": (alert_precursors, ALERT_PRECURSORS_SQL),
@@ -156,4 +172,5 @@ CHECKED = {
     "alert_incidents": (alert_incidents, ALERT_INCIDENTS_SQL),
     "daily_counter_usage": (daily_counter_usage, DAILY_COUNTER_USAGE_SQL),
     "peer_comparison": (peer_comparison, PEER_COMPARISON_SQL),
+    "similar_past_repairs": (similar_past_repairs, SIMILAR_PAST_REPAIRS_SQL),
 }
