@@ -104,6 +104,6 @@ def one_of_each_group(documents: DataFrame) -> DataFrame:
     key = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"))
     groups = simhash_components(documents.select(key.alias("doc_id"), "text"))
     first = groups.where("doc_id = component_id").select(F.xxhash64("doc_id").alias("_key")).distinct()
-    kept = documents.withColumn("_key", F.xxhash64(key)).join(first, "_key")
+    kept = documents.select(F.struct("*").alias("row"), F.xxhash64(key).alias("_key")).join(first, "_key")
     again = F.row_number().over(Window.partitionBy("_key").orderBy("_key"))
-    return kept.withColumn("_again", again).where("_again = 1").select(documents.columns)
+    return kept.withColumn("_again", again).where("_again = 1").select("row.*")

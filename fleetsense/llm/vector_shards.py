@@ -34,14 +34,15 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int, search: Search
 
     ``rows`` and ``query_rows`` are the sizes of both tables.  Vectors are dealt into shards of
     bounded size and queries into blocks of bounded size.  Of equal vectors only the ``k + 1``
-    with the smallest ids can be among the best, so the others are left out before.
+    with the smallest ids can be among the best, so the others are left out before.  Vectors are
+    compared with those of their own length only.
     """
     shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-query_rows // QUERY_ROWS))
     copies = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     candidates = (vectors.withColumn("_copy", copies).where(F.col("_copy") <= k + 1)
-                  .select("vec_id", "embedding", F.pmod(F.hash("vec_id"), F.lit(shards)).alias("_shard"),
+                  .select("vec_id", "embedding", F.size("embedding").alias("_size"), F.pmod(F.hash("vec_id"), F.lit(shards)).alias("_shard"),
                           F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_block")))
-    asked = queries.select("vec_id", "embedding", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"),
+    asked = queries.select("vec_id", "embedding", F.size("embedding").alias("_size"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("_shard"),
                            F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("_block"))
     numbers = pa.int64() if score_type == "bigint" else pa.float64()
 
@@ -58,7 +59,7 @@ def search_shards(vectors: DataFrame, queries: DataFrame, k: int, search: Search
             found = {"query_id": pa.array(query_ids[q]), "vec_id": pa.array(ids[v]), "score": pa.array(score, numbers)}
         return pa.table(found)
 
-    found = (candidates.groupBy("_shard", "_block").cogroup(asked.groupBy("_shard", "_block"))
+    found = (candidates.groupBy("_size", "_shard", "_block").cogroup(asked.groupBy("_size", "_shard", "_block"))
              .applyInArrow(answer, f"query_id bigint, vec_id bigint, score {score_type}"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
