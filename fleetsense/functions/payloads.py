@@ -126,7 +126,7 @@ def decode_bus_value(raw: str) -> tuple:
     keys, values = None, None
     if isinstance(m, dict):
         keys, values = [], []
-        for k, v in m.items():
+        for k, v in {_clean_text(k): v for k, v in m.items()}.items():
             f = _bus_number(v)
             if f is not None:
                 keys.append(k)

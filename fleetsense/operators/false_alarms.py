@@ -62,10 +62,18 @@ def alert_features(orders: DataFrame, alerts: DataFrame, policies: DataFrame, as
 
 def false_alarm_scores(work_orders: DataFrame, alerts: DataFrame, policies: DataFrame, assets: DataFrame,
                        holdout_modulus: int = 5) -> DataFrame:
-    """Held-out labelled orders (id % modulus == 0) scored by a model fitted on the others."""
+    """Held-out labelled orders (id % modulus == 0) scored by a model fitted on the others.
+
+    Without both outcomes among the others there is nothing to tell apart: every order then gets their
+    share of false alarms, or one half if there are none.
+    """
     data, names = alert_features(labelled_orders(work_orders), alerts, policies, assets)
     data = VectorAssembler(inputCols=names, outputCol="features").transform(data)
     held_out = F.col("id") % holdout_modulus == 0
+    known = data.where(~held_out).agg(F.avg("label").alias("share"), F.count_distinct("label").alias("kinds")).first()
+    if known.kinds < 2:
+        share = 0.5 if known.share is None else known.share
+        return data.where(held_out).select("id", "alert_id", F.col("label").cast("int"), F.lit(float(share)).alias("p_false_alarm"))
     model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01).fit(
         data.where(~held_out))
     scored = model.transform(data.where(held_out))

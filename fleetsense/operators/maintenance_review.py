@@ -37,7 +37,7 @@ def work_order_throughput(work_orders: DataFrame) -> DataFrame:
 def site_power_baseline_deviation(measurements: DataFrame) -> DataFrame:
     """Hourly site power with the mean of the same UTC hour on the site's earlier days
     (null on its first day) and the relative deviation from it."""
-    hourly = hourly_site_power(measurements).withColumn("_hour", F.hour(F.col("bucket_start")))
+    hourly = hourly_site_power(measurements).withColumn("_hour", F.floor(F.unix_micros("bucket_start") / 3_600_000_000) % 24)
     # one row per site, hour of day and day: the frame holds at most the number of days
     earlier = (Window.partitionBy("site_code", "_hour").orderBy("bucket_start")
                .rowsBetween(Window.unboundedPreceding, -1))

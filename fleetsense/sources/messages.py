@@ -32,7 +32,8 @@ def kafka_as_bus_records(kafka: DataFrame) -> DataFrame:
 
 def read_bus_records(spark: SparkSession, source: str = "parquet", path: str | None = None,
                      streaming: bool = False, options: dict | None = None) -> DataFrame:
-    """Bus records from parquet files, text files of JSON values, or a Kafka topic
+    """Bus records from parquet files, text files of JSON values (as a stream without partition
+    and offset, which the indexing job gives them), or a Kafka topic
     (``source="kafka"`` with ``kafka.bootstrap.servers`` and ``subscribe`` in options)."""
     reader = spark.readStream if streaming else spark.read
     if source == "kafka":
@@ -40,6 +41,8 @@ def read_bus_records(spark: SparkSession, source: str = "parquet", path: str | N
     if source == "text":
         # text files carry no bus coordinates: one partition, a file-and-row offset, read time
         text = reader.options(**(options or {})).text(path)
+        if streaming:
+            return text.select(F.current_timestamp().alias("kafka_ts"), "value")
         return text.select(F.lit(0).alias("kafka_partition"), F.monotonically_increasing_id().alias("kafka_offset"),
                            F.current_timestamp().alias("kafka_ts"), F.col("value"))
     return reader.schema(schema("bus_records")).options(**(options or {})).parquet(path)

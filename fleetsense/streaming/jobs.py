@@ -77,9 +77,14 @@ def start_bus_indexing(records: DataFrame, out_dir: str, checkpoint: str, trigge
     """Continuous indexing of bus records into event-day partitioned telemetry documents.
 
     A record read again has the same partition and offset and is stored once.  Records of a
-    lagging bus partition and late event times are stored like any other.
+    lagging bus partition and late event times are stored like any other.  Records without
+    coordinates, as text files have them, get the number of their micro-batch and their place in it: a
+    file is read in one micro-batch, and a repeated one reads the same files in the same order.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        if "kafka_offset" not in batch.columns:
+            batch = batch.select(F.lit(batch_id).cast("int").alias("kafka_partition"),
+                                 F.monotonically_increasing_id().alias("kafka_offset"), "kafka_ts", "value")
         documents = ingest.index_bus_records(batch).persist()
         append_new(documents, out_dir, ["kafka_partition", "kafka_offset"], batch_id)
         documents.unpersist()
@@ -142,9 +147,8 @@ def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, che
     Per alert id the state keeps the last valid status by (changed_at, seq) and the last
     'ack' and 'closed' times: maxima, so arrival order and repeated deliveries of a change
     cannot alter the result.  Each micro-batch writes only the ids it changed, with their
-    full state, to updates/batch_id=N (update mode), so a batch costs the size of its
-    changes; :func:`read_current_alerts` lays the newest state of each id over the stored
-    alerts.  Rejected changes go to a second query, which stores each ``seq`` once.
+    full state, to updates/batch_id=N (update mode), and publishes the alerts table with them as
+    snapshots/upto_batch=N, which :func:`read_current_alerts` reads.  Rejected changes go to a second query, which stores each ``seq`` once.
     """
     classified = classify_changes(changes, alerts, ALERT_STATUSES, one_per_seq=False)
     st = F.col("status")
@@ -156,6 +160,7 @@ def start_alert_changes(changes: DataFrame, alerts: DataFrame, out_dir: str, che
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.select("id", F.col("last.status").alias("status"), "ack_at", "closed_at").write.mode(
             "overwrite").parquet(_batch_dir(f"{out_dir}/updates", batch_id))
+        compact_alert_updates(batch.sparkSession, out_dir, alerts)
 
     applied = start(state.writeStream.outputMode("update").foreachBatch(publish), f"{checkpoint}/state",
                     trigger, "alert_changes")

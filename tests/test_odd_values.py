@@ -48,3 +48,39 @@ def test_unicode_blanks_around_an_assignee(spark):
             for i, who in enumerate([" Ada ", "Ada", "  "])]
     found = reports.work_order_backlog(spark.createDataFrame(rows, schema("work_orders"))).collect()
     assert {r["assignee"]: r["orders"] for r in found} == {"Ada": 2, "unassigned": 1}
+
+
+def test_a_broken_metric_name_on_the_bus_does_not_stop_indexing(spark):
+    from datetime import datetime
+
+    from fleetsense.operators.ingest import index_bus_records
+
+    # Made-up record whose metric name is half a surrogate pair.
+    rows = [(0, 1, datetime(2026, 3, 3), '{"metrics": {"\\ud800": 1, "power_kw": 2}}')]
+    df = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, kafka_ts timestamp, value string")
+    assert index_bus_records(df).select("metric_power_kw", "parse_error").collect() == [(2.0, False)]
+
+
+def test_false_alarms_without_orders_to_learn_from(spark):
+    from fleetsense.operators.false_alarms import false_alarm_scores
+    from tests.fleet import T0, frame
+
+    orders = frame(spark, "work_orders", [(5, 1, T0, T0, "done", "HIGH", None, None), (10, 1, T0, T0, "cancelled", "HIGH", None, None)])
+    others = [frame(spark, t, []) for t in ("alerts", "maintenance_policies", "assets")]
+    assert {(r.id, r.label, r.p_false_alarm) for r in false_alarm_scores(orders, *others).collect()} == {(5, 0, 0.5), (10, 1, 0.5)}
+
+
+def test_text_files_as_a_bus_are_stored_once(spark, scratch):
+    from fleetsense.sources.messages import read_bus_records, write_bus_records
+    from fleetsense.streaming.jobs import start_bus_indexing
+
+    def run(*values):
+        write_bus_records(spark.createDataFrame([(v,) for v in values], "value string").coalesce(1), "text", f"{scratch}/bus-{len(values)}")
+        records = read_bus_records(spark, "text", f"{scratch}/bus-*", streaming=True)
+        start_bus_indexing(records, f"{scratch}/documents", f"{scratch}/checkpoint", {"availableNow": True}).awaitTermination()
+        return sorted(r.asset_code for r in spark.read.parquet(f"{scratch}/documents").collect())
+
+    record = '{"@timestamp": "2026-03-03T00:00:00Z", "asset_code": "%s"}'
+    assert run(record % "a", record % "b") == ["a", "b"]
+    # After a restart only the new file is read; an equal record in it is one of its own.
+    assert run(record % "b", record % "c", "not json") == ["UNKNOWN", "a", "b", "b", "c"]
