@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetsense.operators import asset_history, equipment_usage, past_repairs
+from fleetsense.operators import alert_audit, asset_history, equipment_usage, past_repairs
 from fleetsense.plans import defaults
 from fleetsense.sources.tables import read_table, read_tables
 
@@ -50,6 +50,11 @@ def similar_past_repairs(spark: SparkSession, data_dir: str, as_of: str = defaul
     return past_repairs.similar_past_repairs(*read_tables(spark, data_dir, "work_orders", "alerts"), as_of)
 
 
+def alert_evidence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the readings of its moment support each stored alert, late arrivals included."""
+    return alert_audit.alert_evidence_audit(*read_tables(spark, data_dir, "alerts", "assets", "maintenance_policies", "measurements"))
+
+
 ASSET_HEALTH_TIMELINE_SQL = """
 WITH e AS (SELECT asset_id, severity, triggered_at AS a,
                   least(CASE status WHEN 'closed' THEN closed_at ELSE TIMESTAMPTZ '2026-03-05 00:00:00+00' END,
@@ -164,6 +169,34 @@ r AS (SELECT o.id, d.id AS repair_id, o.asset_id = d.asset_id AS same_asset,
 SELECT id, rank, repair_id, same_asset, repair_hours, assigned_to, notes FROM r WHERE rank <= 3
 """
 
+ALERT_EVIDENCE_AUDIT_SQL = """
+WITH q AS (SELECT l.id AS alert_id, l.asset_id, l.policy_id, l.metric_value, l.triggered_at AS t, a.code, p.metric, p.rule_type, p.threshold AS th,
+                  p.condition AS c, p.rule_type = 'threshold' AND coalesce(p.window_minutes, 0) > 0 AS windowed, p.window_minutes AS w,
+                  CASE WHEN p.rule_type = 'rate_of_change' THEN CASE WHEN coalesce(p.window_minutes, 0) = 0 THEN 5 ELSE p.window_minutes END
+                       WHEN p.rule_type IN ('threshold', 'runtime') THEN 1 ELSE 0 END AS n
+           FROM alerts l JOIN assets a ON a.id = l.asset_id JOIN maintenance_policies p ON p.id = l.policy_id),
+r AS (SELECT q.*, m.value, m.received_at <= q.t AS seen, m.ts,
+             row_number() OVER (PARTITION BY alert_id ORDER BY m.ts DESC, point_id DESC) AS k,
+             row_number() OVER (PARTITION BY alert_id, m.received_at <= q.t ORDER BY m.ts DESC, point_id DESC) AS ks
+      FROM q LEFT JOIN (SELECT * FROM measurements WHERE value IS NOT NULL AND isfinite(value)) m
+        ON m.asset_code = q.code AND m.metric = q.metric AND m.ts <= q.t
+       AND (NOT q.windowed OR m.ts >= q.t - to_minutes(greatest(q.w, 0)))),
+o AS (SELECT alert_id, asset_id, policy_id, metric_value, th, c,
+             CASE WHEN windowed THEN avg(value) FILTER (WHERE seen)
+                  WHEN rule_type <> 'rate_of_change' OR count(*) FILTER (WHERE seen AND ks <= n) >= 2 THEN max(value) FILTER (WHERE seen AND ks <= n)
+             END AS observed_then,
+             CASE WHEN windowed THEN avg(value)
+                  WHEN rule_type <> 'rate_of_change' OR count(value) FILTER (WHERE k <= n) >= 2 THEN max(value) FILTER (WHERE k <= n) END AS observed_all
+      FROM r GROUP BY alert_id, asset_id, policy_id, metric_value, th, c, windowed, rule_type, n),
+b AS (SELECT *, CASE c WHEN '>' THEN observed_all > th WHEN '<' THEN observed_all < th WHEN '>=' THEN observed_all >= th
+                       WHEN '<=' THEN observed_all <= th WHEN '=' THEN observed_all = th END AS all_breach,
+             CASE c WHEN '>' THEN observed_then > th WHEN '<' THEN observed_then < th WHEN '>=' THEN observed_then >= th
+                    WHEN '<=' THEN observed_then <= th WHEN '=' THEN observed_then = th END AS then_breach FROM o)
+SELECT alert_id, asset_id, policy_id, metric_value, observed_then, observed_all,
+       CASE WHEN observed_all IS NULL THEN 'no_data' WHEN all_breach THEN 'confirmed' WHEN then_breach THEN 'late_data' ELSE 'unsupported' END AS verdict
+FROM b
+"""
+
 CHECKED = {
     "asset_health_timeline": (asset_health_timeline, ASSET_HEALTH_TIMELINE_SQL),
     "alert_precursors": (alert_precursors, ALERT_PRECURSORS_SQL),
@@ -173,4 +206,5 @@ CHECKED = {
     "daily_counter_usage": (daily_counter_usage, DAILY_COUNTER_USAGE_SQL),
     "peer_comparison": (peer_comparison, PEER_COMPARISON_SQL),
     "similar_past_repairs": (similar_past_repairs, SIMILAR_PAST_REPAIRS_SQL),
+    "alert_evidence_audit": (alert_evidence_audit, ALERT_EVIDENCE_AUDIT_SQL),
 }

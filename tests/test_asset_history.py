@@ -5,7 +5,10 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import functions as F
 
 from fleetsense.operators import asset_history, reports
+from fleetsense.operators.alert_audit import alert_evidence_audit
 from fleetsense.operators.early_warning import breach_early_warning
+from fleetsense.operators.equipment_usage import daily_counter_usage, peer_comparison
+from fleetsense.operators.past_repairs import similar_past_repairs
 from tests.fleet import frame
 
 T0 = datetime(2026, 4, 6, 22, 0, tzinfo=timezone.utc)
@@ -117,3 +120,62 @@ def test_warnings_without_anything_to_learn(spark):
     readings, assets, policies = warning_fleet(spark)
     found = breach_early_warning(readings, assets, policies, at(-5), at(40), at(41)).collect()
     assert len(found) == 24 and {r.p_breach for r in found} == {0.5}
+
+
+def point(i, code, metric, value, ts, received=None):
+    return i, code, "s", "PUMP", metric, value, at(ts), at(ts if received is None else received)
+
+
+def test_reliability_counts_failures_that_began_earlier(spark):
+    alerts = frame(spark, "alerts", [alert(1, 1, 7, -5, "HIGH", "closed", 3), alert(2, 1, 7, 10, "HIGH", "closed", 14), alert(3, 1, 7, 38),
+                                     alert(4, 2, 7, 10, "MEDIUM")])
+    assets = frame(spark, "assets", [asset(1, "a"), asset(2, "b"), asset(3, "c", site=None)])
+    found = {r.site_id: tuple(r)[2:] for r in asset_history.reliability_report(alerts, assets, at(0), at(40)).collect()}
+    # Down for 3, 4 and 2 of 80 hours; the last failure is not over yet.
+    assert found == {1: (2, 2, 9.0, 1 - 9 / 80, 71 / 2, 4.0), None: (1, 0, 0.0, 1.0, None, None)}
+
+
+def test_incidents_join_at_exactly_the_gap(spark):
+    minutes = [(1, 1, 50, "LOW", "closed"), (2, 2, 80, "odd", "ack"), (3, 1, 110, "MEDIUM", "open"), (4, 1, 141, "odd", "closed"), (6, 2, 50, "LOW", "closed"),
+               (5, 3, 60, "HIGH", "open")]
+    alerts = frame(spark, "alerts", [alert(i, a, 7, m / 60, severity, status) for i, a, m, severity, status in minutes])
+    assets = frame(spark, "assets", [asset(1, "a"), asset(2, "b"), asset(3, "c", site=None)])
+    found = sorted((round(hours(r.start_ts) * 60), round(hours(r.end_ts) * 60), *tuple(r)[3:]) for r in asset_history.alert_incidents(alerts, assets).collect())
+    assert found == [(50, 110, 4, 2, 2, "MEDIUM", 1), (141, 141, 1, 1, 0, None, 4)]
+
+
+def test_usage_over_midnight_gaps_and_resets(spark):
+    # The first midnight is at hour 2, the next at 26 and 50.
+    rows = [point(1, "a", "run_hours", 100.0, 0), point(2, "a", "run_hours", 104.0, 4), point(3, "a", "run_hours", 999.0, 4),
+            point(4, "a", "run_hours", 10.0, 26), point(5, "a", "run_hours", 9.0, 50), point(6, "a", "heat", 1.0, 1), point(7, "b", "run_hours", 5.0, 1)]
+    found = {str(r.day): (r.used, r.covered_hours, r.resets) for r in daily_counter_usage(frame(spark, "measurements", rows)).collect()}
+    assert found == {"2026-04-06": (2.0, 2.0, 0), "2026-04-07": (12.0, 24.0, 1), "2026-04-08": (-1.0, 24.0, 0)}
+
+
+def test_peers_of_an_even_number(spark):
+    assets = frame(spark, "assets", [asset(i, c) for i, c in enumerate("abcd")] + [asset(9, "z", "HVAC")])
+    rows = [point(i, c, "heat", v, 0.5) for i, (c, v) in enumerate([("a", 1.0), ("b", 2.0), ("b", 4.0), ("c", 5.0), ("d", 100.0), ("z", 7.0)])]
+    rows.append(point(20, "a", "heat", 8.0, 2.5))
+    found = {r.asset_id: tuple(r)[2:] for r in peer_comparison(frame(spark, "measurements", rows), assets).collect()}
+    assert found == {0: (2, -1.5, 0, 1), 1: (1, -1.0, 0, 1), 2: (1, 1.0, 1, 0), 3: (1, 96.0, 1, 0), 9: (1, 0.0, 0, 0)}
+
+
+def test_similar_repairs_prefer_the_same_asset_then_the_value(spark):
+    values = {1: (1, 10.0), 2: (1, 90.0), 3: (2, 11.0), 4: (2, 9.0), 5: (3, 10.0), 6: (3, 12.0)}
+    alerts = frame(spark, "alerts", [(i, a, 7, at(0), "HIGH", "open", "made up", v, None, None) for i, (a, v) in values.items()])
+    orders = frame(spark, "work_orders", [(100, 1, at(0), None, "open", "HIGH", None, None)] + [
+        (i, i, at(0), at(i), "done", "HIGH", f"tech {i}", None) for i in range(2, 7)] + [(7, 2, at(0), at(99), "done", "HIGH", None, None)])
+    found = similar_past_repairs(orders, alerts, at(50)).orderBy("rank").collect()
+    assert [tuple(r)[:6] for r in found] == [(100, 1, 2, True, 2.0, "tech 2"), (100, 2, 5, False, 5.0, "tech 5"), (100, 3, 4, False, 4.0, "tech 4")]
+
+
+def test_audit_tells_late_readings(spark):
+    policies = frame(spark, "maintenance_policies", [
+        (1, "PUMP", "heat", "threshold", 50.0, ">", 60, "HIGH", "Mean", True, at(-99)), (2, "PUMP", "heat", "runtime", 50.0, ">", None, "HIGH", "Latest", False, at(-99)),
+        (3, "HVAC", "heat", "rate_of_change", 50.0, ">", 2, "HIGH", "Peak", True, at(-99)), (4, "PUMP", "flow", "runtime", 1.0, ">", None, "LOW", "None", True, at(-99))])
+    rows = [point(1, "a", "heat", 60.0, -30), point(2, "a", "heat", 70.0, 1.2)] + [point(3 + i, "a", "heat", 10.0, 1.3 + i / 100, 5) for i in range(9)]
+    alerts = frame(spark, "alerts", [alert(i, 1, p, t) for i, (p, t) in enumerate([(1, 2), (2, 2), (3, 2), (4, 2), (2, 1), (1, 9), (2, 9), (None, 2), (99, 2)])])
+    found = {r.alert_id: (r.observed_then, r.observed_all, r.verdict) for r in alert_evidence_audit(
+        alerts, frame(spark, "assets", [asset(1, "a")]), policies, frame(spark, "measurements", rows), newest=1).collect()}
+    assert found == {0: (70.0, 16.0, "late_data"), 1: (70.0, 10.0, "late_data"), 2: (70.0, 10.0, "late_data"), 3: (None, None, "no_data"),
+                     4: (60.0, 60.0, "confirmed"), 5: (None, None, "no_data"), 6: (10.0, 10.0, "unsupported")}
