@@ -6,6 +6,7 @@ helps the next task of the same stage; a task of another stage should not find t
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 _kept: dict = {}
@@ -30,3 +31,11 @@ def stage_table(name: object, make: Callable[[], object]) -> object:
     if name not in _kept:
         _kept[name] = make()
     return _kept[name]
+
+
+def load_tokenizer(path: str):
+    """A vocabulary file of the ``tokenizers`` library, set to encode on the one core that a task has."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)

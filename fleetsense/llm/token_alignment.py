@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import _parse_datatype_string
 
-from fleetsense.llm.stage_tables import stage_table
+from fleetsense.llm.stage_tables import load_tokenizer, stage_table
 from fleetsense.session import shared_work_root
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
@@ -92,9 +92,8 @@ def overlaps(ends_a: list[int], ends_b: list[int]) -> list[tuple[int, int]]:
 def _tokenizers(byte_path: str, piece_path: str) -> tuple:
     """Both tokenizers with the number of bytes that each of their ids stands for."""
     import sentencepiece
-    from tokenizers import Tokenizer
 
-    coarse = Tokenizer.from_file(byte_path)
+    coarse = load_tokenizer(byte_path)
     coarse.encode_special_tokens = True
     # A character of a byte-level token is a byte.
     tokens = coarse.get_vocab(with_added_tokens=False)

@@ -12,6 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
+from fleetsense.llm.stage_tables import load_tokenizer
+
 # Words of basic Latin and Latin-1 letters with an optional comma or full stop: their lower
 # case and their split into letters and punctuation are the same in every Unicode library.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([,.]?)")
@@ -24,9 +26,7 @@ MAX_WORDS = 250_000
 @lru_cache(maxsize=2)
 def _vocabulary(path: str) -> tuple:
     """The tokenizer of a vocabulary file and which of its ids end a word; a worker keeps it between tasks."""
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
+    tokenizer = load_tokenizer(path)
     vocabulary = tokenizer.get_vocab()
     ends = np.zeros(max(vocabulary.values()) + 1, bool)
     for token, i in vocabulary.items():
