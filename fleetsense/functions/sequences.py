@@ -2,7 +2,7 @@
 
 A key's rows are ordered by (ts, id).  Instead of one window over the whole key, each key
 is cut into time buckets: windows run per (key, bucket) in parallel, and what crosses a
-bucket boundary (the previous row, the start of a running episode) comes from a small
+bucket boundary (the previous row, the run that goes on) comes from a small
 table with one row per (key, non-empty bucket), itself ordered per key.
 """
 
@@ -47,3 +47,39 @@ def latest_marker(df: DataFrame, keys: list[str], ts: str, seq: str, marker: str
     carried = per_bucket.select(*keys, "_bucket", F.max("_m").over(before).alias("_before"))
     return (d.join(carried, [*keys, "_bucket"], "left")
             .withColumn(name, F.coalesce("_in", "_before")).drop("_bucket", "_in", "_before"))
+
+
+def run_summaries(df: DataFrame, keys: list[str], ts: str, seq: str, state: str, value: str,
+                  max_gap_minutes: int | None = None) -> DataFrame:
+    """One row per maximal run of consecutive rows of a key, by (ts, seq), that share ``state``.
+
+    A gap of more than ``max_gap_minutes`` ends a run too.  Returns the keys, the state,
+    ``start_ts``, ``end_ts``, ``readings``, ``min_value`` and ``max_value``.  ``state`` and ``value`` are never null.
+
+    Rows are summed up within their hour.  Only the first and last run of an hour can go on in
+    another one, so a key has at most two summaries an hour to be joined in order."""
+    def goes_on(order, start: str, end: str) -> Column:
+        same = F.lag(state).over(order) == F.col(state)
+        if max_gap_minutes is None:
+            return F.coalesce(same, F.lit(False))
+        gap = F.unix_micros(start) - F.unix_micros(F.lag(end).over(order))
+        return F.coalesce(same & (gap <= max_gap_minutes * 60_000_000), F.lit(False))
+
+    hour = [*keys, "_bucket"]
+    in_hour = Window.partitionBy(*hour).orderBy(ts, seq)
+    so_far = (Window.unboundedPreceding, 0)
+    runs = (df.withColumn("_bucket", hour_of(ts)).withColumn("_new", (~goes_on(in_hour, ts, ts)).cast("int"))
+            .withColumn("_run", F.sum("_new").over(in_hour.rowsBetween(*so_far)))
+            .groupBy(*hour, "_run")
+            .agg(F.max(state).alias(state), F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"), F.count(F.lit(1)).alias("readings"),
+                 F.min(value).alias("min_value"), F.max(value).alias("max_value")))
+    # Runs inside an hour are complete and stay with it; those at its edges meet in one place.
+    inside = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(Window.partitionBy(*hour)))
+    runs = runs.withColumn("_inside", F.when(inside, F.col("_bucket")))
+    edges = Window.partitionBy(*keys, "_inside").orderBy("_bucket", "_run")
+    new = ~((F.col("_run") == 1) & goes_on(edges, "start_ts", "end_ts"))
+    return (runs.withColumn("_new", new.cast("int")).withColumn("_whole", F.sum("_new").over(edges.rowsBetween(*so_far)))
+            .groupBy(*keys, "_inside", "_whole")
+            .agg(F.max(state).alias(state), F.min("start_ts").alias("start_ts"), F.max("end_ts").alias("end_ts"),
+                 F.sum("readings").alias("readings"), F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"))
+            .drop("_inside", "_whole"))

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetsense.functions.columns import finite, hour_bucket, order_key, seconds_between, utc_date
-from fleetsense.functions.sequences import latest_marker, with_previous
+from fleetsense.functions.columns import finite, hour_bucket, seconds_between, utc_date
+from fleetsense.functions.sequences import run_summaries, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
 from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.timeseries import hourly_site_power
@@ -74,20 +74,10 @@ def sensor_flatlines(measurements: DataFrame, min_readings: int = 30) -> DataFra
     """Runs of at least ``min_readings`` consecutive readings of one series (by ts, point_id)
     with exactly the same value: a stuck sensor that rules would keep trusting.
 
-    Runs are found with bucketed ordered scans, so one very busy series spreads over tasks."""
-    shared_work_root(measurements.sparkSession)
+    Readings are summed up per hour first, so one very busy series spreads over tasks."""
     keys = ["asset_code", "metric"]
-    # the input is a filtered scan, cheaper to read twice than to copy; the joined result of
-    # the first pass is materialized once for the second
-    r = with_previous(measurements.where(finite("value")).select(*keys, "ts", "point_id", "value"),
-                      keys, "ts", "point_id", ["value"])
-    starts = F.col("previous_value").isNull() | (F.col("value") != F.col("previous_value"))
-    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id"))).drop("previous_value")
-    r = latest_marker(r.checkpoint(eager=True), keys, "ts", "point_id", "_start", "_run")
-    return (r.groupBy(*keys, "_run")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
-                 F.first("value").alias("value"))
-            .where(F.col("readings") >= min_readings)
+    readings = measurements.where(finite("value")).select(*keys, "ts", "point_id", "value")
+    return (run_summaries(readings, keys, "ts", "point_id", "value", "value").where(F.col("readings") >= min_readings)
             .select(*keys, "start_ts", "end_ts", "readings", "value"))
 
 

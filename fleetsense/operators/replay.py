@@ -12,9 +12,7 @@ matters, its storage time).  From there:
 
 Ticks are a parameter (hourly here), so a series costs at most one row per tick.  The
 replay then decides per (asset, policy) which firing ticks raise an alert: the first one,
-and afterwards only a firing tick preceded by a release since the previous raise.  That
-sequential rule runs as an ``aggregate`` over the pair's (at most one per tick) firing
-ticks, with no loop on the driver.
+and afterwards only a firing tick preceded by a release since the previous raise.
 """
 
 from __future__ import annotations
@@ -152,35 +150,26 @@ def policy_backtest_hourly(measurements: DataFrame, assets: DataFrame, policies:
 
 
 def release_ticks(alerts: DataFrame, changes: DataFrame, first, last) -> DataFrame:
-    """Per (asset, policy): ticks at which an 'ack' or 'closed' change of one of its alerts
-    becomes effective (the first tick at or after the change)."""
-    rel = changes.where(F.col("status").isin("ack", "closed")).select("id", "changed_at")
+    """``asset_id, policy_id, tick``: when an 'ack' or 'closed' change of a pair's alert takes
+    effect, which is the first tick at or after the change."""
+    rel = changes.where(F.col("status").isin("ack", "closed")).select("id", ceil_hour(F.col("changed_at")).alias("tick"))
     a = alerts.select(F.col("id").alias("_id"), "asset_id", "policy_id")
-    t = ceil_hour(F.col("changed_at"))
-    return (rel.join(a, rel["id"] == a["_id"])
-            .where((t > ts_lit(first)) & (t <= ts_lit(last)))
-            .groupBy("asset_id", "policy_id").agg(F.collect_set(t).alias("releases")))
+    return (rel.where((F.col("tick") > ts_lit(first)) & (F.col("tick") <= ts_lit(last)))
+            .join(a, F.col("id") == a["_id"]).select("asset_id", "policy_id", "tick").distinct())
 
 
 def replay_alerts(measurements: DataFrame, assets: DataFrame, policies: DataFrame, alerts: DataFrame,
                   changes: DataFrame, first, last) -> DataFrame:
     """Alerts the periodic engine would have raised over [first, last] at hourly ticks, with
-    suppression carried from tick to tick and released by acknowledgements or closures."""
-    obs = observe_at_ticks(measurements, assets, policies, first, last, respect_arrival=True).where("fires")
-    firing = obs.groupBy("asset_id", "policy_id").agg(F.sort_array(F.collect_list("tick")).alias("fire_ticks"))
-    rel = release_ticks(alerts, changes, first, last)
-    j = firing.join(rel, ["asset_id", "policy_id"], "left").withColumn(
-        "releases", F.coalesce("releases", F.array().cast("array<timestamp>")))
-    start = F.struct(F.lit(None).cast("timestamp").alias("last"), F.array().cast("array<timestamp>").alias("raised"))
-
-    def step(acc, tick):
-        released = F.exists("releases", lambda r: (r > acc["last"]) & (r <= tick))
-        raise_now = acc["last"].isNull() | released
-        return F.when(raise_now, F.struct(tick.alias("last"), F.array_append(acc["raised"], tick).alias("raised"))
-                      ).otherwise(acc)
-
-    raised = j.select("asset_id", "policy_id",
-                      F.explode(F.aggregate("fire_ticks", start, step, lambda acc: acc["raised"])).alias("tick"))
-    return (raised.join(obs, ["asset_id", "policy_id", "tick"])
+    suppression carried from tick to tick and released by acknowledgements or closures.
+
+    A firing tick raises an alert unless the pair fired before with no release since: any earlier
+    release was already used up by that firing.  So the event just before it decides."""
+    firing = (observe_at_ticks(measurements, assets, policies, first, last, respect_arrival=True).where("fires")
+              .select("asset_id", "policy_id", "tick", "severity", "observed", F.lit(True).alias("fires")))
+    events = firing.unionByName(release_ticks(alerts, changes, first, last).withColumn("fires", F.lit(False)), True)
+    # At one tick, releases come before the rules run.
+    before = F.lag("fires").over(Window.partitionBy("asset_id", "policy_id").orderBy("tick", "fires"))
+    return (events.withColumn("_before", before).where(F.col("fires") & ~F.coalesce("_before", F.lit(False)))
             .select("asset_id", "policy_id", F.col("tick").alias("triggered_at"), "severity",
                     F.col("observed").alias("metric_value")))

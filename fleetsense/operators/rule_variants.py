@@ -13,9 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import compare, finite, order_key
-from fleetsense.functions.sequences import latest_marker, with_previous
+from fleetsense.functions.sequences import run_summaries, with_previous
 from fleetsense.functions.sizing import broadcast_if_small
-from fleetsense.session import shared_work_root
 from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.rules import latest_readings, newest_readings, policy_pairs, readings_for, usable_readings
 
@@ -64,30 +63,17 @@ def runtime_since_reset_rule(measurements: DataFrame, assets: DataFrame, policie
 
 def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataFrame,
                      max_gap_minutes: int = 15) -> DataFrame:
-    """Maximal runs of consecutive breaching readings per threshold pair (gaps-and-islands).
+    """Maximal runs of consecutive breaching readings per threshold pair.
 
-    A breaching reading starts an episode unless the reading just before it also breached
-    and is at most ``max_gap_minutes`` older; every breaching reading then belongs to the
-    latest start at or before it.  Both steps are bucketed ordered scans, so one very busy
-    asset is spread over many tasks."""
+    A reading that does not breach, or a gap of more than ``max_gap_minutes``, ends an episode."""
     pairs = policy_pairs(assets, policies, "threshold")
     readings = (readings_for(measurements.where(finite("value")), policies, F.col("rule_type") == "threshold")
                 .select("asset_code", "metric", "ts", "point_id", "value"))
     keys = ["asset_id", "policy_id"]
-    shared_work_root(measurements.sparkSession)
-    # each bucketed pass reads its input twice (rows and per-bucket summary): materialize once
-    r = (pairs.join(readings, ["asset_code", "metric"])
-         .select(*keys, "ts", "point_id", "value", _breach().alias("breach")).checkpoint(eager=True))
-    r = with_previous(r, keys, "ts", "point_id", ["ts", "breach"])
-    gap = F.unix_micros("ts") - F.unix_micros("previous_ts")
-    starts = F.col("breach") & (~F.coalesce(F.col("previous_breach"), F.lit(False))
-                                | (gap > F.lit(max_gap_minutes * 60_000_000)))
-    r = r.withColumn("_start", F.when(starts, order_key("ts", "point_id"))).drop("previous_ts", "previous_breach")
-    r = latest_marker(r.checkpoint(eager=True), keys, "ts", "point_id", "_start", "_episode")
-    return (r.where("breach").groupBy(*keys, "_episode")
-            .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
-                 F.min("value").alias("min_value"), F.max("value").alias("max_value"))
-            .select("asset_id", "policy_id", "start_ts", "end_ts", "readings", "min_value", "max_value"))
+    judged = (pairs.join(readings, ["asset_code", "metric"])
+              .select(*keys, "ts", "point_id", "value", F.coalesce(_breach(), F.lit(False)).alias("breach")))
+    return (run_summaries(judged, keys, "ts", "point_id", "breach", "value", max_gap_minutes).where("breach")
+            .select(*keys, "start_ts", "end_ts", "readings", "min_value", "max_value"))
 
 
 def policy_coverage(policies: DataFrame, assets: DataFrame, measurements: DataFrame) -> DataFrame:
@@ -137,9 +123,7 @@ def counter_reset_detection(measurements: DataFrame, resets: DataFrame, drop_rat
     drops = (with_previous(r, ["asset_code", "metric"], "ts", "point_id", ["ts", "value"])
              .where(F.col("value") < F.col("previous_value") * drop_ratio))
     rs = broadcast_if_small(resets.select(F.col("asset_code").alias("_c"), F.col("metric").alias("_m"), "reset_at").distinct())
-    explained = (drops.join(rs, (drops["asset_code"] == rs["_c"]) & (drops["metric"] == rs["_m"])
-                            & (rs["reset_at"] > drops["previous_ts"]) & (rs["reset_at"] <= drops["ts"]), "left_semi")
-                 .select("point_id", F.lit(True).alias("recorded")))
-    return (drops.join(explained, "point_id", "left")
-            .select("point_id", "asset_code", "metric", "ts", "value", "previous_ts", "previous_value",
-                    F.coalesce(F.col("recorded"), F.lit(False)).alias("recorded")))
+    drop = [F.col(c) for c in ("point_id", "asset_code", "metric", "ts", "value", "previous_ts", "previous_value")]
+    explained = ((F.col("asset_code") == F.col("_c")) & (F.col("metric") == F.col("_m"))
+                 & (F.col("reset_at") > F.col("previous_ts")) & (F.col("reset_at") <= F.col("ts")))
+    return drops.join(rs, explained, "left").groupBy(*drop).agg((F.count("reset_at") > 0).alias("recorded"))

@@ -114,3 +114,20 @@ def test_flatline_runs_cross_hour_buckets(spark):
             for i, v in enumerate(values)]
     runs = sensor_flatlines(spark.createDataFrame(rows, schema("measurements")), 8).collect()
     assert [(r.readings, r.value) for r in runs] == [(10, 21.5)]
+
+
+def test_runs_join_over_hours_and_end_at_gaps(spark):
+    from fleetsense.functions.sequences import run_summaries
+
+    # made-up series: (minute, state, value); two hours without a change, an inner run, a quiet spell
+    rows = [(50, True, 1.0), (70, True, 5.0), (130, True, 3.0), (131, False, 0.0), (132, True, 7.0), (133, False, 0.0), (190, False, 2.0), (500, False, 4.0)]
+    df = spark.createDataFrame([("k", i, T0 + timedelta(minutes=m), s, v) for i, (m, s, v) in enumerate(rows)],
+                               "key string, id long, ts timestamp, state boolean, value double")
+
+    def found(gap):
+        return sorted(((r.start_ts - r0).seconds // 60, (r.end_ts - r0).seconds // 60, r.state, r.readings, r.min_value, r.max_value)
+                      for r in run_summaries(df, ["key"], "ts", "id", "state", "value", gap).collect())
+    r0 = df.agg({"ts": "min"}).first()[0] - timedelta(minutes=50)
+    assert found(None) == [(50, 130, True, 3, 1.0, 5.0), (131, 131, False, 1, 0.0, 0.0), (132, 132, True, 1, 7.0, 7.0), (133, 500, False, 3, 0.0, 4.0)]
+    assert found(59) == [(50, 70, True, 2, 1.0, 5.0), (130, 130, True, 1, 3.0, 3.0), (131, 131, False, 1, 0.0, 0.0), (132, 132, True, 1, 7.0, 7.0),
+                         (133, 190, False, 2, 0.0, 2.0), (500, 500, False, 1, 4.0, 4.0)]

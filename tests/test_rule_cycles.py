@@ -233,3 +233,22 @@ def test_empty_catalogue_and_empty_telemetry(spark):
     assert len(backtest) == 3 * 5 and all(r.violating_assets == 0 for r in backtest)
     assert replay.replay_alerts(empty, assets, policies, no_alerts, frame(spark, "alert_changes", []),
                                 AS_OF - timedelta(hours=2), AS_OF).count() == 0
+
+
+def test_replayed_alerts_wait_for_a_release_after_the_last_one(spark):
+    from fleetsense.operators import replay
+
+    _, assets, policies = fleet(spark)
+    policies = policies.withColumn("window_minutes", F.lit(0)).where("rule_type = 'threshold'").limit(1)
+    p, a = policies.first(), assets.join(policies, assets["type"] == policies["asset_type"]).select(assets["*"]).first()
+    first = AS_OF - timedelta(hours=8)
+    beyond = p.threshold + {">": 1, ">=": 1, "<": -1, "<=": -1}[p.condition]
+    m = frame(spark, "measurements", [(1, a.code, "S", a.type, p.metric, float(beyond), first, first)])
+    # Made-up alert of the pair, and changes to it: at hours 0, 2.5 and 5, of which one is no release.
+    alerts = frame(spark, "alerts", [(1, a.id, p.id, first, p.severity, "open", "made up", 1.0, None, None)])
+    changes = frame(spark, "alert_changes", [(1, first, 1, "ack"), (1, first + timedelta(hours=2.5), 2, "closed"), (1, first + timedelta(hours=5), 3, "open"),
+                                             (1, first + timedelta(hours=2.75), 4, "ack")])
+    got = replay.replay_alerts(m, assets.where(F.col("id") == a.id), policies, alerts, changes, first, AS_OF).collect()
+    ticks = sorted(r.triggered_at for r in got)
+    assert len(ticks) == 2 and ticks[1] - ticks[0] == timedelta(hours=3)
+    assert {(r.severity, r.metric_value) for r in got} == {(p.severity, float(beyond))}
