@@ -125,10 +125,7 @@ def serial_correlation(values: list[int], size: int) -> float:
 
 
 def randomness(text: str) -> float:
-    """Fisher's combination of the battery, from 0 (not random) to 1; characters must change kind.
-
-    A string without both letters and digits scores 0: ordinary words and numbers are that.
-    """
+    """Fisher's combination of the battery, from 0 (not random) to 1; numbers score 0."""
     encoding = infer_encoding(text)
     if encoding is None or encoding == "digits":
         return 0.0
@@ -154,12 +151,6 @@ def base_spans(text: str) -> list[tuple[int, str, int]]:
     return sorted(found, key=lambda s: (s[0], KIND_ORDER[s[1]]))
 
 
-def is_mixed(text: str) -> bool:
-    """Whether digits stand among letters, as in keys but not in words or numbers."""
-    digits = sum(c.isdigit() for c in text)
-    return 2 <= digits < len(text) - 2
-
-
 def _spans_text(spans: list[tuple[int, str, int]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
 
@@ -253,7 +244,7 @@ def key_parts(text: str) -> list[tuple[int, int]]:
     parts = {m.span() for pattern in (BASE64_PART, BASE64URL_PART) for m in pattern.finditer(text)}
     # The most random of overlapping parts stands for them all.
     kept: list[tuple[int, int]] = []
-    for start, end in sorted((p for p in parts if is_mixed(text[slice(*p)])), key=lambda p: (-score_bin(randomness(text[slice(*p)])), p)):
+    for start, end in sorted(parts, key=lambda p: (-score_bin(randomness(text[slice(*p)])), p)):
         if all(end <= s or e <= start for s, e in kept):
             kept.append((start, end))
     return sorted(kept)
@@ -263,7 +254,7 @@ def random_candidates(text: str, base: list[tuple[int, str, int]]) -> list[tuple
     """``(start, end, length class, score bin)`` of possible secrets outside the known formats."""
     found = []
     for m in KEY_RUN.finditer(text):
-        for start, end in key_parts(m[0]) if is_mixed(m[0]) else ():
+        for start, end in key_parts(m[0]):
             key, start, end = m[0][start:end], m.start() + start, m.start() + end
             if not any(s < end and start < e for s, _, e in base):
                 found.append((start, end, length_class(len(key)), score_bin(randomness(key))))
