@@ -19,11 +19,12 @@ FLUSH_ROWS = 4096
 FLUSH_BYTES = 8 << 20
 
 
-def map_rows(df: DataFrame, make: Callable[[], Callable[[tuple], Iterable[tuple]]], schema: str) -> DataFrame:
+def map_rows(df: DataFrame, make: Callable[[], Callable[[tuple], Iterable[tuple]]], schema: str, holds: bool = False) -> DataFrame:
     """Apply a row function to every row of ``df``.
 
     ``make`` runs once per partition (it loads what the function needs) and returns a function
-    from one row's values, in column order, to any number of result rows.
+    from one row's values, in column order, to any number of result rows.  A function that ``holds``
+    results back is called once more, with None, after the last row.
     """
     spark_schema: StructType = _parse_datatype_string(schema)
     arrow_schema = to_arrow_schema(spark_schema)
@@ -50,6 +51,8 @@ def map_rows(df: DataFrame, make: Callable[[], Callable[[tuple], Iterable[tuple]
                             yield flush()
                             out.clear()
                             size = 0
+        if holds:
+            out.extend(row_function(None))
         if out:
             yield flush()
 

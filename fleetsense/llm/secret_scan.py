@@ -50,6 +50,9 @@ VALUES = {name: {c: i for i, c in enumerate(symbols)} for name, symbols in ALPHA
 # Place of every ASCII code in an alphabet, for whole arrays.
 PLACES = {name: np.array([values.get(chr(c), 0) for c in range(128)]) for name, values in VALUES.items()}
 SCORE_BINS = 200
+# Reference strings scored at once, and texts (by number and length) whose strings are scored together.
+SCORED_STRINGS = 4096
+HELD_TEXTS, HELD_LENGTH = 256, 1 << 19
 # Letters of ordinary English, in parts of a thousand.
 LETTER_SHARES = dict(zip("etaoinshrdlcumwfgypbvkjxqz", (
     127, 91, 82, 75, 70, 67, 63, 61, 60, 43, 40, 28, 28, 24, 24, 22, 20, 20, 19, 15, 10, 8, 2, 2, 1, 1)))
@@ -207,20 +210,29 @@ def letter_scores(letters: np.ndarray) -> np.ndarray:
     return scores
 
 
-def reference_scores(text: str) -> list[tuple[int, int, int]]:
-    """``(length class, score bin, count)`` of what the letters of the whole text score, cut into strings of each length in turn."""
+def letter_strings(text: str) -> list[np.ndarray]:
+    """The letters of the whole text, cut into strings of each length in turn: one matrix a length class."""
     letters = np.frombuffer(text.encode("ascii", "ignore"), np.uint8)
     letters = letters[((letters | 32) >= 97) & ((letters | 32) <= 122)]
     turn = sum(LENGTH_CLASSES)
     whole = len(letters) // turn
     found, at = [], 0
-    for i, n in enumerate(LENGTH_CLASSES):
+    for n in LENGTH_CLASSES:
         strings = letters[:whole * turn].reshape(whole, turn)[:, at:at + n]
         at += n
         if whole * turn + at <= len(letters):
             strings = np.concatenate([strings, letters[None, whole * turn + at - n:whole * turn + at]])
-        if len(strings):
-            scores = np.maximum(letter_scores(strings), 1e-300)
+        found.append(strings)
+    return found
+
+
+def reference_scores(texts: list[list[np.ndarray]]) -> list[tuple[int, int, int]]:
+    """``(length class, score bin, count)`` of what the strings of some texts score."""
+    found = []
+    for i, parts in enumerate(zip(*texts)):
+        strings = np.concatenate(parts)
+        for start in range(0, len(strings), SCORED_STRINGS):
+            scores = np.maximum(letter_scores(strings[start:start + SCORED_STRINGS]), 1e-300)
             bins = SCORE_BINS - np.minimum(SCORE_BINS, (-10 * np.log10(scores)).astype(np.int64))
             kinds, counts = np.unique(bins, return_counts=True)
             found += zip([i] * len(kinds), kinds.tolist(), counts.tolist())
@@ -234,7 +246,8 @@ def prior_references() -> list[tuple[int, int, int]]:
     They count along with the corpus's own, so that p-values have a footing where it has few Latin letters.
     """
     draw = random.Random(1)
-    return reference_scores("".join(draw.choices(list(LETTER_SHARES), list(LETTER_SHARES.values()), k=2000 * sum(LENGTH_CLASSES))))
+    text = "".join(draw.choices(list(LETTER_SHARES), list(LETTER_SHARES.values()), k=2000 * sum(LENGTH_CLASSES)))
+    return reference_scores([letter_strings(text)])
 
 
 def key_parts(text: str) -> list[tuple[int, int]]:
@@ -262,13 +275,12 @@ def random_candidates(text: str, base: list[tuple[int, str, int]]) -> list[tuple
 
 
 def scan_text(text: str) -> tuple:
-    """Counts, digest and spans of the known formats, scored candidates and reference scores."""
+    """Counts, digest and spans of the known formats, and scored candidates."""
     base = base_spans(text)
     kinds = [kind for _, kind, _ in base]
     return (kinds.count("assign"), kinds.count("access"), kinds.count("hex"),
             hashlib.sha256(_spans_text(base).encode()).hexdigest(),
-            [(start, KIND_ORDER[kind], kind, end) for start, kind, end in base], random_candidates(text, base),
-            reference_scores(text))
+            [(start, KIND_ORDER[kind], kind, end) for start, kind, end in base], random_candidates(text, base))
 
 
 def random_thresholds(scanned: DataFrame, false_discovery_rate: float) -> dict[int, int]:
@@ -300,14 +312,31 @@ def _scanned(documents: DataFrame) -> DataFrame:
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def make():
-        return lambda row: [(row[0], *scan_text(row[1] or ""))]
+        held, strings, length = [], [], 0
+
+        def scan(row: tuple | None) -> list[tuple]:
+            nonlocal length
+            if row is not None:
+                text = row[1] or ""
+                held.append((row[0], *scan_text(text)))
+                strings.append(letter_strings(text))
+                length += len(text)
+                if len(held) < HELD_TEXTS and length < HELD_LENGTH:
+                    return []
+            # Only the sum of reference scores counts, so one row carries those of all.
+            found = [(*values, reference_scores(strings) if i == 0 else []) for i, values in enumerate(held)]
+            held.clear()
+            strings.clear()
+            length = 0
+            return found
+        return scan
 
     return map_rows(
         documents.select("doc_id", "text"), make,
         f"doc_id {kind}, n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, "
         "_base array<struct<start:int,place:int,kind:string,end:int>>, "
         "_candidates array<struct<start:int,end:int,class:int,bin:int>>, "
-        "_references array<struct<class:int,bin:int,n:int>>").checkpoint()
+        "_references array<struct<class:int,bin:int,n:int>>", holds=True).checkpoint()
 
 
 def scan_secrets(documents: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:
