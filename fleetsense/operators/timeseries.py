@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import (finite, hour_bucket, key_ts, minute_bucket, order_key, seconds_between,
                                          utc_date)
+from fleetsense.functions.sizing import spread
 from fleetsense.functions.timeparams import restrict_time, shifted, ts_lit
 from fleetsense.operators.reports import open_alert_counts
 from fleetsense.operators.rules import latest_readings, newest_readings, usable_readings
@@ -127,7 +128,9 @@ def metric_drift(measurements: DataFrame, as_of, window_hours: float = 24) -> Da
 def pivot_readings_wide(measurements: DataFrame) -> DataFrame:
     """One row per (asset_code, ts), one column per catalogued metric; the greatest point_id wins."""
     names = [m for m, _ in METRIC_CATALOG]
-    r = measurements.where(F.col("value").isNotNull() & F.col("metric").isin(names))
+    r = (measurements.where(F.col("value").isNotNull() & F.col("metric").isin(names))
+         .select("asset_code", "ts", "metric", "point_id", "value"))
+    r = spread(r, measurements.count(), "asset_code", "ts")
     aggs = [F.max_by("value", F.when(F.col("metric") == m, F.col("point_id"))).alias(m) for m in names]
     return r.groupBy("asset_code", "ts").agg(*aggs)
 

@@ -131,3 +131,25 @@ def test_runs_join_over_hours_and_end_at_gaps(spark):
     assert found(None) == [(50, 130, True, 3, 1.0, 5.0), (131, 131, False, 1, 0.0, 0.0), (132, 132, True, 1, 7.0, 7.0), (133, 500, False, 3, 0.0, 4.0)]
     assert found(59) == [(50, 70, True, 2, 1.0, 5.0), (130, 130, True, 1, 3.0, 3.0), (131, 131, False, 1, 0.0, 0.0), (132, 132, True, 1, 7.0, 7.0),
                          (133, 190, False, 2, 0.0, 2.0), (500, 500, False, 1, 4.0, 4.0)]
+
+
+def stuck_sensors(spark):
+    """Made-up series: each of five sensors repeats one value ten times over an hour boundary, then changes."""
+    from fleetsense.sources.schemas import schema
+
+    start = T0 + timedelta(minutes=55)
+    rows = [(100 * s + i, f"S-HVAC_{s}", "S", "HVAC", "power_kw", 21.5 if i < 10 else 21.6 + i, start + timedelta(minutes=i), start)
+            for s in range(5) for i in range(12)]
+    return spark.createDataFrame(rows, schema("measurements"))
+
+
+def test_wide_form_of_large_telemetry_is_spread_over_more_tasks(spark, monkeypatch):
+    from fleetsense.functions import sizing
+    from fleetsense.operators.timeseries import pivot_readings_wide
+
+    readings = stuck_sensors(spark)
+    usual = sorted(map(str, pivot_readings_wide(readings).collect()))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    found = pivot_readings_wide(readings)
+    assert found.rdd.getNumPartitions() == 12
+    assert sorted(map(str, found.collect())) == usual and len(usual) == 60
