@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetsense.functions.columns import hour_bucket, order_key
+from fleetsense.functions.sizing import spread
 
 
 def hour_of(ts: str) -> Column:
@@ -50,11 +51,13 @@ def latest_marker(df: DataFrame, keys: list[str], ts: str, seq: str, marker: str
 
 
 def run_summaries(df: DataFrame, keys: list[str], ts: str, seq: str, state: str, value: str,
-                  max_gap_minutes: int | None = None) -> DataFrame:
+                  max_gap_minutes: int | None = None, count: int = 0, least: int = 1) -> DataFrame:
     """One row per maximal run of consecutive rows of a key, by (ts, seq), that share ``state``.
 
     A gap of more than ``max_gap_minutes`` ends a run too.  Returns the keys, the state,
     ``start_ts``, ``end_ts``, ``readings``, ``min_value`` and ``max_value``.  ``state`` and ``value`` are never null.
+    ``count`` is about how many rows there are: many are spread over more tasks.  Runs of fewer than ``least`` rows may be
+    left out.
 
     Rows are summed up within their hour.  Only the first and last run of an hour can go on in
     another one, so a key has at most two summaries an hour to be joined in order."""
@@ -68,14 +71,15 @@ def run_summaries(df: DataFrame, keys: list[str], ts: str, seq: str, state: str,
     hour = [*keys, "_bucket"]
     in_hour = Window.partitionBy(*hour).orderBy(ts, seq)
     so_far = (Window.unboundedPreceding, 0)
-    runs = (df.withColumn("_bucket", hour_of(ts)).withColumn("_new", (~goes_on(in_hour, ts, ts)).cast("int"))
+    runs = (spread(df.withColumn("_bucket", hour_of(ts)), count, *hour).withColumn("_new", (~goes_on(in_hour, ts, ts)).cast("int"))
             .withColumn("_run", F.sum("_new").over(in_hour.rowsBetween(*so_far)))
             .groupBy(*hour, "_run")
             .agg(F.max(state).alias(state), F.min(ts).alias("start_ts"), F.max(ts).alias("end_ts"), F.count(F.lit(1)).alias("readings"),
                  F.min(value).alias("min_value"), F.max(value).alias("max_value")))
     # Runs inside an hour are complete and stay with it; those at its edges meet in one place.
     inside = (F.col("_run") > 1) & (F.col("_run") < F.max("_run").over(Window.partitionBy(*hour)))
-    runs = runs.withColumn("_inside", F.when(inside, F.col("_bucket")))
+    runs = runs.withColumn("_inside", F.when(inside, F.col("_bucket"))).where(F.col("_inside").isNull() | (F.col("readings") >= least))
+    runs = spread(runs, count, *keys, "_inside")
     edges = Window.partitionBy(*keys, "_inside").orderBy("_bucket", "_run")
     new = ~((F.col("_run") == 1) & goes_on(edges, "start_ts", "end_ts"))
     return (runs.withColumn("_new", new.cast("int")).withColumn("_whole", F.sum("_new").over(edges.rowsBetween(*so_far)))

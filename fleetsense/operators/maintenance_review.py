@@ -77,7 +77,8 @@ def sensor_flatlines(measurements: DataFrame, min_readings: int = 30) -> DataFra
     Readings are summed up per hour first, so one very busy series spreads over tasks."""
     keys = ["asset_code", "metric"]
     readings = measurements.where(finite("value")).select(*keys, "ts", "point_id", "value")
-    return (run_summaries(readings, keys, "ts", "point_id", "value", "value").where(F.col("readings") >= min_readings)
+    runs = run_summaries(readings, keys, "ts", "point_id", "value", "value", count=measurements.count(), least=min_readings)
+    return (runs.where(F.col("readings") >= min_readings)
             .select(*keys, "start_ts", "end_ts", "readings", "value"))
 
 

@@ -72,7 +72,7 @@ def anomaly_episodes(measurements: DataFrame, assets: DataFrame, policies: DataF
     keys = ["asset_id", "policy_id"]
     judged = (pairs.join(readings, ["asset_code", "metric"])
               .select(*keys, "ts", "point_id", "value", F.coalesce(_breach(), F.lit(False)).alias("breach")))
-    return (run_summaries(judged, keys, "ts", "point_id", "breach", "value", max_gap_minutes).where("breach")
+    return (run_summaries(judged, keys, "ts", "point_id", "breach", "value", max_gap_minutes, measurements.count()).where("breach")
             .select(*keys, "start_ts", "end_ts", "readings", "min_value", "max_value"))
 
 

@@ -153,3 +153,15 @@ def test_wide_form_of_large_telemetry_is_spread_over_more_tasks(spark, monkeypat
     found = pivot_readings_wide(readings)
     assert found.rdd.getNumPartitions() == 12
     assert sorted(map(str, found.collect())) == usual and len(usual) == 60
+
+
+def test_runs_of_large_telemetry_are_spread_over_more_tasks(spark, monkeypatch):
+    from fleetsense.functions import sizing
+    from fleetsense.operators.maintenance_review import sensor_flatlines
+
+    readings = stuck_sensors(spark)
+    usual = sorted(map(str, sensor_flatlines(readings, 8).collect()))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 5)
+    found = sensor_flatlines(readings, 8)
+    assert found.rdd.getNumPartitions() == 12
+    assert sorted(map(str, found.collect())) == usual and len(usual) == 5
